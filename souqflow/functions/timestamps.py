@@ -28,6 +28,21 @@ def _candidate(text: Column, parts: Column, pattern: str, order: str) -> Column:
     return F.when(text.rlike(pattern) & (second <= 59), ts)
 
 
+def timestamp_parts(text: Column) -> Column:
+    """The numbers of a trimmed date/time text, split at '-', '/', ':' and spaces."""
+    return F.transform(F.split(text, r"[-/:\s]+"), lambda x: x.try_cast("int"))
+
+
+def parse_trimmed(raw: Column, text: Column, parts: Column) -> Column:
+    """`parse_timestamp` from precomputed `strip(raw)` and `timestamp_parts`
+    columns, so a projection evaluates the split once per row."""
+    parsed = F.coalesce(
+        *[_candidate(text, parts, pat, order) for _, pat, order in TIMESTAMP_FORMATS]
+    )
+    sentinel = raw.isNull() | raw.isin(*TIMESTAMP_SENTINELS)
+    return F.when(sentinel, F.lit(None).cast("timestamp_ntz")).otherwise(parsed)
+
+
 def parse_timestamp(raw: Column) -> Column:
     """Timestamp (TIMESTAMP_NTZ) of a date/time text in any of the known layouts.
 
@@ -37,12 +52,7 @@ def parse_timestamp(raw: Column) -> Column:
     layout only checks the shape and the order of the fields.
     """
     text = strip(raw)
-    parts = F.transform(F.split(text, r"[-/:\s]+"), lambda x: x.try_cast("int"))
-    parsed = F.coalesce(
-        *[_candidate(text, parts, pat, order) for _, pat, order in TIMESTAMP_FORMATS]
-    )
-    sentinel = raw.isNull() | raw.isin(*TIMESTAMP_SENTINELS)
-    return F.when(sentinel, F.lit(None).cast("timestamp_ntz")).otherwise(parsed)
+    return parse_trimmed(raw, text, timestamp_parts(text))
 
 
 def parse_issue(raw: Column, parsed: Column) -> Column:

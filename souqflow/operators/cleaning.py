@@ -44,10 +44,12 @@ from souqflow.config import (
 )
 from souqflow.functions.numeric import clamp, round_even, to_money
 from souqflow.functions.text import num_text
+from souqflow.functions.text import strip
 from souqflow.functions.timestamps import (
     parse_issue,
-    parse_timestamp,
+    parse_trimmed,
     repair_year,
+    timestamp_parts,
     ts_text,
     year_issue,
 )
@@ -70,7 +72,11 @@ def _with_parsed(df: DataFrame, column: str, prefix: str) -> DataFrame:
     `<prefix>_year_issue` for a date/time text column. The parse is computed
     once in its own projection so later rules reuse it."""
     raw = F.col(column)
-    df = df.withColumn(f"{prefix}_parsed", parse_timestamp(raw))
+    df = df.withColumn("_ts_text", strip(F.col(column)))
+    df = df.withColumn("_ts_parts", timestamp_parts(F.col("_ts_text")))
+    df = df.withColumn(
+        f"{prefix}_parsed", parse_trimmed(raw, F.col("_ts_text"), F.col("_ts_parts"))
+    ).drop("_ts_text", "_ts_parts")
     parsed = F.col(f"{prefix}_parsed")
     return df.withColumns(
         {
@@ -323,10 +329,12 @@ def annotate_sales_rows(raw: DataFrame) -> DataFrame:
     df = _with_parsed(raw, "order_time", "ot")
     time_ok = F.col("ot_repaired").isNotNull()
     in_dedupe = time_ok & F.col("order_id").isNotNull()
+    # Non-nullable keys: the join infers no null filters, which would otherwise
+    # copy the whole timestamp parse into pushed-down predicates.
     df = df.withColumns(
         {
-            "_k1": F.when(in_dedupe, F.col("order_id")).otherwise(F.lit("")),
-            "_k2": F.when(in_dedupe, F.lit(-1).cast("long")).otherwise(F.col("_row")),
+            "_k1": F.coalesce(F.when(in_dedupe, F.col("order_id")), F.lit("")),
+            "_k2": F.coalesce(F.when(in_dedupe, F.lit(-1).cast("long")).otherwise(F.col("_row")), F.lit(-2).cast("long")),
         }
     )
     groups = df.groupBy("_k1", "_k2").agg(

@@ -45,6 +45,11 @@ def dataset_root(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> st
     return f"{work_root(spark)}/clean/{input_fingerprint(spark, paths)}"
 
 
+# Published runs opened in this process, by (session, dataset root). The root
+# embeds the input fingerprint, so changed raw files never hit a stale entry.
+_OPENED: dict[tuple[int, str], CleanDataset] = {}
+
+
 def _open(spark: SparkSession, run_dir: str, run_time: str, reused: bool) -> CleanDataset:
     annotated = {t: spark.read.parquet(f"{run_dir}/annotated/{t}") for t in TABLE_ORDER}
     clean = {t: spark.read.parquet(f"{run_dir}/clean/{t}") for t in TABLE_ORDER}
@@ -119,11 +124,15 @@ def clean_dataset(
     simply never referenced.
     """
     root = dataset_root(spark, data_dir, fmt)
+    key = (id(spark), root)
+    if reuse and key in _OPENED:
+        return _OPENED[key]
     if reuse:
         found = _published(spark, root)
         if found is not None:
             run_id, run_time = found
-            return _open(spark, f"{root}/runs/{run_id}", run_time, reused=True)
+            _OPENED[key] = _open(spark, f"{root}/runs/{run_id}", run_time, reused=True)
+            return _OPENED[key]
     run_id = new_run_id()
     run_dir = f"{root}/runs/{run_id}"
     result = run_cleaning(spark, data_dir, run_dir, fmt=fmt)
@@ -132,7 +141,9 @@ def clean_dataset(
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/complete")
     except AnalysisException:
         pass  # an earlier run is already published; ours stays valid but unreferenced
-    return _open(spark, run_dir, result.run_time, reused=False)
+    opened = _open(spark, run_dir, result.run_time, reused=False)
+    _OPENED.setdefault(key, opened)
+    return opened
 
 
 def cleaning_report(ds: CleanDataset) -> DataFrame:
