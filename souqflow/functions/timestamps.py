@@ -14,7 +14,7 @@ _FIELDS = {"y": "year", "m": "month", "d": "day", "H": "hour", "M": "minute", "S
 def _candidate(text: Column, parts: Column, pattern: str, order: str) -> Column:
     """Timestamp read by one layout, or null when the text does not have its
     shape or names no real calendar date and time."""
-    fields = {_FIELDS[f]: parts.getItem(i) for i, f in enumerate(order)}
+    fields = {_FIELDS[f]: F.element_at(parts, i + 1).try_cast("int") for i, f in enumerate(order)}
     second = fields.get("second", F.lit(0))
     ts = F.try_make_timestamp_ntz(
         fields["year"],
@@ -29,8 +29,8 @@ def _candidate(text: Column, parts: Column, pattern: str, order: str) -> Column:
 
 
 def timestamp_parts(text: Column) -> Column:
-    """The numbers of a trimmed date/time text, split at '-', '/', ':' and spaces."""
-    return F.transform(F.split(text, r"[-/:\s]+"), lambda x: x.try_cast("int"))
+    """The fields of a trimmed date/time text, split at '-', '/', ':' and spaces."""
+    return F.split(text, r"[-/:\s]+")
 
 
 def parse_trimmed(raw: Column, text: Column, parts: Column) -> Column:

@@ -150,11 +150,24 @@ def read_raw(
     df = read_declared(
         spark, table_path(data_dir, table, "_raw", fmt), table, schema, fmt, with_row
     )
+    if with_row:
+        df = spread(df)
     if na_tokens:
         df = null_tokens(df, schema)
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores
+    (a file of one row group is read by one task) over all cores, so the
+    row-level cleaning rules run in parallel. Scans of many files already have
+    enough partitions and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def null_tokens(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Turn missing-value tokens in text columns and NaN in numeric columns into null."""
     out = []

@@ -54,21 +54,29 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def _first_arrival(key, batches, state):
-    """Emit the earliest row (by file, then row index) of an order id the first
-    time the id is seen; later rows of the id are dropped."""
-    if state.exists:
-        for _ in batches:
-            pass
+def _first_in_batch(frames):
+    """Within one partition of a micro-batch (all rows of its order ids), keep
+    the earliest row of each id by file, then row index. Vectorised per
+    partition, not called per id."""
+    parts = [f for f in frames if len(f)]
+    if not parts:
         return
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["_file", "_idx"], kind="mergesort")
-    state.update((True,))
-    yield frame.iloc[[0]][["order_id", "payload"]]
-
-
-def dedupe_stream(rows: DataFrame) -> DataFrame:
-    """Steps 1-3 of sales cleaning on a stream of raw order lines."""
+    rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+    rows = rows.sort_values(["order_id", "_file", "_idx"], kind="mergesort")
+    yield rows.drop_duplicates("order_id", keep="first")[["order_id", "payload"]]
+
+
+def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Steps 1-3 of sales cleaning on a stream of raw order lines.
+
+    Repeats inside a micro-batch are resolved first: the batch is hash
+    partitioned by order id and each partition keeps the earliest row per id.
+    Spark's state-store deduplication then drops ids seen in earlier batches;
+    its state is one key per id, so a batch costs work in proportion to its
+    own size.
+    """
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parsed = rows.select(
         "*",
         repair_year(parse_timestamp(F.col("order_time"))).alias("_ts"),
@@ -84,12 +92,10 @@ def dedupe_stream(rows: DataFrame) -> DataFrame:
     keyed = parsed.filter(F.col("order_id").isNotNull()).select(
         "order_id", "_file", "_idx", payload.alias("payload")
     )
-    first = keyed.groupBy("order_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType="order_id string, payload string",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf="NoTimeout",
+    first = (
+        keyed.repartition(n, "order_id")
+        .mapInPandas(_first_in_batch, "order_id string, payload string")
+        .dropDuplicates(["order_id"])
     )
     unkeyed = parsed.filter(F.col("order_id").isNull()).select("order_id", payload.alias("payload"))
     rows_out = first.unionByName(unkeyed).select("order_id", F.from_json("payload", PAYLOAD_SCHEMA).alias("r"))
