@@ -24,7 +24,7 @@ def line_metrics(df: DataFrame) -> DataFrame:
     revenue = F.col("selling_price_aed") * F.col("qty").cast("decimal(10,0)")
     cogs = F.col("unit_cost_aed") * F.col("qty").cast("decimal(10,0)")
     return df.withColumns(
-        {"revenue": revenue, "cogs": cogs, "gross_margin": revenue - cogs}
+        {"revenue": revenue, "cogs": cogs, "gross_margin": (revenue - cogs).cast("decimal(29,2)")}
     )
 
 
