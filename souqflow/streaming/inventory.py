@@ -58,10 +58,13 @@ def _upsert_batch(target_dir: str, staging_dir: str):
         spark = batch.sparkSession
         arrival = F.struct(F.lit(batch_id).cast("long").alias("b"), F.col("_file"), F.col("_idx"))
         cand = _candidates(batch, arrival)
-        touched = cand.select("bucket").distinct()
+        # At most BUCKETS values: the list prunes the target to the touched buckets.
+        touched = [r.bucket for r in cand.select("bucket").distinct().collect()]
+        if not touched:
+            return
         current = try_read(spark, target_dir)
         if current is not None:
-            current = current.join(touched, "bucket", "left_semi")
+            current = current.filter(F.col("bucket").isin(touched))
         merged = merge_latest(current, cand)
         # Written aside first: the target cannot be read and overwritten in one job.
         staged = f"{staging_dir}/batch={batch_id}"

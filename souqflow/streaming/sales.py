@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souqflow.functions.timestamps import parse_timestamp, repair_year, ts_text
+from souqflow.plans.workspace import try_read
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS
 
 PAYLOAD_SCHEMA = T.StructType(
@@ -151,10 +152,14 @@ def _daily_batch(state_dir: str):
         )
         # This batch's partials, rewritten as a whole on a replay.
         pairs.repartition("date").write.mode("overwrite").partitionBy("date").parquet(f"{pairs_dir}/batch={batch_id}")
-        touched = pairs.select("date").distinct()
+        # At most one value per calendar day: the list prunes the partials to
+        # the touched date folders before anything is read.
+        touched = [r.date for r in pairs.select("date").distinct().collect()]
+        if not touched:
+            return
         every = spark.read.parquet(pairs_dir)
         fresh = (
-            every.join(touched, "date", "left_semi")
+            every.filter(F.col("date").isin(touched))
             .groupBy("date")
             .agg(
                 F.sum("revenue").cast("double").alias("revenue"),
@@ -199,5 +204,7 @@ def stream_daily_revenue(
         .start()
     )
     query.awaitTermination()
-    out = spark.read.parquet(f"{state_dir}/daily")
+    out = try_read(spark, f"{state_dir}/daily")
+    if out is None:
+        return spark.createDataFrame([], "date date, revenue double, units bigint, orders bigint")
     return out.select(F.col("date").cast("date"), "revenue", "units", "orders")
