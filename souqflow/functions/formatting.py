@@ -13,7 +13,7 @@ def _fixed(col: Column, decimals: int) -> Column:
 
 
 def format_money_short(col: Column) -> Column:
-    """`AED 1.2M` style label. Null or 0 gives `AED 0`; the unit (B, M, K) is
+    """`AED 1.2M` style label. Null, NaN or 0 gives `AED 0`; the unit (B, M, K) is
     chosen before rounding, so 999,950 gives `AED 1000.0K`; the sign precedes AED."""
     x = col.cast("double")
     a = F.abs(x)
@@ -24,16 +24,16 @@ def format_money_short(col: Column) -> Column:
         .when(a >= 1e3, F.concat(_fixed(a / 1e3, 1), F.lit("K")))
         .otherwise(_fixed(a, 0))
     )
-    return F.when(x.isNull() | (x == 0), F.lit("AED 0")).otherwise(
+    return F.when(x.isNull() | F.isnan(x) | (x == 0), F.lit("AED 0")).otherwise(
         F.concat(sign, F.lit("AED "), body)
     )
 
 
 def format_percent(col: Column, signed: bool = False) -> Column:
-    """One decimal and a percent sign; null gives `0%`. With `signed`, a value
+    """One decimal and a percent sign; null or NaN gives `0%`. With `signed`, a value
     above 0 gets a leading `+` (growth figures)."""
     x = col.cast("double")
     text = F.concat(_fixed(x, 1), F.lit("%"))
     if signed:
         text = F.when(x > 0, F.concat(F.lit("+"), text)).otherwise(text)
-    return F.when(x.isNull(), F.lit("0%")).otherwise(text)
+    return F.when(x.isNull() | F.isnan(x), F.lit("0%")).otherwise(text)

@@ -390,3 +390,28 @@ def approx_store_discount_median(spark: SparkSession, data_dir: str) -> DataFram
         "store_id", F.col("raw_discount_pct").alias("discount_pct")
     )
     return approx.approx_store_discount_median(survivors)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the label jobs return.
+
+
+def _money_label_sql(x: str) -> str:
+    a = f"abs({x})"
+    return (
+        f"CASE WHEN {x} IS NULL OR isnan({x}) OR {x} = 0 THEN 'AED 0' ELSE "
+        f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || 'AED ' || "
+        f"CASE WHEN {a} >= 1e9 THEN printf('%.1f', {a} / 1e9) || 'B' "
+        f"WHEN {a} >= 1e6 THEN printf('%.1f', {a} / 1e6) || 'M' "
+        f"WHEN {a} >= 1e3 THEN printf('%.1f', {a} / 1e3) || 'K' "
+        f"ELSE printf('%.0f', {a}) END END"
+    )
+
+
+FORMAT_MONEY_SHORT_SQL = (
+    f"SELECT campaign_id, promo_budget_aed, {_money_label_sql('promo_budget_aed')} AS label FROM campaigns_raw"
+)
+FORMAT_PERCENT_SQL = (
+    "SELECT campaign_id, discount_pct, CASE WHEN discount_pct IS NULL OR isnan(discount_pct) THEN '0%' "
+    "ELSE printf('%.1f', discount_pct) || '%' END AS label FROM campaigns_raw"
+)

@@ -409,3 +409,144 @@ def departments(spark: SparkSession, data_dir: str) -> DataFrame:
     from souqflow.sources.raw import read_reference
 
     return read_reference(spark, data_dir, "departments").select(*REFERENCE_SCHEMAS["departments"].names)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables (views named like the tables) stating what
+# some of these jobs return; the tests compare each job with its SQL.
+
+
+def _sql_strip(expr: str) -> str:
+    from souqflow.functions.text import WHITESPACE
+
+    return f"trim({expr}, {' || '.join(f'chr({ord(c)})' for c in WHITESPACE)})"
+
+
+def _sql_case(mapping: dict, key: str) -> str:
+    whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
+    return f"CASE {key} {whens} END"
+
+
+def _city_sql(raw: str) -> tuple[str, str]:
+    from souqflow.config import CITIES, CITY_ALIASES
+
+    v = _sql_strip(raw)
+    w = f"lower({v})"
+    valid = ", ".join(f"'{c}'" for c in CITIES)
+    aliases = ", ".join(f"'{a}'" for a in CITY_ALIASES)
+    fuzzy = [f"contains('{c.lower()}', {w}) OR contains({w}, '{c.lower()}')" for c in CITIES]
+    city = (
+        f"CASE WHEN {raw} IS NULL THEN 'Dubai' WHEN {v} IN ({valid}) THEN {v} "
+        f"WHEN {w} IN ({aliases}) THEN {_sql_case(CITY_ALIASES, w)} "
+        + " ".join(f"WHEN {cond} THEN '{c}'" for cond, c in zip(fuzzy, CITIES))
+        + " ELSE 'Dubai' END"
+    )
+    issue = (
+        f"CASE WHEN {raw} IS NULL THEN 'MISSING_CITY' WHEN {v} IN ({valid}) THEN NULL "
+        f"WHEN {w} IN ({aliases}) THEN 'INVALID_CITY_NAME' "
+        + " ".join(f"WHEN {cond} THEN 'INVALID_CITY_NAME'" for cond in fuzzy)
+        + " ELSE 'UNRECOGNIZED_CITY' END"
+    )
+    return city, issue
+
+
+def _standardize_city_sql() -> str:
+    city, issue = _city_sql("raw_city")
+    return f"""
+WITH src AS (
+    SELECT 'stores' AS source_table, store_id AS record_id, city AS raw_city FROM stores_raw
+    UNION ALL
+    SELECT 'customers', customer_id, city FROM customers_raw
+), m AS (
+    SELECT source_table, record_id, raw_city, {city} AS city, {issue} AS issue_type FROM src
+)
+SELECT source_table, record_id, raw_city, city, issue_type,
+    CASE issue_type WHEN 'MISSING_CITY' THEN 'Imputed' WHEN 'INVALID_CITY_NAME' THEN 'Corrected'
+        WHEN 'UNRECOGNIZED_CITY' THEN 'Defaulted' END AS action_taken,
+    CASE WHEN issue_type IS NOT NULL THEN 'Sales Operations' END AS department
+FROM m
+"""
+
+
+def _standardize_category_sql() -> str:
+    from souqflow.config import CATEGORIES, CATEGORY_ALIASES
+
+    v = _sql_strip("category")
+    w = f"lower({v})"
+    valid = ", ".join(f"'{c}'" for c in CATEGORIES)
+    aliases = ", ".join(f"'{a}'" for a in CATEGORY_ALIASES)
+    fuzzy = [
+        f"starts_with('{c.lower()}', left({w}, 3)) OR starts_with({w}, '{c.lower()[:3]}')" for c in CATEGORIES
+    ]
+    cat = (
+        f"CASE WHEN category IS NULL THEN 'Electronics' WHEN {v} IN ({valid}) THEN {v} "
+        f"WHEN {w} IN ({aliases}) THEN {_sql_case(CATEGORY_ALIASES, w)} "
+        + " ".join(f"WHEN {cond} THEN '{c}'" for cond, c in zip(fuzzy, CATEGORIES))
+        + " ELSE 'Electronics' END"
+    )
+    issue = (
+        f"CASE WHEN category IS NULL THEN 'MISSING_CATEGORY' WHEN {v} IN ({valid}) THEN NULL "
+        f"WHEN {w} IN ({aliases}) THEN 'INVALID_CATEGORY' "
+        + " ".join(f"WHEN {cond} THEN 'INVALID_CATEGORY'" for cond in fuzzy)
+        + " ELSE 'UNRECOGNIZED_CATEGORY' END"
+    )
+    return f"""
+WITH m AS (SELECT product_id, category AS raw_category, {cat} AS category, {issue} AS issue_type FROM products_raw)
+SELECT product_id, raw_category, category, issue_type,
+    CASE issue_type WHEN 'MISSING_CATEGORY' THEN 'Imputed' WHEN 'INVALID_CATEGORY' THEN 'Corrected'
+        WHEN 'UNRECOGNIZED_CATEGORY' THEN 'Defaulted' END AS action_taken,
+    CASE WHEN issue_type IS NOT NULL THEN 'Inventory Management' END AS department
+FROM m
+"""
+
+
+def _validate_email_sql() -> str:
+    from souqflow.config import EMAIL_PATTERN
+
+    norm = f"lower({_sql_strip('email')})"
+    return f"""
+SELECT customer_id, email AS raw_email,
+    CASE WHEN email IS NULL OR email = '' THEN '' ELSE {norm} END AS email,
+    CASE WHEN email IS NULL OR email = '' THEN 'MISSING_EMAIL'
+        WHEN NOT regexp_full_match({norm}, '{EMAIL_PATTERN}') THEN 'INVALID_EMAIL' END AS issue_type
+FROM customers_raw
+"""
+
+
+def _clean_stores_sql() -> str:
+    city, _ = _city_sql("city")
+    return f"""
+SELECT store_id, {city} AS city,
+    CASE WHEN channel IN ('App', 'Web', 'Marketplace') THEN channel ELSE 'App' END AS channel,
+    CASE WHEN fulfillment_type IN ('Own', '3PL') THEN fulfillment_type ELSE 'Own' END AS fulfillment_type
+FROM stores_raw
+"""
+
+
+def _raw_table_scan_sql() -> str:
+    from souqflow.config import NA_TOKENS
+
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            kind = f.dataType.simpleString().upper()
+            if kind == "STRING":
+                val = f"CASE WHEN {f.name} IN ({tokens}) THEN NULL ELSE {f.name} END"
+            elif kind == "DOUBLE":
+                val = f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END"
+            else:
+                val = f.name
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, '{kind}' AS data_type, "
+                f"count(*) AS row_count, count(*) - count({val}) AS null_count, "
+                f"count(DISTINCT {val}) AS distinct_count FROM {table}_raw"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+STANDARDIZE_CITY_SQL = _standardize_city_sql()
+STANDARDIZE_CATEGORY_SQL = _standardize_category_sql()
+VALIDATE_EMAIL_SQL = _validate_email_sql()
+CLEAN_STORES_TABLE_SQL = _clean_stores_sql()
+RAW_TABLE_SCAN_SQL = _raw_table_scan_sql()
