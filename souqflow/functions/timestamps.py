@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souqflow.config import SHIFTED_YEAR, TIMESTAMP_FORMATS, TIMESTAMP_SENTINELS, VALID_YEARS
@@ -90,3 +90,27 @@ def year_issue(parsed: Column) -> Column:
 def ts_text(col: Column) -> Column:
     """Timestamp written as `yyyy-MM-dd HH:mm:ss`."""
     return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+
+
+def with_parsed_timestamp(df: DataFrame, column: str, prefix: str) -> DataFrame:
+    """Add `<prefix>_parsed`, `<prefix>_parse_issue`, `<prefix>_repaired` and
+    `<prefix>_year_issue` for a date/time text column.
+
+    Each step is its own projection, so the parse is evaluated once per row and
+    later rules read its result; nesting `repair_year(parse_timestamp(c))`
+    instead would repeat the parse inside every branch of the year rule.
+    """
+    raw = F.col(column)
+    df = df.withColumn("_ts_text", strip(raw))
+    df = df.withColumn("_ts_parts", timestamp_parts(F.col("_ts_text")))
+    df = df.withColumn(
+        f"{prefix}_parsed", parse_trimmed(raw, F.col("_ts_text"), F.col("_ts_parts"))
+    ).drop("_ts_text", "_ts_parts")
+    parsed = F.col(f"{prefix}_parsed")
+    return df.withColumns(
+        {
+            f"{prefix}_parse_issue": parse_issue(raw, parsed),
+            f"{prefix}_repaired": repair_year(parsed),
+            f"{prefix}_year_issue": year_issue(parsed),
+        }
+    )

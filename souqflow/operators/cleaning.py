@@ -44,15 +44,7 @@ from souqflow.config import (
 )
 from souqflow.functions.numeric import clamp, round_even, to_money
 from souqflow.functions.text import num_text
-from souqflow.functions.text import strip
-from souqflow.functions.timestamps import (
-    parse_issue,
-    parse_trimmed,
-    repair_year,
-    timestamp_parts,
-    ts_text,
-    year_issue,
-)
+from souqflow.functions.timestamps import with_parsed_timestamp, ts_text
 from souqflow.operators.rules import (
     collect_issues,
     enforce_enum,
@@ -67,26 +59,6 @@ from souqflow.schemas import MONEY
 
 
 
-def _with_parsed(df: DataFrame, column: str, prefix: str) -> DataFrame:
-    """Add `<prefix>_parsed`, `<prefix>_parse_issue`, `<prefix>_repaired` and
-    `<prefix>_year_issue` for a date/time text column. The parse is computed
-    once in its own projection so later rules reuse it."""
-    raw = F.col(column)
-    df = df.withColumn("_ts_text", strip(F.col(column)))
-    df = df.withColumn("_ts_parts", timestamp_parts(F.col("_ts_text")))
-    df = df.withColumn(
-        f"{prefix}_parsed", parse_trimmed(raw, F.col("_ts_text"), F.col("_ts_parts"))
-    ).drop("_ts_text", "_ts_parts")
-    parsed = F.col(f"{prefix}_parsed")
-    return df.withColumns(
-        {
-            f"{prefix}_parse_issue": parse_issue(raw, parsed),
-            f"{prefix}_repaired": repair_year(parsed),
-            f"{prefix}_year_issue": year_issue(parsed),
-        }
-    )
-
-
 def _date_issues(table: str, record_id: Column, raw_col: str, prefix: str, label: str) -> list:
     parsed = F.col(f"{prefix}_parsed")
     repaired = F.col(f"{prefix}_repaired")
@@ -288,7 +260,7 @@ def annotate_customers(raw: DataFrame) -> DataFrame:
         seg_bad.alias("segment_replaced"),
         F.col("join_date").alias("raw_join_date"),
     )
-    df = _with_parsed(df, "raw_join_date", "jd")
+    df = with_parsed_timestamp(df, "raw_join_date", "jd")
     rid = F.col("customer_id")
     email_detail = F.when(
         F.col("email_issue") == "MISSING_EMAIL", F.lit("Email missing")
@@ -326,7 +298,7 @@ def annotate_sales_rows(raw: DataFrame) -> DataFrame:
     (bad time, null id) get a unique key of their own, so they never collide or
     pile onto one null-key partition.
     """
-    df = _with_parsed(raw, "order_time", "ot")
+    df = with_parsed_timestamp(raw, "order_time", "ot")
     time_ok = F.col("ot_repaired").isNotNull()
     in_dedupe = time_ok & F.col("order_id").isNotNull()
     # Non-nullable keys: the join infers no null filters, which would otherwise
@@ -505,7 +477,7 @@ def annotate_inventory(raw: DataFrame) -> DataFrame:
     """Parse and repair snapshot dates (dropping undated rows), repair negative
     and extreme stock, default and bound lead times. No deduplication."""
     df = raw.withColumn("raw_snapshot_date", F.col("snapshot_date"))
-    df = _with_parsed(df, "raw_snapshot_date", "sd")
+    df = with_parsed_timestamp(df, "raw_snapshot_date", "sd")
     alive = F.col("sd_repaired").isNotNull()
     stock = F.col("stock_on_hand")
     stock_issue = (
@@ -569,8 +541,8 @@ def annotate_campaigns(raw: DataFrame) -> DataFrame:
     df = raw.withColumns(
         {"raw_start_date": F.col("start_date"), "raw_end_date": F.col("end_date")}
     )
-    df = _with_parsed(df, "raw_start_date", "st")
-    df = _with_parsed(df, "raw_end_date", "en")
+    df = with_parsed_timestamp(df, "raw_start_date", "st")
+    df = with_parsed_timestamp(df, "raw_end_date", "en")
     rid = F.col("campaign_id")
     issues = collect_issues(
         *_date_issues("campaigns", rid, "raw_start_date", "st", "start_date"),

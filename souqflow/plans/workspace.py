@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 PACKAGE_DIR = "souqflow"
+# Optional session setting naming the subfolder of spark.checkpoint.dir to work
+# in, so separate deployments (or test runs) never share published outputs.
+WORKSPACE_CONF = "souqflow.workspace"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -25,7 +28,8 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can reach"
         )
-    return f"{base.rstrip('/')}/{PACKAGE_DIR}"
+    name = spark.conf.get(WORKSPACE_CONF, None) or PACKAGE_DIR
+    return f"{base.rstrip('/')}/{name}"
 
 
 def new_run_id() -> str:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souqflow.functions.timestamps import parse_timestamp, repair_year, ts_text
+from souqflow.functions.timestamps import ts_text, with_parsed_timestamp
 from souqflow.plans.workspace import try_read
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS
 
@@ -56,10 +56,11 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 
 def _first_in_batch(frames):
-    """Within one partition of a micro-batch (all rows of its order ids), keep
-    the earliest row of each id by file, then row index. Vectorised per
-    partition, not called per id."""
-    parts = [f for f in frames if len(f)]
+    """Within one partition of a micro-batch (all rows of its order ids), drop
+    rows without a usable time and keep the earliest remaining row of each id
+    by file, then row index. Vectorised per partition, not called per id."""
+    parts = [f[f["_valid"]] for f in frames]
+    parts = [f for f in parts if len(f)]
     if not parts:
         return
     rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
@@ -67,6 +68,14 @@ def _first_in_batch(frames):
     yield rows.drop_duplicates("order_id", keep="first")[["order_id", "payload"]]
 
 
+def _valid_rows(frames):
+    """Rows with a usable time (order lines without an id are all kept)."""
+    for f in frames:
+        f = f[f["_valid"]]
+        if len(f):
+            yield f[["order_id", "payload"]]
+
+
 def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Steps 1-3 of sales cleaning on a stream of raw order lines.
 
@@ -78,27 +87,37 @@ def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parsed = rows.select(
-        "*",
-        repair_year(parse_timestamp(F.col("order_time"))).alias("_ts"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_idx"),
-    ).filter(F.col("_ts").isNotNull())
+    located = rows.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx")
+    )
+
+    def parse(df: DataFrame) -> DataFrame:
+        # No Spark filter on the parsed time: a pushed-down predicate would
+        # repeat the whole parse. Validity travels as a flag instead.
+        parsed = with_parsed_timestamp(df, "order_time", "_ot")
+        return parsed.withColumns(
+            {"_ts": F.col("_ot_repaired"), "_valid": F.col("_ot_repaired").isNotNull()}
+        )
+
     payload = F.to_json(
         F.struct(
             ts_text(F.col("_ts")).alias("order_time"),
             *[F.col(f.name) for f in PAYLOAD_SCHEMA.fields if f.name != "order_time"],
         )
     )
-    keyed = parsed.filter(F.col("order_id").isNotNull()).select(
-        "order_id", "_file", "_idx", payload.alias("payload")
+    # The exchange by order id comes first, so the row rules run in parallel
+    # even when a micro-batch is a single file split.
+    keyed = parse(located.filter(F.col("order_id").isNotNull()).repartition(n, "order_id")).select(
+        "order_id", "_file", "_idx", "_valid", payload.alias("payload")
+    )
+    first = keyed.mapInPandas(_first_in_batch, "order_id string, payload string").dropDuplicates(
+        ["order_id"]
     )
-    first = (
-        keyed.repartition(n, "order_id")
-        .mapInPandas(_first_in_batch, "order_id string, payload string")
-        .dropDuplicates(["order_id"])
+    unkeyed = (
+        parse(located.filter(F.col("order_id").isNull()))
+        .select("order_id", "_valid", payload.alias("payload"))
+        .mapInPandas(_valid_rows, "order_id string, payload string")
     )
-    unkeyed = parsed.filter(F.col("order_id").isNull()).select("order_id", payload.alias("payload"))
     rows_out = first.unionByName(unkeyed).select("order_id", F.from_json("payload", PAYLOAD_SCHEMA).alias("r"))
     return rows_out.select(
         "order_id",

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 
@@ -14,7 +15,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     ckpt = tmp_path_factory.mktemp("checkpoints")
-    return local_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=str(ckpt))
+    session = local_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=str(ckpt))
+    # A workspace of its own, so a test run never reads outputs of an earlier one.
+    session.conf.set("souqflow.workspace", f"tests-{uuid.uuid4().hex}")
+    return session
 
 
 @pytest.fixture(scope="session")
