@@ -43,6 +43,7 @@ from souqflow.config import (
     STOCK_MIN,
 )
 from souqflow.functions.numeric import clamp, round_even, to_money
+from souqflow.operators.model import broadcast_if_small
 from souqflow.functions.text import num_text
 from souqflow.functions.timestamps import with_parsed_timestamp, ts_text
 from souqflow.operators.rules import (
@@ -286,29 +287,36 @@ def annotate_customers(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- sales
 
 
-def annotate_sales_rows(raw: DataFrame) -> DataFrame:
-    """Steps 1-3 of sales cleaning: parse and repair order times, keep the
-    first row in export order per order id among time-valid rows, drop rows
-    without a product. Sets `_drop` to NO_VALID_DATE, DUPLICATE_ORDER or
-    MISSING_PRODUCT_ID, the first reason that applies.
-
-    The first-per-id choice is an aggregation (min `_row`, count per id) joined
-    back, not a window: partial aggregation and AQE's skew-join split keep a
-    hugely repeated id from landing whole in one task. Rows that take no part
-    (bad time, null id) get a unique key of their own, so they never collide or
-    pile onto one null-key partition.
-    """
+def parse_sales(raw: DataFrame) -> DataFrame:
+    """Step 1 of sales cleaning: parse and repair order times, and give every
+    row its key for the first-copy choice (`_k1`, `_k2`): the order id for
+    time-valid rows with an id, a key of its own for every other row, so they
+    never collide or pile onto one null-key partition."""
     df = with_parsed_timestamp(raw, "order_time", "ot")
     time_ok = F.col("ot_repaired").isNotNull()
     in_dedupe = time_ok & F.col("order_id").isNotNull()
     # Non-nullable keys: the join infers no null filters, which would otherwise
     # copy the whole timestamp parse into pushed-down predicates.
-    df = df.withColumns(
+    return df.withColumns(
         {
             "_k1": F.coalesce(F.when(in_dedupe, F.col("order_id")), F.lit("")),
             "_k2": F.coalesce(F.when(in_dedupe, F.lit(-1).cast("long")).otherwise(F.col("_row")), F.lit(-2).cast("long")),
         }
     )
+
+
+def dedupe_sales(df: DataFrame) -> DataFrame:
+    """Steps 2-3 of sales cleaning on the output of `parse_sales`: keep the
+    first row in export order per order id among time-valid rows, drop rows
+    without a product. Sets `_drop` to NO_VALID_DATE, DUPLICATE_ORDER or
+    MISSING_PRODUCT_ID, the first reason that applies.
+
+    The first-copy choice is an aggregation (min `_row`, count per key) joined
+    back, not a window: partial aggregation and AQE's skew-join split keep a
+    hugely repeated id from landing whole in one task.
+    """
+    time_ok = F.col("ot_repaired").isNotNull()
+    in_dedupe = time_ok & F.col("order_id").isNotNull()
     groups = df.groupBy("_k1", "_k2").agg(
         F.min("_row").alias("kept_row_number"), F.count(F.lit(1)).alias("group_size")
     )
@@ -328,6 +336,12 @@ def annotate_sales_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def annotate_sales_rows(raw: DataFrame) -> DataFrame:
+    """Steps 1-3 of sales cleaning in one lazy plan (see `parse_sales` and
+    `dedupe_sales`); a cleaning run writes the parsed rows in between instead."""
+    return dedupe_sales(parse_sales(raw))
+
+
 def store_discount_medians(rows: DataFrame) -> DataFrame:
     """Median discount per store over the rows that survive steps 1-3.
 
@@ -345,10 +359,10 @@ def annotate_sales(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Steps 4-7 of sales cleaning on the output of `annotate_sales_rows`:
     impute discounts, cap quantities, repair price outliers against the clean
     catalogue, default invalid statuses; then assemble the audit rows."""
-    medians = store_discount_medians(rows)
+    medians = broadcast_if_small(store_discount_medians(rows))
     alive = F.col("_drop").isNull()
-    catalogue = products.select(
-        "product_id", F.col("base_price_aed").cast("double").alias("_base")
+    catalogue = broadcast_if_small(
+        products.select("product_id", F.col("base_price_aed").cast("double").alias("_base"))
     )
     df = rows.join(medians, "store_id", "left").join(catalogue, "product_id", "left")
     discount = F.when(

@@ -1,10 +1,10 @@
 """The star model over clean tables: enrichment joins, filters and the latest
 stock snapshot.
 
-Joins carry no broadcast hints: Catalyst broadcasts a dimension whose scanned
-size is under `spark.sql.autoBroadcastJoinThreshold` (the store list always
-is), and AQE re-plans with measured sizes; a catalogue too large to broadcast
-is joined with a shuffle, with AQE splitting skewed keys.
+A dimension is broadcast to a fact-table join only after its row count has
+been checked against `MAX_BROADCAST_ROWS`; a catalogue too large for that is
+joined with a shuffle, with AQE splitting skewed keys (a best-selling product,
+a very busy store).
 """
 
 from __future__ import annotations
@@ -18,6 +18,21 @@ from pyspark.sql import functions as F
 from souqflow.schemas import ENRICHED_COLUMNS
 
 
+# Largest dimension (rows) broadcast to a fact-table join; beyond it the join
+# shuffles both sides and AQE splits skewed keys.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows.
+
+    The count is a small job over a dimension or an aggregate; it keeps a fact
+    table from being shuffled for a join whose other side fits in memory, and
+    never broadcasts a side whose size was not checked.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def line_metrics(df: DataFrame) -> DataFrame:
     """Add revenue = price x qty, cogs = unit cost x qty and gross margin
     (exact decimals; null when an input is null)."""
@@ -34,8 +49,10 @@ def enrich_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Da
     Left equality joins: every order line stays exactly once (dimension keys
     are unique), unmatched attributes are null. Keeps `_row` when present.
     """
-    prod = products.select("product_id", "category", "brand", "base_price_aed", "unit_cost_aed")
-    store = stores.select("store_id", "city", "channel", "fulfillment_type")
+    prod = broadcast_if_small(
+        products.select("product_id", "category", "brand", "base_price_aed", "unit_cost_aed")
+    )
+    store = broadcast_if_small(stores.select("store_id", "city", "channel", "fulfillment_type"))
     keep = [c for c in sales.columns if c not in ("category", "brand", "base_price_aed", "unit_cost_aed")]
     df = sales.select(*keep).join(prod, "product_id", "left").join(store, "store_id", "left")
     df = line_metrics(df)
@@ -163,8 +180,8 @@ def enrich_inventory(latest: DataFrame, products: DataFrame, stores: DataFrame)
     """Latest stock with store city and channel and product category, and
     whether the pair is at or below its reorder point."""
     return (
-        latest.join(stores.select("store_id", "city", "channel"), "store_id", "left")
-        .join(products.select("product_id", "category"), "product_id", "left")
+        latest.join(broadcast_if_small(stores.select("store_id", "city", "channel")), "store_id", "left")
+        .join(broadcast_if_small(products.select("product_id", "category")), "product_id", "left")
         .select(
             "product_id",
             "store_id",

@@ -8,7 +8,7 @@ times an uplift factor times the days, capped by the latest stock.
 Scoping is an equality join, not a nested loop: every demand row is offered
 under its 8 scope keys (each attribute as itself or All), so a scenario meets
 exactly the rows in its scope through a hash join on (city, channel,
-category). The scenario table is small and is broadcast by the planner.
+category). The scenario table is broadcast after its size is checked.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from souqflow.config import (
 )
 from souqflow.functions.formatting import format_money_short, format_percent
 from souqflow.functions.numeric import round_even
-from souqflow.operators.model import latest_inventory, paid_orders
+from souqflow.operators.model import broadcast_if_small, latest_inventory, paid_orders
 from souqflow.operators.rules import literal_map
 
 SCOPE = ("city", "channel", "category")
@@ -133,11 +133,11 @@ def demand_stock_join(
     return (
         base.join(stock, ["product_id", "store_id"], "left")
         .join(
-            products.select("product_id", "category", "base_price_aed", "unit_cost_aed"),
+            broadcast_if_small(products.select("product_id", "category", "base_price_aed", "unit_cost_aed")),
             "product_id",
             "left",
         )
-        .join(stores.select("store_id", "city", "channel"), "store_id", "left")
+        .join(broadcast_if_small(stores.select("store_id", "city", "channel")), "store_id", "left")
         .select(
             "product_id",
             "store_id",
@@ -180,7 +180,7 @@ def promo_projection(demand: DataFrame, scenarios: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"_s_{c}") for c in SCOPE],
     )
     joined = offered.join(
-        scen,
+        broadcast_if_small(scen),
         (F.col("_k_city") == F.col("_s_city"))
         & (F.col("_k_channel") == F.col("_s_channel"))
         & (F.col("_k_category") == F.col("_s_category")),

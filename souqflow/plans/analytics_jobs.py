@@ -26,7 +26,10 @@ from souqflow.sources.raw import read_raw
 
 
 def enriched(ds: CleanDataset) -> DataFrame:
-    """Clean order lines joined to products and stores, with `_row`."""
+    """Clean order lines joined to products and stores, with `_row` (written
+    once per cleaning run, so KPI jobs do not repeat the joins)."""
+    if ds.enriched is not None:
+        return ds.enriched
     return enrich_sales(ds.clean["sales"], ds.clean["products"], ds.clean["stores"])
 
 

@@ -9,7 +9,8 @@ inputs never reuse an old output.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,16 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from souqflow.operators import audit, cleaning
+from souqflow.operators.model import enrich_sales
 from souqflow.plans.workspace import input_fingerprint, new_run_id, stage, try_read, work_root
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS, TABLE_ORDER
 from souqflow.sources.raw import read_all_raw, table_path
 
+# Folder layout of a published run; a new layout never reads an older one.
+LAYOUT_VERSION = "v2"
+# Spark jobs submitted at once while writing a run's independent tables.
+PARALLEL_WRITES = 4
+
 MARKER_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in ("run_id", "run_time", "data_dir")]
 )
@@ -37,12 +44,12 @@ class CleanDataset:
     clean: dict[str, DataFrame]
     issues: DataFrame
     reused: bool = False
-    raw_counts: dict[str, DataFrame] = field(default_factory=dict)
+    enriched: DataFrame | None = None
 
 
 def dataset_root(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> str:
     paths = [table_path(data_dir, t, "_raw", fmt) for t in RAW_SCHEMAS]
-    return f"{work_root(spark)}/clean/{input_fingerprint(spark, paths)}"
+    return f"{work_root(spark)}/clean/{LAYOUT_VERSION}/{input_fingerprint(spark, paths)}"
 
 
 # Published runs opened in this process, by (session, dataset root). The root
@@ -54,7 +61,8 @@ def _open(spark: SparkSession, run_dir: str, run_time: str, reused: bool) -> Cle
     annotated = {t: spark.read.parquet(f"{run_dir}/annotated/{t}") for t in TABLE_ORDER}
     clean = {t: spark.read.parquet(f"{run_dir}/clean/{t}") for t in TABLE_ORDER}
     issues = spark.read.parquet(f"{run_dir}/issues")
-    return CleanDataset(run_dir, run_time, annotated, clean, issues, reused)
+    enriched = spark.read.parquet(f"{run_dir}/enriched/sales")
+    return CleanDataset(run_dir, run_time, annotated, clean, issues, reused, enriched)
 
 
 def _published(spark: SparkSession, root: str) -> tuple[str, str] | None:
@@ -77,39 +85,52 @@ def run_cleaning(
     """Clean the six raw tables of `data_dir` into `out_dir`.
 
     Writes `annotated/<table>` (every raw row with its clean values, drop
-    reason and audit rows), `clean/<table>`, `issues` and `summary`. Products
-    are cleaned before sales, which are priced against the clean catalogue.
-    All raw schemas are checked before any work starts.
+    reason and audit rows), `clean/<table>`, `issues`, `summary` and
+    `enriched/sales` (clean order lines joined once to products and stores).
+    Products are cleaned before sales, which are priced against the clean
+    catalogue. All raw schemas are checked before any work starts.
+    Independent tables are written by concurrent Spark jobs.
     """
     run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     raw = read_all_raw(spark, data_dir, fmt)
-    ann: dict[str, DataFrame] = {}
-    ann["products"] = stage(cleaning.annotate_products(raw["products"]), f"{out_dir}/annotated/products")
-    ann["stores"] = stage(cleaning.annotate_stores(raw["stores"]), f"{out_dir}/annotated/stores")
-    ann["customers"] = stage(
-        cleaning.annotate_customers(raw["customers"]), f"{out_dir}/annotated/customers"
-    )
-    rows = stage(cleaning.annotate_sales_rows(raw["sales"]), f"{out_dir}/work/sales_rows")
-    clean_products = cleaning.clean_rows(ann["products"], CLEAN_COLUMNS["products"])
-    ann["sales"] = stage(cleaning.annotate_sales(rows, clean_products), f"{out_dir}/annotated/sales")
-    ann["inventory"] = stage(
-        cleaning.annotate_inventory(raw["inventory"]), f"{out_dir}/annotated/inventory"
-    )
-    ann["campaigns"] = stage(
-        cleaning.annotate_campaigns(raw["campaigns"]), f"{out_dir}/annotated/campaigns"
-    )
-    clean = {
-        t: stage(cleaning.clean_rows(ann[t], CLEAN_COLUMNS[t]), f"{out_dir}/clean/{t}")
-        for t in TABLE_ORDER
+    annotate = {
+        "products": cleaning.annotate_products,
+        "stores": cleaning.annotate_stores,
+        "customers": cleaning.annotate_customers,
+        "inventory": cleaning.annotate_inventory,
+        "campaigns": cleaning.annotate_campaigns,
     }
-    issues = None
-    for t in TABLE_ORDER:
-        part = cleaning.issue_rows(ann[t], run_time)
-        issues = part if issues is None else issues.unionByName(part)
-    issues = stage(issues, f"{out_dir}/issues")
-    stats = audit.cleaning_stats(ann)
-    audit.cleaning_summary(issues, stats).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    return CleanDataset(out_dir, run_time, ann, clean, issues)
+    ann: dict[str, DataFrame] = {}
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        pending = {
+            t: pool.submit(stage, fn(raw[t]), f"{out_dir}/annotated/{t}") for t, fn in annotate.items()
+        }
+        rows = stage(cleaning.annotate_sales_rows(raw["sales"]), f"{out_dir}/work/sales_rows")
+        ann.update({t: f.result() for t, f in pending.items()})
+        clean_products = cleaning.clean_rows(ann["products"], CLEAN_COLUMNS["products"])
+        ann["sales"] = stage(
+            cleaning.annotate_sales(rows, clean_products), f"{out_dir}/annotated/sales"
+        )
+        pending = {
+            t: pool.submit(stage, cleaning.clean_rows(ann[t], CLEAN_COLUMNS[t]), f"{out_dir}/clean/{t}")
+            for t in TABLE_ORDER
+        }
+        issues = None
+        for t in TABLE_ORDER:
+            part = cleaning.issue_rows(ann[t], run_time)
+            issues = part if issues is None else issues.unionByName(part)
+        issues_f = pool.submit(stage, issues, f"{out_dir}/issues")
+        clean = {t: f.result() for t, f in pending.items()}
+        enriched_f = pool.submit(
+            stage,
+            enrich_sales(clean["sales"], clean["products"], clean["stores"]),
+            f"{out_dir}/enriched/sales",
+        )
+        issues = issues_f.result()
+        stats = audit.cleaning_stats(ann)
+        audit.cleaning_summary(issues, stats).write.mode("overwrite").parquet(f"{out_dir}/summary")
+        enriched = enriched_f.result()
+    return CleanDataset(out_dir, run_time, ann, clean, issues, enriched=enriched)
 
 
 def clean_dataset(
