@@ -272,9 +272,13 @@ def promo_violations(projection: DataFrame, scenarios: DataFrame) -> DataFrame:
     return stock.unionByName(margin).unionByName(budget)
 
 
-def promo_summary(projection: DataFrame, scenarios: DataFrame, violations: DataFrame) -> DataFrame:
+def promo_summary(projection: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One row per scenario (left join from the scenario table); a scenario
-    whose scope matches nothing gets 0 or false everywhere."""
+    whose scope matches nothing gets 0 or false everywhere.
+
+    The violation count is taken in the same aggregation as the totals (rows
+    at stockout risk, rows below the margin floor, and the budget row), so the
+    summary never needs the violation rows themselves."""
     agg = projection.groupBy("scenario_id").agg(
         F.sum("simulated_revenue").alias("_rev"),
         F.sum("simulated_cogs").alias("_cogs"),
@@ -283,9 +287,9 @@ def promo_summary(projection: DataFrame, scenarios: DataFrame, violations: DataF
         F.count_if("stockout_risk").alias("_risky"),
         F.count(F.lit(1)).alias("_items"),
         F.avg("uplift_factor").alias("_uplift"),
+        F.count_if(F.col("simulated_margin_pct") < F.col("margin_floor_pct")).alias("_below_floor"),
     )
-    viol = violations.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("_viol"))
-    df = scenarios.join(agg, "scenario_id", "left").join(viol, "scenario_id", "left")
+    df = scenarios.join(agg, "scenario_id", "left")
     items = F.coalesce(F.col("_items"), F.lit(0))
     some = items > 0
     rev = F.coalesce(F.col("_rev"), F.lit(0.0))
@@ -320,7 +324,11 @@ def promo_summary(projection: DataFrame, scenarios: DataFrame, violations: DataF
         F.coalesce(F.col("_risky"), F.lit(0)).cast("long").alias("items_with_stockout_risk"),
         items.cast("long").alias("total_items_simulated"),
         F.coalesce(round_even(F.col("_uplift")), F.lit(0.0)).alias("avg_uplift_factor"),
-        F.coalesce(F.col("_viol"), F.lit(0)).cast("long").alias("constraint_violations"),
+        (
+            F.coalesce(F.col("_risky"), F.lit(0))
+            + F.coalesce(F.col("_below_floor"), F.lit(0))
+            + F.when(some & (spend > budget), F.lit(1)).otherwise(F.lit(0))
+        ).cast("long").alias("constraint_violations"),
     )
 
 

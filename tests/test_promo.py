@@ -51,7 +51,7 @@ def test_worked_pair(case):
     viol = promo.promo_violations(proj, scenarios)
     kinds = sorted(v.violation_type for v in viol.filter(F.col("scenario_id") == "A").collect())
     assert kinds == ["BUDGET_EXCEEDED", "STOCKOUT_RISK"]
-    summary = promo.promo_summary(proj, scenarios, viol)
+    summary = promo.promo_summary(proj, scenarios)
     s = summary.filter(F.col("scenario_id") == "A").first()
     assert s.profit_proxy == pytest.approx(300) and s.budget_exceeded and s.constraint_violations == 2
     advice = promo.promo_recommendation(summary).filter(F.col("scenario_id") == "A").first()
@@ -73,7 +73,7 @@ def test_empty_scope_is_all_zero_and_green(case):
     demand, scenarios = case
     proj = promo.promo_projection(demand, scenarios)
     viol = promo.promo_violations(proj, scenarios)
-    summary = promo.promo_summary(proj, scenarios, viol)
+    summary = promo.promo_summary(proj, scenarios)
     s = summary.filter(F.col("scenario_id") == "EMPTY").first()
     assert (s.simulation_days, s.discount_pct, s.promo_budget, s.total_items_simulated) == (0, 0.0, 0.0, 0)
     assert s.budget_exceeded is False
@@ -93,3 +93,22 @@ def test_top_demand_ranks_per_scenario(case):
     demand, scenarios = case
     top = promo.top_projected_demand(promo.promo_projection(demand, scenarios)).filter(F.col("scenario_id") == "ALL")
     assert [r.rank for r in top.orderBy("rank").collect()] == [1, 2]
+
+
+def test_summary_counts_equal_violation_rows(spark, odd_dir):
+    from souqflow.plans import promo_jobs as pj
+
+    proj, scen = pj._projection(spark, odd_dir)
+    counts = {r.scenario_id: r["count"] for r in promo.promo_violations(proj, scen).groupBy("scenario_id").count().collect()}
+    summary = promo.promo_summary(proj, scen).collect()
+    assert len(summary) == scen.count()
+    for s in summary:
+        assert s.constraint_violations == counts.get(s.scenario_id, 0)
+    by_dim = promo.promo_breakdowns(proj).groupBy("scenario_id", "dimension").agg(F.sum("simulated_revenue").alias("r"))
+    for dim in ("city", "channel", "category"):
+        want = {
+            r.scenario_id: r.s
+            for r in proj.filter(F.col(dim).isNotNull()).groupBy("scenario_id").agg(F.sum("simulated_revenue").alias("s")).collect()
+        }
+        for r in by_dim.filter(F.col("dimension") == dim).collect():
+            assert r.r == pytest.approx(want[r.scenario_id])
