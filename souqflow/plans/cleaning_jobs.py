@@ -419,7 +419,7 @@ def departments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sql_strip(expr: str) -> str:
     from souqflow.functions.text import WHITESPACE
 
-    return f"trim({expr}, {' || '.join(f'chr({ord(c)})' for c in WHITESPACE)})"
+    return f"trim({expr}, '{WHITESPACE}')"
 
 
 def _sql_case(mapping: dict, key: str) -> str:
@@ -545,7 +545,91 @@ def _raw_table_scan_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+# strptime formats of the timestamp layouts, in the layouts' order.
+_STRPTIME = {
+    "yyyy-M-d H:m:s": "%Y-%m-%d %H:%M:%S",
+    "yyyy-M-d": "%Y-%m-%d",
+    "d/M/yyyy H:m": "%d/%m/%Y %H:%M",
+    "d/M/yyyy": "%d/%m/%Y",
+    "yyyy/M/d H:m:s": "%Y/%m/%d %H:%M:%S",
+    "yyyy/M/d": "%Y/%m/%d",
+    "M/d/yyyy": "%m/%d/%Y",
+    "d-M-yyyy": "%d-%m-%Y",
+}
+
+
+def _parse_sql(raw: str) -> str:
+    """The layout cascade as DuckDB SQL: the same shape check (four-digit
+    year, one or two digits elsewhere), then try_strptime for a real date."""
+    from souqflow.config import TIMESTAMP_FORMATS, TIMESTAMP_SENTINELS
+
+    text = _sql_strip(raw)
+    spaced = f"regexp_replace({text}, '\\s+', ' ', 'g')"
+    candidates = [
+        f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_strptime({spaced}, '{_STRPTIME[name]}') END"
+        for name, pattern, _ in TIMESTAMP_FORMATS
+    ]
+    sentinels = ", ".join(f"'{v}'" for v in TIMESTAMP_SENTINELS)
+    return f"(CASE WHEN {raw} IS NULL OR {raw} IN ({sentinels}) THEN NULL ELSE coalesce({', '.join(candidates)}) END)"
+
+
+def _year_sql(parsed: str) -> str:
+    """The year rule over an already parsed column."""
+    from souqflow.config import SHIFTED_YEAR, VALID_YEARS
+
+    years = ", ".join(str(y) for y in VALID_YEARS)
+    return (
+        f"(CASE WHEN year({parsed}) = {SHIFTED_YEAR} THEN {parsed} - INTERVAL 1 YEAR "
+        f"WHEN year({parsed}) IN ({years}) THEN {parsed} END)"
+    )
+
+
+def _clean_customers_sql() -> str:
+    city, _ = _city_sql("city")
+    norm = f"lower({_sql_strip('email')})"
+    return f"""
+WITH p AS MATERIALIZED (SELECT *, {_parse_sql('join_date')} AS jd_parsed FROM customers_raw),
+c AS MATERIALIZED (SELECT *, {_year_sql('jd_parsed')} AS jd FROM p)
+SELECT customer_id, first_name, last_name,
+    CASE WHEN email IS NULL OR email = '' THEN '' ELSE {norm} END AS email,
+    {city} AS city,
+    CASE WHEN customer_segment IN ('Premium', 'Regular', 'New') THEN customer_segment ELSE 'Regular' END
+        AS customer_segment,
+    jd AS join_date
+FROM c WHERE jd IS NOT NULL
+"""
+
+
+def _clean_inventory_sql() -> str:
+    return f"""
+WITH p AS MATERIALIZED (SELECT *, {_parse_sql('snapshot_date')} AS sd_parsed FROM inventory_raw),
+i AS MATERIALIZED (SELECT *, {_year_sql('sd_parsed')} AS sd FROM p)
+SELECT sd AS snapshot_date, product_id, store_id,
+    CASE WHEN stock_on_hand < 0 THEN 0 WHEN stock_on_hand > 5000 THEN 5000 ELSE stock_on_hand END AS stock_on_hand,
+    reorder_point,
+    least(greatest(coalesce(lead_time_days, 7), 1), 30) AS lead_time_days
+FROM i WHERE sd IS NOT NULL
+"""
+
+
+def _clean_campaigns_sql() -> str:
+    return f"""
+WITH p AS (
+    SELECT *, {_parse_sql('start_date')} AS st_parsed, {_parse_sql('end_date')} AS en_parsed FROM campaigns_raw
+)
+SELECT campaign_id, campaign_name, {_year_sql('st_parsed')} AS start_date,
+    {_year_sql('en_parsed')} AS end_date, city, channel, category,
+    CASE WHEN discount_pct < 0 THEN 0 WHEN discount_pct > 50 THEN 50 ELSE discount_pct END AS discount_pct,
+    CAST(CASE WHEN promo_budget_aed < 1000 THEN 1000 WHEN promo_budget_aed > 10000000 THEN 10000000
+        ELSE promo_budget_aed END AS DECIMAL(18, 2)) AS promo_budget_aed
+FROM p
+"""
+
+
 STANDARDIZE_CITY_SQL = _standardize_city_sql()
+CLEAN_CUSTOMERS_TABLE_SQL = _clean_customers_sql()
+CLEAN_INVENTORY_TABLE_SQL = _clean_inventory_sql()
+CLEAN_CAMPAIGNS_TABLE_SQL = _clean_campaigns_sql()
 STANDARDIZE_CATEGORY_SQL = _standardize_category_sql()
 VALIDATE_EMAIL_SQL = _validate_email_sql()
 CLEAN_STORES_TABLE_SQL = _clean_stores_sql()
