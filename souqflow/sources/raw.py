@@ -112,7 +112,8 @@ def with_row_ordinal(df: DataFrame, cols: list[Column], fmt: str = "parquet") ->
 def _csv_row_ordinal(df: DataFrame, cols: list[Column]) -> DataFrame:
     """Row positions for text files, which carry no row index: each file split
     is identified by (file, block start); rows of a split have consecutive
-    monotonically increasing ids; split sizes are prefix-summed in file order."""
+    monotonically increasing ids; split sizes are prefix-summed in file order.
+    The offsets (one row per split) are broadcast when their count is small."""
     scan = df.select(
         *cols,
         F.col("_metadata.file_path").alias("_file"),
@@ -126,8 +127,10 @@ def _csv_row_ordinal(df: DataFrame, cols: list[Column]) -> DataFrame:
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset")
     )
+    if offsets.count() <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return (
-        scan.join(F.broadcast(offsets), ["_file", "_block"])
+        scan.join(offsets, ["_file", "_block"])
         .withColumn("_row", F.col("_offset") + F.col("_mid") - F.col("_first"))
         .drop("_file", "_block", "_mid", "_first", "_offset")
     )
