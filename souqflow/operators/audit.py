@@ -180,3 +180,19 @@ def top_issue_counts(issues: DataFrame, table: str | None = None, k: int = 10) -
         return out.filter(F.col("rank") <= limit) if limit is not None else out
 
     return ranked("issue_type", "issue_type", k).unionByName(ranked("department", "department", None))
+
+
+def issue_actions_by_table(issues: DataFrame) -> DataFrame:
+    """Issue rows per (table, action taken), with each action's share of the
+    table's issues: what the cleaning did to each table, at a glance."""
+    per = issues.filter(F.col("action_taken").isNotNull()).groupBy("table", "action_taken").agg(
+        F.count(F.lit(1)).alias("issue_count")
+    )
+    # One row per (table, action): at most six tables times six actions.
+    table_total = F.sum("issue_count").over(Window.partitionBy("table"))
+    return per.select(
+        "table",
+        "action_taken",
+        F.col("issue_count").cast("long"),
+        round_even(F.lit(100.0) * F.col("issue_count") / table_total, 1).alias("share_pct"),
+    )

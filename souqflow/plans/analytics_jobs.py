@@ -365,6 +365,10 @@ def top_issue_counts(spark: SparkSession, data_dir: str, table: str | None = Non
     return audit.top_issue_counts(clean_dataset(spark, data_dir).issues, table, k)
 
 
+def issue_actions_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.issue_actions_by_table(clean_dataset(spark, data_dir).issues)
+
+
 def department_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.department_issues(clean_dataset(spark, data_dir).issues)
 

@@ -199,3 +199,14 @@ def test_enriched_keeps_every_clean_line(odd_dataset):
     en = enrich_sales(ds.clean["sales"], ds.clean["products"], ds.clean["stores"])
     assert en.count() == ds.clean["sales"].count()
     assert en.columns[: len(ENRICHED_COLUMNS)] == ENRICHED_COLUMNS
+
+
+def test_issue_actions_add_up_to_the_log(odd_dataset):
+    from souqflow.operators import audit
+
+    rows = audit.issue_actions_by_table(odd_dataset.issues).collect()
+    assert sum(r.issue_count for r in rows) == odd_dataset.issues.count()
+    per_table = {}
+    for r in rows:
+        per_table[r.table] = per_table.get(r.table, 0) + r.share_pct
+    assert all(abs(v - 100) < 0.5 for v in per_table.values())
