@@ -116,17 +116,14 @@ def positional_growth(enriched: DataFrame, group_cols: list[str] | None = None)
 
 def revenue_growth(enriched: DataFrame) -> DataFrame:
     """One row: paid_rows, first_half_revenue, second_half_revenue, revenue_growth_pct."""
-    empty = enriched.sparkSession.createDataFrame(
-        [(0, 0.0, 0.0, 0.0)],
-        "paid_rows bigint, first_half_revenue double, second_half_revenue double, revenue_growth_pct double",
-    )
     grown = positional_growth(enriched)
-    # No Paid rows at all gives the zero row.
-    return grown.unionByName(empty).agg(
-        F.max("paid_rows").alias("paid_rows"),
-        F.max("first_half_revenue").alias("first_half_revenue"),
-        F.max("second_half_revenue").alias("second_half_revenue"),
-        F.max("revenue_growth_pct").alias("revenue_growth_pct"),
+    # A global aggregate over the (at most one) growth row: always one row,
+    # zeros when there are no Paid rows.
+    return grown.agg(
+        F.coalesce(F.first("paid_rows"), F.lit(0)).cast("long").alias("paid_rows"),
+        F.coalesce(F.first("first_half_revenue"), F.lit(0.0)).alias("first_half_revenue"),
+        F.coalesce(F.first("second_half_revenue"), F.lit(0.0)).alias("second_half_revenue"),
+        F.coalesce(F.first("revenue_growth_pct"), F.lit(0.0)).alias("revenue_growth_pct"),
     )
 
 

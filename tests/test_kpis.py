@@ -61,6 +61,18 @@ def test_growth_split_falls_inside_a_bucket(spark, monkeypatch):
     assert r.revenue_growth_pct == pytest.approx(round(100 * (second - first) / first, 2))
 
 
+def test_growth_can_be_negative(spark):
+    rows = [("Paid", 1, 10, 1, 0.0)] * 60 + [("Paid", 1, 5, 1, 0.0)] * 60
+    r = kpis.revenue_growth(lines(spark, rows)).first()
+    assert (r.first_half_revenue, r.second_half_revenue, r.revenue_growth_pct) == (600, 300, -50.0)
+    assert kpis.business_kpis(lines(spark, rows)).first().revenue_growth_pct == -50.0
+
+
+def test_growth_without_paid_rows(spark):
+    r = kpis.revenue_growth(lines(spark, [("Failed", 1, 10, 1, 0.0)] * 3)).first()
+    assert (r.paid_rows, r.first_half_revenue, r.second_half_revenue, r.revenue_growth_pct) == (0, 0.0, 0.0, 0.0)
+
+
 def test_growth_needs_more_than_100_rows(spark):
     r = kpis.revenue_growth(lines(spark, [("Paid", 1, 5, 1, 0.0)] * 100)).first()
     assert (r.paid_rows, r.first_half_revenue, r.revenue_growth_pct) == (100, 0.0, 0.0)
