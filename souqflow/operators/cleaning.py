@@ -56,7 +56,6 @@ from souqflow.operators.rules import (
     standardize_city,
     validate_email,
 )
-from souqflow.schemas import MONEY
 
 
 
@@ -609,7 +608,3 @@ def issue_rows(annotated: DataFrame, run_time: str) -> DataFrame:
         "action_taken",
         "department",
     )
-
-
-def money(col: str) -> Column:
-    return F.col(col).cast(MONEY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from souqflow.operators import cleaning
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS
-from souqflow.sources.raw import check_columns, with_row_ordinal, _cast
+from souqflow.sources.raw import cast_to, check_columns, with_row_ordinal
 
 # Name fragments that pick a table's kind, in the order they are tried.
 KIND_BY_FRAGMENT = (
@@ -61,7 +61,7 @@ def _conform(df: DataFrame, kind: str, name: str, fmt: str) -> DataFrame:
     schema = RAW_SCHEMAS[kind]
     check_columns(name, df.columns, schema)
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = [_cast(F.col(f"`{f.name}`"), types[f.name], f.dataType).alias(f.name) for f in schema.fields]
+    cols = [cast_to(F.col(f"`{f.name}`"), types[f.name], f.dataType).alias(f.name) for f in schema.fields]
     return with_row_ordinal(df, cols, fmt)
 
 

@@ -39,7 +39,8 @@ def _reader(spark: SparkSession, fmt: str):
     return spark.read
 
 
-def _cast(col: Column, source: T.DataType, target: T.DataType) -> Column:
+def cast_to(col: Column, source: T.DataType, target: T.DataType) -> Column:
+    """Cast a column read as `source` to the declared `target` type."""
     if source == target:
         return col
     if isinstance(source, T.StringType) and isinstance(
@@ -73,7 +74,7 @@ def read_declared(
         df = df.withColumnsRenamed(rename)
     check_columns(name, df.columns, schema)
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = [_cast(F.col(f"`{f.name}`"), types[f.name], f.dataType).alias(f.name) for f in schema.fields]
+    cols = [cast_to(F.col(f"`{f.name}`"), types[f.name], f.dataType).alias(f.name) for f in schema.fields]
     if not with_row:
         return df.select(*cols)
     return with_row_ordinal(df, cols, fmt)

@@ -1,7 +1,6 @@
 """The Spark cleaners agree row for row with a plain Python cleaner."""
 
 from collections import Counter
-from datetime import datetime
 from decimal import Decimal
 
 import pytest

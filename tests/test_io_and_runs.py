@@ -12,7 +12,7 @@ from souqflow.operators import cleaning
 from souqflow.operators.faults import FaultRates, inject_faults
 from souqflow.plans import cleaning_jobs as cj
 from souqflow.plans.dataset import clean_dataset, cleaning_report, dataset_root
-from souqflow.schemas import CLEAN_COLUMNS, ISSUE_COLUMNS, ISSUE_STRUCT, RAW_SCHEMAS
+from souqflow.schemas import CLEAN_COLUMNS, ISSUE_COLUMNS
 from souqflow.sources.custom import MissingProductsError, ingest_custom_tables, kind_of, table_name_of
 from souqflow.sources.raw import MissingColumnsError, read_raw
 from souqflow.sources.sinks import read_csv, write_csv

@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from souqflow.plans.dataset import clean_dataset
 from souqflow.streaming.inventory import upsert_latest_inventory
 from souqflow.streaming.sales import stream_daily_revenue, stream_sales_dedupe
 from souqflow.operators import reports
