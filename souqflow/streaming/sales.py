@@ -42,6 +42,7 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 OUTPUT_COLUMNS = CLEAN_COLUMNS["sales"]
+FIRST_SCHEMA = "order_id string, _file string, _idx bigint, _valid boolean, payload string"
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -56,16 +57,16 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 
 def _first_in_batch(frames):
-    """Within one partition of a micro-batch (all rows of its order ids), drop
-    rows without a usable time and keep the earliest remaining row of each id
-    by file, then row index. Vectorised per partition, not called per id."""
+    """Within one partition, drop rows without a usable time and keep the
+    earliest remaining row of each order id by file, then row index.
+    Vectorised per partition, not called per id."""
     parts = [f[f["_valid"]] for f in frames]
     parts = [f for f in parts if len(f)]
     if not parts:
         return
     rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
     rows = rows.sort_values(["order_id", "_file", "_idx"], kind="mergesort")
-    yield rows.drop_duplicates("order_id", keep="first")[["order_id", "payload"]]
+    yield rows.drop_duplicates("order_id", keep="first")[["order_id", "_file", "_idx", "_valid", "payload"]]
 
 
 def _valid_rows(frames):
@@ -79,8 +80,9 @@ def _valid_rows(frames):
 def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Steps 1-3 of sales cleaning on a stream of raw order lines.
 
-    Repeats inside a micro-batch are resolved first: the batch is hash
-    partitioned by order id and each partition keeps the earliest row per id.
+    Repeats inside a micro-batch are resolved first: each input partition
+    keeps its earliest row per id, the survivors are hash partitioned by order
+    id and each partition again keeps the earliest row per id.
     Spark's state-store deduplication then drops ids seen in earlier batches;
     its state is one key per id, so a batch costs work in proportion to its
     own size.
@@ -105,13 +107,19 @@ def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
             *[F.col(f.name) for f in PAYLOAD_SCHEMA.fields if f.name != "order_time"],
         )
     )
-    # The exchange by order id comes first, so the row rules run in parallel
-    # even when a micro-batch is a single file split.
-    keyed = parse(located.filter(F.col("order_id").isNotNull()).repartition(n, "order_id")).select(
+    # Each input partition first keeps its earliest valid row per id, so the
+    # exchange carries at most one row per id per partition even when one id
+    # repeats across a large part of the batch; after the exchange the same
+    # step picks the earliest of those.
+    keyed = parse(located.filter(F.col("order_id").isNotNull())).select(
         "order_id", "_file", "_idx", "_valid", payload.alias("payload")
     )
-    first = keyed.mapInPandas(_first_in_batch, "order_id string, payload string").dropDuplicates(
-        ["order_id"]
+    combined = keyed.mapInPandas(_first_in_batch, FIRST_SCHEMA)
+    first = (
+        combined.repartition(n, "order_id")
+        .mapInPandas(_first_in_batch, FIRST_SCHEMA)
+        .select("order_id", "payload")
+        .dropDuplicates(["order_id"])
     )
     unkeyed = (
         parse(located.filter(F.col("order_id").isNull()))
