@@ -461,15 +461,14 @@ def campaign_scenarios(campaigns: DataFrame, margin_floor_pct: float) -> DataFra
         & F.col("end_date").isNotNull()
         & (F.col("end_date") >= F.col("start_date"))
     )
-    seconds = F.unix_timestamp(F.col("end_date").cast("timestamp")) - F.unix_timestamp(
-        F.col("start_date").cast("timestamp")
-    )
+    # Whole days between the zone-less timestamps (no session time zone involved).
+    days = F.timestamp_diff("DAY", F.col("start_date"), F.col("end_date"))
     return campaigns.filter(ok).select(
         F.col("campaign_id").alias("scenario_id"),
         F.col("discount_pct").cast("double").alias("discount_pct"),
         F.col("promo_budget_aed").cast("double").alias("promo_budget"),
         F.lit(float(margin_floor_pct)).alias("margin_floor_pct"),
-        (F.floor(seconds / 86400) + 1).cast("int").alias("simulation_days"),
+        (days + 1).cast("int").alias("simulation_days"),
         "city",
         "channel",
         "category",

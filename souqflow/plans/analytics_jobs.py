@@ -400,7 +400,7 @@ def approx_store_discount_median(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # --------------------------------------------------------------------------- reference SQL
-# DuckDB SQL over the raw tables stating what the label jobs return.
+# DuckDB SQL over the raw tables stating what the picker and label jobs return.
 
 
 def _money_label_sql(x: str) -> str:
@@ -415,6 +415,32 @@ def _money_label_sql(x: str) -> str:
     )
 
 
+def _filter_options_sql() -> str:
+    from souqflow.plans.cleaning_jobs import category_sql, city_sql
+
+    city, _ = city_sql("city")
+    cat, _ = category_sql("category")
+    return f"""
+WITH s AS (
+    SELECT {city} AS city,
+        CASE WHEN channel IN ('App', 'Web', 'Marketplace') THEN channel ELSE 'App' END AS channel
+    FROM stores_raw
+), p AS (SELECT {cat} AS category, brand FROM products_raw),
+d AS (
+    SELECT DISTINCT 'city' AS dimension, city AS value FROM s
+    UNION ALL SELECT DISTINCT 'channel', channel FROM s
+    UNION ALL SELECT DISTINCT 'category', category FROM p
+    UNION ALL SELECT DISTINCT 'brand', brand FROM p WHERE brand IS NOT NULL
+), r AS (
+    SELECT dimension, value, row_number() OVER (PARTITION BY dimension ORDER BY value) AS position FROM d
+)
+SELECT dimension, CAST(position AS INTEGER) AS position, value FROM r WHERE dimension <> 'brand' OR position <= 20
+UNION ALL
+SELECT dimension, CAST(0 AS INTEGER), 'All' FROM (VALUES ('city'), ('channel'), ('category'), ('brand')) AS t(dimension)
+"""
+
+
+FILTER_OPTIONS_SQL = _filter_options_sql()
 FORMAT_MONEY_SHORT_SQL = (
     f"SELECT campaign_id, promo_budget_aed, {_money_label_sql('promo_budget_aed')} AS label FROM campaigns_raw"
 )

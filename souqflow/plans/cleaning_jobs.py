@@ -427,7 +427,8 @@ def _sql_case(mapping: dict, key: str) -> str:
     return f"CASE {key} {whens} END"
 
 
-def _city_sql(raw: str) -> tuple[str, str]:
+def city_sql(raw: str) -> tuple[str, str]:
+    """City standardisation as DuckDB SQL: (city, issue type) expressions."""
     from souqflow.config import CITIES, CITY_ALIASES
 
     v = _sql_strip(raw)
@@ -450,8 +451,8 @@ def _city_sql(raw: str) -> tuple[str, str]:
     return city, issue
 
 
-def _standardize_city_sql() -> str:
-    city, issue = _city_sql("raw_city")
+def _standardizecity_sql() -> str:
+    city, issue = city_sql("raw_city")
     return f"""
 WITH src AS (
     SELECT 'stores' AS source_table, store_id AS record_id, city AS raw_city FROM stores_raw
@@ -468,10 +469,11 @@ FROM m
 """
 
 
-def _standardize_category_sql() -> str:
+def category_sql(raw: str) -> tuple[str, str]:
+    """Category standardisation as DuckDB SQL: (category, issue type) expressions."""
     from souqflow.config import CATEGORIES, CATEGORY_ALIASES
 
-    v = _sql_strip("category")
+    v = _sql_strip(raw)
     w = f"lower({v})"
     valid = ", ".join(f"'{c}'" for c in CATEGORIES)
     aliases = ", ".join(f"'{a}'" for a in CATEGORY_ALIASES)
@@ -479,17 +481,22 @@ def _standardize_category_sql() -> str:
         f"starts_with('{c.lower()}', left({w}, 3)) OR starts_with({w}, '{c.lower()[:3]}')" for c in CATEGORIES
     ]
     cat = (
-        f"CASE WHEN category IS NULL THEN 'Electronics' WHEN {v} IN ({valid}) THEN {v} "
+        f"CASE WHEN {raw} IS NULL THEN 'Electronics' WHEN {v} IN ({valid}) THEN {v} "
         f"WHEN {w} IN ({aliases}) THEN {_sql_case(CATEGORY_ALIASES, w)} "
         + " ".join(f"WHEN {cond} THEN '{c}'" for cond, c in zip(fuzzy, CATEGORIES))
         + " ELSE 'Electronics' END"
     )
     issue = (
-        f"CASE WHEN category IS NULL THEN 'MISSING_CATEGORY' WHEN {v} IN ({valid}) THEN NULL "
+        f"CASE WHEN {raw} IS NULL THEN 'MISSING_CATEGORY' WHEN {v} IN ({valid}) THEN NULL "
         f"WHEN {w} IN ({aliases}) THEN 'INVALID_CATEGORY' "
         + " ".join(f"WHEN {cond} THEN 'INVALID_CATEGORY'" for cond in fuzzy)
         + " ELSE 'UNRECOGNIZED_CATEGORY' END"
     )
+    return cat, issue
+
+
+def _standardizecategory_sql() -> str:
+    cat, issue = category_sql("category")
     return f"""
 WITH m AS (SELECT product_id, category AS raw_category, {cat} AS category, {issue} AS issue_type FROM products_raw)
 SELECT product_id, raw_category, category, issue_type,
@@ -514,7 +521,7 @@ FROM customers_raw
 
 
 def _clean_stores_sql() -> str:
-    city, _ = _city_sql("city")
+    city, _ = city_sql("city")
     return f"""
 SELECT store_id, {city} AS city,
     CASE WHEN channel IN ('App', 'Web', 'Marketplace') THEN channel ELSE 'App' END AS channel,
@@ -585,7 +592,7 @@ def _year_sql(parsed: str) -> str:
 
 
 def _clean_customers_sql() -> str:
-    city, _ = _city_sql("city")
+    city, _ = city_sql("city")
     norm = f"lower({_sql_strip('email')})"
     return f"""
 WITH p AS MATERIALIZED (SELECT *, {_parse_sql('join_date')} AS jd_parsed FROM customers_raw),
@@ -626,11 +633,11 @@ FROM p
 """
 
 
-STANDARDIZE_CITY_SQL = _standardize_city_sql()
+STANDARDIZE_CITY_SQL = _standardizecity_sql()
 CLEAN_CUSTOMERS_TABLE_SQL = _clean_customers_sql()
 CLEAN_INVENTORY_TABLE_SQL = _clean_inventory_sql()
 CLEAN_CAMPAIGNS_TABLE_SQL = _clean_campaigns_sql()
-STANDARDIZE_CATEGORY_SQL = _standardize_category_sql()
+STANDARDIZE_CATEGORY_SQL = _standardizecategory_sql()
 VALIDATE_EMAIL_SQL = _validate_email_sql()
 CLEAN_STORES_TABLE_SQL = _clean_stores_sql()
 RAW_TABLE_SCAN_SQL = _raw_table_scan_sql()

@@ -112,3 +112,28 @@ def test_summary_counts_equal_violation_rows(spark, odd_dir):
         }
         for r in by_dim.filter(F.col("dimension") == dim).collect():
             assert r.r == pytest.approx(want[r.scenario_id])
+
+
+def test_campaigns_become_scenarios(spark):
+    rows = [
+        ("C1", "2024-03-01 00:00:00", "2024-03-14 00:00:00", 10.0, "5000"),
+        ("C2", "2024-03-01 00:00:00", "2024-03-01 00:00:00", 10.0, "5000"),
+        ("C3", "2024-03-02 00:00:00", "2024-03-01 00:00:00", 10.0, "5000"),
+        ("C4", "2024-03-01 00:00:00", None, 10.0, "5000"),
+        ("C5", "2024-03-01 00:00:00", "2024-03-05 00:00:00", None, "5000"),
+    ]
+    df = spark.createDataFrame(
+        [(i, "n", s, e, "All", "Web", "All", d, b) for i, s, e, d, b in rows],
+        "campaign_id string, campaign_name string, start_date string, end_date string, city string, "
+        "channel string, category string, discount_pct double, promo_budget_aed string",
+    ).select(
+        "campaign_id", "campaign_name",
+        F.col("start_date").cast("timestamp_ntz").alias("start_date"),
+        F.col("end_date").cast("timestamp_ntz").alias("end_date"),
+        "city", "channel", "category", "discount_pct",
+        F.col("promo_budget_aed").cast("decimal(18,2)").alias("promo_budget_aed"),
+    )
+    got = {r.scenario_id: r for r in promo.campaign_scenarios(df, 15.0).collect()}
+    assert sorted(got) == ["C1", "C2"]
+    assert (got["C1"].simulation_days, got["C2"].simulation_days) == (14, 1)
+    assert got["C1"].margin_floor_pct == 15.0 and got["C1"].promo_budget == 5000.0
