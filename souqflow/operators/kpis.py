@@ -269,10 +269,14 @@ def inventory_kpis(inventory: DataFrame) -> DataFrame:
     )
 
 
-def inventory_turnover(enriched: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Units sold (all statuses) over mean latest stock per pair."""
+def inventory_turnover(
+    enriched: DataFrame, inventory: DataFrame, stock_kpis: DataFrame | None = None
+) -> DataFrame:
+    """Units sold (all statuses) over mean latest stock per pair. Pass
+    `stock_kpis` (the output of `inventory_kpis`) to reuse it."""
     units = enriched.agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("units_sold"))
-    stock = inventory_kpis(inventory).select(F.col("avg_stock_per_sku").alias("avg_stock"))
+    stock_kpis = stock_kpis if stock_kpis is not None else inventory_kpis(inventory)
+    stock = stock_kpis.select(F.col("avg_stock_per_sku").alias("avg_stock"))
     return units.crossJoin(stock).withColumn(
         "inventory_turnover",
         F.when(

@@ -200,12 +200,13 @@ def kpi_dashboard(
     en = enriched(ds)
     rows = filters.apply(en)
     inv = filters.apply_inventory(ds.clean["inventory"])
-    turnover = kpis.inventory_turnover(rows, inv).select("inventory_turnover")
+    stock = kpis.inventory_kpis(inv)
+    turnover = kpis.inventory_turnover(rows, inv, stock).select("inventory_turnover")
     channels = kpis.channel_kpis(rows)
     issue_counts = ds.issues
     frames = [
         _one_row_long(kpis.business_kpis(rows), "business"),
-        _one_row_long(kpis.inventory_kpis(inv).crossJoin(turnover), "inventory"),
+        _one_row_long(stock.crossJoin(turnover), "inventory"),
         _one_row_long(kpis.customer_kpis(rows), "customer"),
         _one_row_long(kpis.promotion_kpis(rows, promo_budget), "promotion"),
         _one_row_long(kpis.data_quality_kpis(en, ds.issues), "data_quality"),
