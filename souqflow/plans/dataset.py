@@ -25,7 +25,7 @@ from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS, TABLE_ORDER
 from souqflow.sources.raw import read_all_raw, table_path
 
 # Folder layout of a published run; a new layout never reads an older one.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 # Spark jobs submitted at once while writing a run's independent tables.
 PARALLEL_WRITES = 4
 
