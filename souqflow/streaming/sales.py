@@ -56,25 +56,31 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def _first_in_batch(frames):
-    """Within one partition, drop rows without a usable time and keep the
-    earliest remaining row of each order id by file, then row index.
-    Vectorised per partition, not called per id."""
-    parts = [f[f["_valid"]] for f in frames]
-    parts = [f for f in parts if len(f)]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-    rows = rows.sort_values(["order_id", "_file", "_idx"], kind="mergesort")
-    yield rows.drop_duplicates("order_id", keep="first")[["order_id", "_file", "_idx", "_valid", "payload"]]
-
-
-def _valid_rows(frames):
-    """Rows with a usable time (order lines without an id are all kept)."""
-    for f in frames:
-        f = f[f["_valid"]]
-        if len(f):
-            yield f[["order_id", "payload"]]
+def _partition_steps():
+    """The two per-partition steps of the dedupe, built as closures so Spark
+    ships them to the Python workers by value: workers need pandas, not this
+    package."""
+
+    def first_in_batch(frames):
+        """Within one partition, drop rows without a usable time and keep the
+        earliest remaining row of each order id by file, then row index.
+        Vectorised per partition, not called per id."""
+        parts = [f[f["_valid"]] for f in frames]
+        parts = [f for f in parts if len(f)]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+        rows = rows.sort_values(["order_id", "_file", "_idx"], kind="mergesort")
+        yield rows.drop_duplicates("order_id", keep="first")[["order_id", "_file", "_idx", "_valid", "payload"]]
+
+    def valid_rows(frames):
+        """Rows with a usable time (order lines without an id are all kept)."""
+        for f in frames:
+            f = f[f["_valid"]]
+            if len(f):
+                yield f[["order_id", "payload"]]
+
+    return first_in_batch, valid_rows
 
 
 def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -89,6 +95,7 @@ def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first_in_batch, valid_rows = _partition_steps()
     located = rows.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx")
     )
@@ -114,17 +121,17 @@ def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     keyed = parse(located.filter(F.col("order_id").isNotNull())).select(
         "order_id", "_file", "_idx", "_valid", payload.alias("payload")
     )
-    combined = keyed.mapInPandas(_first_in_batch, FIRST_SCHEMA)
+    combined = keyed.mapInPandas(first_in_batch, FIRST_SCHEMA)
     first = (
         combined.repartition(n, "order_id")
-        .mapInPandas(_first_in_batch, FIRST_SCHEMA)
+        .mapInPandas(first_in_batch, FIRST_SCHEMA)
         .select("order_id", "payload")
         .dropDuplicates(["order_id"])
     )
     unkeyed = (
         parse(located.filter(F.col("order_id").isNull()))
         .select("order_id", "_valid", payload.alias("payload"))
-        .mapInPandas(_valid_rows, "order_id string, payload string")
+        .mapInPandas(valid_rows, "order_id string, payload string")
     )
     rows_out = first.unionByName(unkeyed).select("order_id", F.from_json("payload", PAYLOAD_SCHEMA).alias("r"))
     return rows_out.select(
