@@ -56,6 +56,10 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
+def _is_single_file(path: str) -> bool:
+    return path.endswith(".parquet") and os.path.isfile(path.replace("file:", ""))
+
+
 def _partition_steps():
     """The two per-partition steps of the dedupe, built as closures so Spark
     ships them to the Python workers by value: workers need pandas, not this
@@ -83,7 +87,7 @@ def _partition_steps():
     return first_in_batch, valid_rows
 
 
-def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def dedupe_stream(rows: DataFrame, partitions: int | None = None, spread: bool = False) -> DataFrame:
     """Steps 1-3 of sales cleaning on a stream of raw order lines.
 
     Repeats inside a micro-batch are resolved first: each input partition
@@ -99,6 +103,10 @@ def dedupe_stream(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     located = rows.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx")
     )
+    if spread:
+        # A single-file source arrives as one split: spread it before the row
+        # rules. Positions are already captured, so order is not needed after.
+        located = located.repartition(n)
 
     def parse(df: DataFrame) -> DataFrame:
         # No Spark filter on the parsed time: a pushed-down predicate would
@@ -152,7 +160,7 @@ def stream_sales_dedupe(
     accepted rows to the parquet sink, and return the sink table."""
     rows = file_stream(spark, source, RAW_SCHEMAS["sales"], files_per_batch)
     query = (
-        dedupe_stream(rows)
+        dedupe_stream(rows, spread=_is_single_file(source))
         .writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)

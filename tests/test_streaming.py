@@ -61,3 +61,12 @@ def test_upsert_matches_latest_inventory(spark, odd_dataset, tmp_path):
     got = upsert_latest_inventory(spark, src, str(tmp_path / "target"), str(tmp_path / "cp"))
     cols = ["product_id", "store_id", "latest_date", "stock_on_hand", "reorder_point", "lead_time_days"]
     assert _rows(got, cols) == _rows(latest_inventory(inv), cols)
+
+
+def test_dedupe_stream_over_one_file(spark, odd_dir, odd_dataset, tmp_path):
+    out = stream_sales_dedupe(spark, f"{odd_dir}/sales_raw.parquet", str(tmp_path / "sink"), str(tmp_path / "cp"))
+    ann = odd_dataset.annotated["sales"].filter(F.col("_drop").isNull())
+    assert sorted(r.order_id or "" for r in out.select("order_id").collect()) == sorted(
+        r.order_id or "" for r in ann.select("order_id").collect()
+    )
+    assert out.agg(F.sum("qty")).first()[0] == ann.agg(F.sum("raw_qty")).first()[0]
