@@ -51,7 +51,7 @@ def test_unpublished_run_is_ignored(spark, odd_dir, tmp_path):
     src = tmp_path / "raw"
     shutil.copytree(odd_dir, src)
     root = dataset_root(spark, str(src))
-    # A stopped run: tables written, no completion marker.
+    # A stopped run, made up for the test: tables written, no completion marker.
     os.makedirs(f"{root}/runs/stopped/clean/sales")
     pq.write_table(pa.table({"order_id": ["made-up"]}), f"{root}/runs/stopped/clean/sales/part-0.parquet")
     ds = clean_dataset(spark, str(src))

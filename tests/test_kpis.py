@@ -21,7 +21,8 @@ ENRICHED_DDL = (
 
 
 def lines(spark, rows):
-    """Enriched-style order lines from (status, qty, price, cost, discount) tuples."""
+    """Enriched-style order lines from (status, qty, price, cost, discount) tuples,
+    made up for the tests."""
     data = []
     for i, (status, qty, price, cost, disc) in enumerate(rows):
         data.append(

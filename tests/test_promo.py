@@ -19,6 +19,7 @@ SCEN_DDL = (
 
 @pytest.fixture()
 def case(spark):
+    # Demand rows and scenarios made up for the tests.
     demand = spark.createDataFrame(
         [
             ("P1", "S1", 2.0, 30, "Gadgets", Decimal("100"), Decimal("50"), "Sharjah", "Web"),

@@ -1,4 +1,7 @@
-"""Row-level rules on hand-written values."""
+"""Row-level rules on hand-written values.
+
+Every value below (cities, categories, emails, dates) is made up for the tests.
+"""
 
 from datetime import datetime
 
