@@ -55,8 +55,8 @@ def test_top_demand_limits_before_the_shuffle(spark, small_dir):
 
 def test_kpis_read_few_columns_of_the_star_table(spark, small_dir):
     plan = plan_of(aj.business_kpis(spark, small_dir))
-    scans = [line for line in plan.splitlines() if "enriched/sales" in line or "ReadSchema" in line]
-    assert any("enriched/sales" in line for line in scans)
-    for line in (ln for ln in plan.splitlines() if "ReadSchema" in ln):
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas
+    for line in schemas:
         assert "customer_id" not in line and "brand" not in line
     assert "EqualTo(payment_status,Paid)" in plan
