@@ -223,3 +223,21 @@ def test_issue_actions_add_up_to_the_log(odd_dataset):
     for r in rows:
         per_table[r.table] = per_table.get(r.table, 0) + r.share_pct
     assert all(abs(v - 100) < 0.5 for v in per_table.values())
+
+
+def test_promotion_and_customer_averages_brute(odd_lines, py_lines):
+    rev = [float(r["revenue"]) for r in py_lines if r["revenue"] is not None]
+    disc = [r["discount_pct"] for r in py_lines if r["discount_pct"] is not None]
+    discounted = sum(float(r["revenue"]) for r in py_lines if r["revenue"] is not None and (r["discount_pct"] or 0) > 0)
+    given = sum(rev) * (sum(disc) / len(disc)) / 100
+    p = kpis.promotion_kpis(odd_lines).first()
+    assert p.discounted_revenue == pytest.approx(discounted)
+    assert p.total_discount_given == pytest.approx(round(given, 2))
+    assert p.promo_roi == pytest.approx(round(discounted / given, 2))
+    assert p.budget_utilization_pct == pytest.approx(round(min(100 * given / 1_000_000, 100), 2))
+    paid_rev = defaultdict(float)
+    for r in py_lines:
+        if r["customer_id"] is not None and r["payment_status"] == "Paid":
+            paid_rev[r["customer_id"]] += float(r["revenue"] or 0)
+    c = kpis.customer_kpis(odd_lines).first()
+    assert c.avg_revenue_per_customer == pytest.approx(round(sum(paid_rev.values()) / len(paid_rev), 2))
