@@ -9,9 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqflow.llm import byte_bpe, decontaminate, lines, quality, simhash
+from souqflow.llm import byte_bpe, decontaminate, html_text, language, lines, nearest, personal_data, quality, simhash
+from souqflow.llm import url_reputation as urls
 from souqflow.llm.batches import table
 
+#: Hosts with their subdomains, and path prefixes, that are allowed or blocked whatever their reputation.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def _bucket(doc_id: str, of: int):
     """A stable bucket of an id, for held-out rows."""
@@ -66,3 +76,56 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_bucket("doc_id", 3) == 1, F.lit(False))
     scored = quality.score_documents(docs, labels, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url.
+
+    A page's url ends with the number of the document it shows. Where that
+    document is labelled, the page counts as good if the document has good
+    quality and isn't toxic.
+    """
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    marks = table(spark, data_dir, "labels").filter("quality is not null").groupBy("doc_id").agg(
+        F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")).alias("good")
+    )
+    number = F.regexp_extract(urls.path(F.col("url")), r"/(\d{1,18})(?:\.\w+)?/?$", 1)
+    numbered = pages.withColumn("number", number).filter("number != ''")
+    outcomes = numbered.select(urls.host(F.col("url")).alias("host"), F.col("number").cast("long").alias("doc_id")).join(marks, "doc_id")
+    return urls.judge_urls(pages, outcomes.select("host", "good"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the ids is held out of the profiles."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(_bucket("doc_id", 4) == 2, F.lit(False))
+    profiles = language.learn_profiles(docs.filter(~held_out))
+    found = language.identify(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold emails, IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: str):
+        one = lambda x: F.concat_ws(":", F.get(names, x.kind), x.start.cast("string"), x.end.cast("string"))
+        return F.array_join(F.transform(spans, one), ",")
+
+    counts = [
+        F.expr(f"size(filter(base_spans, x -> x.kind = {kind}))").cast("long").alias(f"n_{name}")
+        for kind, name in enumerate(personal_data.KINDS)
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed("base_spans").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.RotatedCodes(table(spark, data_dir, "embeddings")).search(F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = html_text.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
