@@ -25,7 +25,8 @@ def _candidate(text: Column, parts: Column, pattern: str, order: str) -> Column:
         second,
     )
     # Seconds of 60 would roll over into the next minute; the layouts reject them.
-    return F.when(text.rlike(pattern) & (second <= 59), ts)
+    # There is no year 0 in the calendar.
+    return F.when(text.rlike(pattern) & (second <= 59) & (fields["year"] >= 1), ts)
 
 
 def timestamp_parts(text: Column) -> Column:

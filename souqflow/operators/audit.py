@@ -196,3 +196,27 @@ def issue_actions_by_table(issues: DataFrame) -> DataFrame:
         F.col("issue_count").cast("long"),
         round_even(F.lit(100.0) * F.col("issue_count") / table_total, 1).alias("share_pct"),
     )
+
+
+def unmatched_references(
+    rows: DataFrame, column: str, source: str, master: DataFrame, raw_master: DataFrame, with_revenue: bool
+) -> DataFrame:
+    """Ids in `column` that the clean master table lacks, with their rows.
+
+    `paid_revenue` is the value of their Paid rows (null where rows carry no
+    price); `dropped_by_cleaning` tells ids that the raw master table had from
+    ids that never existed. Rows are counted per id before any join.
+    """
+    worth = F.when(F.col("payment_status") == "Paid", F.col("selling_price_aed").cast("decimal(18,2)") * F.col("qty"))
+    revenue = F.coalesce(F.sum(worth).cast("double"), F.lit(0.0)) if with_revenue else F.lit(None).cast("double")
+    used = rows.filter(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count("*").alias("row_count"), (revenue if with_revenue else F.first(revenue)).alias("paid_revenue")
+    )
+    known = raw_master.select(column, F.lit(True).alias("_raw")).distinct()
+    return used.join(master.select(column), column, "left_anti").join(known, column, "left").select(
+        F.lit(f"{source}.{column}").alias("source_column"),
+        F.col(column).alias("id"),
+        "row_count",
+        "paid_revenue",
+        F.coalesce("_raw", F.lit(False)).alias("dropped_by_cleaning"),
+    )

@@ -11,6 +11,7 @@ from souqflow.config import DEFAULT_DATE_END, DEFAULT_DATE_START
 from souqflow.functions.formatting import format_money_short, format_percent
 from souqflow.operators import approx, audit, kpis, reports
 from souqflow.operators.model import (
+    broadcast_if_small,
     NO_FILTERS,
     Filters,
     attach_segment,
@@ -20,6 +21,7 @@ from souqflow.operators.model import (
     line_metrics,
     paid_orders,
 )
+from souqflow.operators.promo import baseline_demand
 from souqflow.plans.dataset import CleanDataset, clean_dataset
 from souqflow.schemas import ENRICHED_COLUMNS
 from souqflow.sources.raw import read_raw
@@ -248,27 +250,27 @@ def kpi_dashboard(
     return reduce(DataFrame.unionByName, frames)
 
 
-# Scorecard metrics per view with their grading: (metric, kind, good, warning).
+# Scorecard metrics per view with their grading: (family, metric, kind, good, warning).
 SCORECARD = {
     "manager": [
-        ("stockout_rate", "below", 5.0, 10.0),
-        ("return_rate", "below", 5.0, 8.0),
-        ("payment_failure_rate", "below", 3.0, 5.0),
-        ("low_stock_items", None, None, None),
-        ("total_stock_units", None, None, None),
-        ("avg_stock_per_sku", None, None, None),
-        ("inventory_turnover", None, None, None),
-        ("total_data_issues", None, None, None),
+        ("inventory", "stockout_rate", "below", 5.0, 10.0),
+        ("data_quality", "return_rate", "below", 5.0, 8.0),
+        ("data_quality", "payment_failure_rate", "below", 3.0, 5.0),
+        ("inventory", "low_stock_items", None, None, None),
+        ("inventory", "total_stock_units", None, None, None),
+        ("inventory", "avg_stock_per_sku", None, None, None),
+        ("inventory", "inventory_turnover", None, None, None),
+        ("data_quality", "total_data_issues", None, None, None),
     ],
     "executive": [
-        ("net_revenue", None, None, None),
-        ("gross_margin_pct", "at_least", 25.0, 20.0),
-        ("avg_order_value", None, None, None),
-        ("revenue_growth_pct", "positive", None, None),
-        ("total_orders", None, None, None),
-        ("avg_discount_pct", None, None, None),
-        ("promo_roi", None, None, None),
-        ("budget_utilization_pct", "at_most", 100.0, None),
+        ("business", "net_revenue", None, None, None),
+        ("business", "gross_margin_pct", "at_least", 25.0, 20.0),
+        ("business", "avg_order_value", None, None, None),
+        ("business", "revenue_growth_pct", "positive", None, None),
+        ("business", "total_orders", None, None, None),
+        ("business", "avg_discount_pct", None, None, None),
+        ("promotion", "promo_roi", None, None, None),
+        ("promotion", "budget_utilization_pct", "at_most", 100.0, None),
     ],
 }
 
@@ -279,12 +281,12 @@ def kpi_scorecard(
     """Manager and executive cards, each graded good, warning or danger."""
     dash = kpi_dashboard(spark, data_dir, filters, promo_budget).filter(F.col("member").isNull())
     spec_rows = [
-        (view, i, metric, kind, good, warn)
+        (view, i, *card)
         for view, items in SCORECARD.items()
-        for i, (metric, kind, good, warn) in enumerate(items)
+        for i, card in enumerate(items)
     ]
     spec = spark.createDataFrame(
-        spec_rows, "view string, pos int, metric string, kind string, good double, warn double"
+        spec_rows, "view string, pos int, family string, metric string, kind string, good double, warn double"
     )
     v = F.col("value")
     status = (
@@ -301,7 +303,7 @@ def kpi_scorecard(
         .when(F.col("kind") == "at_most", F.when(v <= F.col("good"), "good").otherwise("danger"))
     )
     return (
-        spec.join(dash.select("metric", "value"), "metric", "left")
+        spec.join(dash.select("family", "metric", "value"), ["family", "metric"], "left")
         .select("view", "metric", "value", status.alias("status"), "pos")
         .orderBy("view", "pos")
         .drop("pos")
@@ -449,3 +451,36 @@ FORMAT_PERCENT_SQL = (
     "SELECT campaign_id, discount_pct, CASE WHEN discount_pct IS NULL OR isnan(discount_pct) THEN '0%' "
     "ELSE printf('%.1f', discount_pct) || '%' END AS label FROM campaigns_raw"
 )
+
+
+def stock_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product and store at or below its reorder point, with lead time
+    and the days its stock lasts at the usual demand (null without demand)."""
+    clean = clean_dataset(spark, data_dir).clean
+    low = latest_inventory(clean["inventory"]).filter("stock_on_hand <= reorder_point")
+    demand = F.col("baseline_daily_demand")
+    return (
+        low.join(baseline_demand(clean["sales"]), ["product_id", "store_id"], "left")
+        .join(broadcast_if_small(clean["stores"].select("store_id", "city", "channel")), "store_id", "left")
+        .join(broadcast_if_small(clean["products"].select("product_id", "category")), "product_id", "left")
+        .select(
+            "product_id", "store_id", "city", "channel", "category", "stock_on_hand", "reorder_point", "lead_time_days",
+            demand, F.when(demand > 0, F.col("stock_on_hand") / demand).alias("days_of_cover"),
+        )
+    )
+
+
+def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that clean sales or stock rows use but no clean master table holds."""
+    ds = clean_dataset(spark, data_dir)
+    parts = [
+        audit.unmatched_references(ds.clean[source], column, source, ds.clean[master], ds.annotated[master], source == "sales")
+        for source, column, master in (
+            ("sales", "product_id", "products"),
+            ("sales", "store_id", "stores"),
+            ("sales", "customer_id", "customers"),
+            ("inventory", "product_id", "products"),
+            ("inventory", "store_id", "stores"),
+        )
+    ]
+    return reduce(DataFrame.unionByName, parts)

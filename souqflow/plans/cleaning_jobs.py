@@ -19,7 +19,10 @@ from souqflow.config import (
     CAMPAIGN_DISCOUNT_MIN,
     LEAD_TIME_MAX,
     LEAD_TIME_MIN,
+    QTY_MAX,
+    QTY_MIN,
 )
+from souqflow.functions.numeric import clamp
 from souqflow.operators import audit
 from souqflow.operators.faults import inject_faults
 from souqflow.operators.profile import profile_tables
@@ -186,9 +189,12 @@ def _sales_reaching_qty(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_dataset(spark, data_dir).annotated["sales"].filter(F.col("_drop").isNull())
 
 
-def cap_qty_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_qty_outliers(spark: SparkSession, data_dir: str, lowest: int = QTY_MIN, highest: int = QTY_MAX) -> DataFrame:
+    """Clamp quantities to [lowest, highest] and name each outlier."""
+    qty = F.col("raw_qty")
+    issue = F.when(qty < lowest, "OUTLIER_LOW").when(qty > highest, "OUTLIER_HIGH")
     return _sales_reaching_qty(spark, data_dir).select(
-        "order_id", "raw_qty", "qty", F.col("qty_issue").alias("issue_type")
+        "order_id", "raw_qty", clamp(qty, lowest, highest).cast("int").alias("qty"), issue.alias("issue_type")
     )
 
 

@@ -20,12 +20,12 @@ from pyspark.sql.utils import AnalysisException
 
 from souqflow.operators import audit, cleaning
 from souqflow.operators.model import enrich_sales
-from souqflow.plans.workspace import input_fingerprint, new_run_id, stage, try_read, work_root
+from souqflow.plans.workspace import input_fingerprint, new_run_id, stage, work_root
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS, TABLE_ORDER
 from souqflow.sources.raw import read_all_raw, table_path
 
 # Folder layout of a published run; a new layout never reads an older one.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 # Spark jobs submitted at once while writing a run's independent tables.
 PARALLEL_WRITES = 4
 
@@ -66,13 +66,14 @@ def _open(spark: SparkSession, run_dir: str, run_time: str, reused: bool) -> Cle
 
 
 def _published(spark: SparkSession, root: str) -> tuple[str, str] | None:
-    marker = try_read(spark, f"{root}/complete", MARKER_SCHEMA)
-    if marker is None:
-        return None
-    rows = marker.limit(2).collect()
-    if len(rows) != 1:
+    """The first published run: the earliest readable marker. A marker that a
+    stopped run left half-written holds no row and counts for nothing."""
+    try:
+        markers = spark.read.schema(MARKER_SCHEMA).option("ignoreCorruptFiles", True).parquet(f"{root}/complete/*")
+        first = markers.orderBy("run_time", "run_id").first()
+    except AnalysisException:
         return None
-    return rows[0].run_id, rows[0].run_time
+    return (first.run_id, first.run_time) if first else None
 
 
 def run_cleaning(
@@ -140,9 +141,8 @@ def clean_dataset(
 
     With `reuse`, a complete earlier run of the same raw files is read back
     and nothing is cleaned again. Otherwise, or when none exists, a new run is
-    written into its own folder and then published through the marker; if
-    another run published first, that one is kept and this one's folder is
-    simply never referenced.
+    written into its own folder and then published through a marker of its
+    own; of several published runs, later processes read the first.
     """
     root = dataset_root(spark, data_dir, fmt)
     key = (id(spark), root)
@@ -158,10 +158,7 @@ def clean_dataset(
     run_dir = f"{root}/runs/{run_id}"
     result = run_cleaning(spark, data_dir, run_dir, fmt=fmt)
     marker = spark.createDataFrame([(run_id, result.run_time, data_dir)], MARKER_SCHEMA)
-    try:
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/complete")
-    except AnalysisException:
-        pass  # an earlier run is already published; ours stays valid but unreferenced
+    marker.coalesce(1).write.parquet(f"{root}/complete/{run_id}")
     opened = _open(spark, run_dir, result.run_time, reused=False)
     _OPENED.setdefault(key, opened)
     return opened

@@ -1,8 +1,9 @@
 """Streaming jobs: each takes (spark, data_dir).
 
-State, sinks and checkpoints live in a folder keyed by the input files, so
-running a job again resumes from its checkpoint instead of starting over:
-nothing is emitted twice and the returned table is the same.
+State, sinks and checkpoints live in a folder keyed by what the stream reads
+(the raw files, or one cleaning run), so running a job again resumes from its
+checkpoint instead of starting over: nothing is emitted twice and the returned
+table is the same.
 """
 
 from __future__ import annotations
@@ -16,22 +17,22 @@ from souqflow.streaming.sales import stream_daily_revenue as daily
 from souqflow.streaming.sales import stream_sales_dedupe as dedupe
 
 
-def _folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{dataset_root(spark, data_dir)}/streams/{job}"
+# Source files taken into one micro-batch, which bounds its size.
+FILES_PER_BATCH = 64
 
 
 def stream_sales_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _folder(spark, data_dir, "sales_dedupe")
-    return dedupe(spark, table_path(data_dir, "sales"), f"{base}/sink", f"{base}/checkpoint")
+    base = f"{dataset_root(spark, data_dir)}/streams/sales_dedupe"
+    return dedupe(spark, table_path(data_dir, "sales"), f"{base}/sink", f"{base}/checkpoint", FILES_PER_BATCH)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    ds = clean_dataset(spark, data_dir)
-    base = _folder(spark, data_dir, "daily_revenue")
-    return daily(spark, f"{ds.run_dir}/clean/sales", f"{base}/state", f"{base}/checkpoint")
+    run_dir = clean_dataset(spark, data_dir).run_dir
+    base = f"{run_dir}/streams/daily_revenue"
+    return daily(spark, f"{run_dir}/clean/sales", f"{base}/state", f"{base}/checkpoint", FILES_PER_BATCH)
 
 
 def upsert_latest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    ds = clean_dataset(spark, data_dir)
-    base = _folder(spark, data_dir, "latest_inventory")
-    return upsert(spark, f"{ds.run_dir}/clean/inventory", f"{base}/target", f"{base}/checkpoint")
+    run_dir = clean_dataset(spark, data_dir).run_dir
+    base = f"{run_dir}/streams/latest_inventory"
+    return upsert(spark, f"{run_dir}/clean/inventory", f"{base}/target", f"{base}/checkpoint", FILES_PER_BATCH)

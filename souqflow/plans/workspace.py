@@ -50,6 +50,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write a table and continue from the written copy (cuts lineage)."""
     df.write.mode("overwrite").parquet(path)

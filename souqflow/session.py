@@ -33,5 +33,5 @@ def local_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

@@ -147,7 +147,7 @@ def read_raw(
 ) -> DataFrame:
     """Read `<table>_raw` from `data_dir` with its declared schema.
 
-    With `na_tokens`, text cells holding a missing-value token ('NULL', 'NaN',
+    With `na_tokens`, and always for CSV, text cells holding a missing-value token ('NULL', 'NaN',
     'n/a', ...) and numeric NaN become null, as a CSV reader would make them.
     """
     schema = RAW_SCHEMAS[table]
@@ -155,19 +155,19 @@ def read_raw(
         spark, table_path(data_dir, table, "_raw", fmt), table, schema, fmt, with_row
     )
     if with_row:
-        df = spread(df)
-    if na_tokens:
+        df = spread(df, _reader(spark, fmt).format(fmt).load(table_path(data_dir, table, "_raw", fmt)))
+    if na_tokens or fmt == "csv":
         df = null_tokens(df, schema)
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores
-    (a file of one row group is read by one task) over all cores, so the
-    row-level cleaning rules run in parallel. Scans of many files already have
-    enough partitions and are left alone."""
+def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread rows over all cores if their bare `scan` yields fewer partitions
+    (a file of one row group is read by one task), so the row-level cleaning
+    rules run in parallel. Scans of many files are left alone. What depends on
+    export order must use `_row`, not the order of rows."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if scan.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)
     return df
 
@@ -194,5 +194,7 @@ def read_reference(spark: SparkSession, data_dir: str, table: str, fmt: str = "p
 
 
 def read_all_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read the six raw tables, checking every schema before returning any."""
+    """Read the six raw tables, checking every schema before any job starts."""
+    for t, schema in RAW_SCHEMAS.items():
+        check_columns(t, _reader(spark, fmt).format(fmt).load(table_path(data_dir, t, "_raw", fmt)).columns, schema)
     return {t: read_raw(spark, data_dir, t, True, fmt) for t in RAW_SCHEMAS}

@@ -2,10 +2,10 @@
 
 The target holds, per (product, store), the latest snapshot date seen and, for
 each stock column separately, the newest non-null value with the position that
-made it newest (snapshot date, then arrival). Merging a batch is a max over
-those positions, which is associative and idempotent: applying a batch twice,
-or in pieces, gives the same table. The target is split into hash buckets of
-the key; each batch rewrites only the buckets it touches.
+made it newest (snapshot date, then place in the export). Merging a batch is a
+max over those positions, so batches may come in any size or order. Each batch
+writes a new version of the target from the one before it and never changes
+that one: after a stop, the batch simply writes its version again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from souqflow.plans.workspace import try_read
 
 STOCK_COLUMNS = ("stock_on_hand", "reorder_point", "lead_time_days")
-BUCKETS = 64
 
 CLEAN_INVENTORY_SCHEMA = T.StructType(
     [
@@ -27,62 +26,45 @@ CLEAN_INVENTORY_SCHEMA = T.StructType(
         T.StructField("stock_on_hand", T.IntegerType()),
         T.StructField("reorder_point", T.IntegerType()),
         T.StructField("lead_time_days", T.IntegerType()),
+        T.StructField("_row", T.LongType()),
     ]
 )
 
 
-def _candidates(rows: DataFrame, arrival: F.Column) -> DataFrame:
+def _candidates(rows: DataFrame) -> DataFrame:
     """Per key, the newest value of each column within `rows`."""
     aggs = [F.max("snapshot_date").alias("latest_date")]
     for c in STOCK_COLUMNS:
-        key = F.struct(F.col("snapshot_date").alias("d"), arrival.alias("a"), F.col(c).alias("v"))
+        key = F.struct(F.col("snapshot_date").alias("d"), F.col("_row").alias("a"), F.col(c).alias("v"))
         aggs.append(F.max(F.when(F.col(c).isNotNull(), key)).alias(f"_{c}"))
     return (
         rows.filter(F.col("product_id").isNotNull() & F.col("store_id").isNotNull())
         .groupBy("product_id", "store_id")
         .agg(*aggs)
-        .withColumn("bucket", F.pmod(F.xxhash64("product_id", "store_id"), F.lit(BUCKETS)).cast("int"))
     )
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge batch candidates into the current rows of the same buckets."""
+    """Merge batch candidates into the current rows."""
     both = batch if current is None else current.unionByName(batch)
     aggs = [F.max("latest_date").alias("latest_date")]
     aggs += [F.max(f"_{c}").alias(f"_{c}") for c in STOCK_COLUMNS]
-    return both.groupBy("bucket", "product_id", "store_id").agg(*aggs)
+    return both.groupBy("product_id", "store_id").agg(*aggs)
 
 
-def _upsert_batch(target_dir: str, staging_dir: str):
+def _upsert_batch(target_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arrival = F.struct(F.lit(batch_id).cast("long").alias("b"), F.col("_file"), F.col("_idx"))
-        cand = _candidates(batch, arrival)
-        # At most BUCKETS values: the list prunes the target to the touched buckets.
-        touched = [r.bucket for r in cand.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = try_read(spark, target_dir)
-        if current is not None:
-            current = current.filter(F.col("bucket").isin(touched))
-        merged = merge_latest(current, cand)
-        # Written aside first: the target cannot be read and overwritten in one job.
-        staged = f"{staging_dir}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(target_dir)
-        )
+        before = try_read(batch.sparkSession, f"{target_dir}/version={batch_id - 1}") if batch_id else None
+        merged = merge_latest(before, _candidates(batch))
+        merged.write.mode("overwrite").parquet(f"{target_dir}/version={batch_id}")
 
     return apply
 
 
 def read_latest(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The target as latest stock rows."""
-    t = spark.read.parquet(target_dir)
+    """The newest version of the target as latest stock rows."""
+    newest = spark.read.parquet(target_dir).agg(F.max("version")).first()[0]
+    t = spark.read.parquet(f"{target_dir}/version={newest or 0}")
     return t.select(
         "product_id",
         "store_id",
@@ -98,15 +80,13 @@ def upsert_latest_inventory(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream clean stock snapshots from `source` into the keyed target table
+    """Stream clean stock snapshots with their export position `_row` from `source` into the keyed target table
     and return the target as latest stock rows."""
     from souqflow.streaming.sales import file_stream
 
-    rows = file_stream(spark, source, CLEAN_INVENTORY_SCHEMA, files_per_batch).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx")
-    )
+    rows = file_stream(spark, source, CLEAN_INVENTORY_SCHEMA, files_per_batch)
     query = (
-        rows.writeStream.foreachBatch(_upsert_batch(target_dir, f"{target_dir}_staging"))
+        rows.writeStream.foreachBatch(_upsert_batch(target_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

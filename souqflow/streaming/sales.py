@@ -17,15 +17,13 @@ after a failure rewrites the same files, so nothing is counted twice.
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souqflow.functions.timestamps import ts_text, with_parsed_timestamp
-from souqflow.plans.workspace import try_read
+from souqflow.plans.workspace import is_folder, try_read
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS
 
 PAYLOAD_SCHEMA = T.StructType(
@@ -42,6 +40,8 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 OUTPUT_COLUMNS = CLEAN_COLUMNS["sales"]
+# Tasks that share the orders of one date.
+FILES_PER_DATE = 8
 FIRST_SCHEMA = "order_id string, _file string, _idx bigint, _valid boolean, payload string"
 
 
@@ -50,16 +50,12 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "")):
+    if not is_folder(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_single_file(path: str) -> bool:
-    return path.endswith(".parquet") and os.path.isfile(path.replace("file:", ""))
-
-
 def _partition_steps():
     """The two per-partition steps of the dedupe, built as closures so Spark
     ships them to the Python workers by value: workers need pandas, not this
@@ -160,7 +156,7 @@ def stream_sales_dedupe(
     accepted rows to the parquet sink, and return the sink table."""
     rows = file_stream(spark, source, RAW_SCHEMAS["sales"], files_per_batch)
     query = (
-        dedupe_stream(rows, spread=_is_single_file(source))
+        dedupe_stream(rows, spread=not is_folder(spark, source))
         .writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
@@ -193,7 +189,9 @@ def _daily_batch(state_dir: str):
             F.sum("qty").alias("units"),
         )
         # This batch's partials, rewritten as a whole on a replay.
-        pairs.repartition("date").write.mode("overwrite").partitionBy("date").parquet(f"{pairs_dir}/batch={batch_id}")
+        # Spread by order too, so that one busy day doesn't land in one task.
+        spread = F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_DATE))
+        pairs.repartition("date", spread).write.mode("overwrite").partitionBy("date").parquet(f"{pairs_dir}/batch={batch_id}")
         # At most one value per calendar day: the list prunes the partials to
         # the touched date folders before anything is read.
         touched = [r.date for r in pairs.select("date").distinct().collect()]
