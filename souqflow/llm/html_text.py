@@ -39,7 +39,7 @@ MAIN_WORDS = frozenset("article body content entry main post story text".split()
 FEATURES = [
     "any", "aside_tag", "aside_word", "main_tag", "main_word", "paragraph", "heading", "item", "table", "many_links",
     "words_1_3", "words_4_15", "words_16_up", "ends_sentence", "rights",
-]
+]
 #: Where training starts, and what decides if no page marks its main text.
 START = {"any": 0.5, "aside_tag": -4.0, "aside_word": -4.0, "main_tag": 2.0, "words_16_up": 1.0, "rights": -1.0}
 TRAINING_PAGES = 300

@@ -26,7 +26,7 @@ from souqflow.llm.batches import Scratch, add_columns, raw_bytes
 STATISTICS = [
     "log_bytes", "mean_word", "longest_word", "distinct_share", "repeat_share", "commonest_share",
     "upper_share", "digit_share", "symbol_share", "sentence_share", "accent_share", "line_words",
-]
+]
 UPPER, DIGIT = range(0x41, 0x5B), range(0x30, 0x3A)
 LETTER = [*UPPER, *range(0x61, 0x7B), *range(0x80, 0x100)]
 SENTENCE = b".,;:?'()"

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souqflow.llm.batches import Scratch
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Second-level labels that form a suffix together with a country code.
 SECOND_LEVEL = "^(ac|co|com|edu|gov|net|org)$"
@@ -102,7 +104,9 @@ def judge_urls(
     """
     parsed = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     upper = F.col("mean") + deviations * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    judged = parsed.join(host_reputation(parsed, outcomes), "host")
+    # Written first: a busy host's pages can then be split in the join.
+    known = Scratch(pages.sparkSession, "url_reputation").keep(host_reputation(parsed, outcomes))
+    judged = parsed.join(known, "host")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     method = F.when(upper < least_good, "block").otherwise("allow")
     return judged.select(

@@ -21,7 +21,7 @@ def pages():
         body = "".join(f"<p>{' '.join(words[k:k + 25])}.</p>" for k in range(0, min(200, len(words)), 25))
         menu = "".join(f"<li><a href=x>{w}</a></li>" for w in rng.sample(words, 5))
         out.append((i, f"<html><body><nav><ul>{menu}</ul></nav><div class=ad>{' '.join(words[:6])}.</div>"
-                       f"<article><h1>{words[0]}</h1>{body}</article><footer>&copy; {words[1]}</footer></body></html>", ""))
+                       f"<article><h1>{words[0]}</h1>{body}</article><footer>&copy; {words[1]}</footer></body></html>", ""))
     return out
 
 

@@ -31,7 +31,7 @@ def test_levels(spark):
     rows = with_levels(spark.createDataFrame([(h,) for h in hosts], "host string")).collect()
     assert [(r.suffix, r.domain) for r in rows] == [
         ("com", "example.com"), ("co.uk", "example.co.uk"), ("io", "example.io"), ("localhost", "localhost"), ("uk", "co.uk"), ("", ""),
-    ]
+    ]
 
 
 def test_shares_shrink_towards_the_domain(spark):
