@@ -56,9 +56,11 @@ def add_columns(
     column: str,
     compute: Callable[[pa.RecordBatch], dict[str, pa.Array]],
     added: str,
+    most_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Append the columns `added` (a DDL string) that `compute` derives from
-    batches of rows; an existing column of the same name is replaced."""
+    batches of rows (see `pieces`); an existing column of the same name is
+    replaced."""
     from pyspark.sql.types import StructType
 
     new = StructType.fromDDL(added)
@@ -68,7 +70,7 @@ def add_columns(
 
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch, column):
+            for piece in pieces(batch, column, most_bytes):
                 out = compute(piece)
                 arrays = [piece.column(f.name) for f in kept] + [out[f.name] for f in new.fields]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)

@@ -13,7 +13,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from array import array
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,16 @@ from souqflow.llm.batches import add_columns
 
 #: How text is cut into the words that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a task remembers; with more, it forgets all and starts anew.
-KNOWN_WORDS = 1 << 19
+#: White space as SPLIT means it; `re` alone would add the separators U+001C to U+001F.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Runs of Latin letters that end at white space, an ASCII digit or an ASCII sign are words of SPLIT.
+LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02c1"
+#: A coarser and faster cut, none of whose boundaries SPLIT lacks.
+RUNS = rf" ?[{LATIN}]++(?=[{SPACE}!-@\[-`{{-~]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+#: Words and runs a task remembers; with more, it forgets all and starts anew.
+KNOWN_WORDS = 1 << 20
+#: Bytes of text whose new words are encoded together; a longer text counts alone.
+TEXT_AT_ONCE = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,36 +44,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay(words: list[bytes], ranks: dict[bytes, int], tokens: list[bytes]) -> list[list[int]]:
-    """Token ids of each word. `tokens` lists the token bytes by rank."""
-    joined = b"".join(words)
+def replay(words: list[bytes], ranks: dict[bytes, int], tokens: list[bytes], merged: dict[int, int]) -> list[bytes]:
+    """Token ids of each word, packed as 32-bit numbers. `tokens` lists the
+    token bytes by rank.
+
+    `merged` gathers, for later calls, the rank of the merge of two tokens
+    (-1 if there is none) under left << 32 | right.
+    """
+    joined = np.frombuffer(b"".join(words), np.uint8)
     n = len(joined)
-    single = [ranks[bytes([b])] for b in range(256)]
-    token = [single[b] for b in joined]
+    bounds = np.cumsum([0, *map(len, words)])
+    ends = set(bounds[1:].tolist())
+    single = np.array([ranks[bytes([b])] for b in range(256)])
+    token = single[joined].tolist()
     after = list(range(1, n + 1))  # next position that still starts a token
     before = list(range(-1, n - 1))
-    begins, ends = [], set()
-    at = 0
-    for word in words:
-        begins.append(at)
-        at += len(word)
-        ends.add(at)
-
-    merged: dict[tuple[int, int], int] = {}  # rank of the merge of two tokens, -1 if there is none
 
     def rank(left: int, right: int) -> int:
-        pair = (left, right)
-        found = merged.get(pair)
-        if found is None:
-            found = merged[pair] = ranks.get(tokens[left] + tokens[right], -1)
+        found = merged[left << 32 | right] = ranks.get(tokens[left] + tokens[right], -1)
         return found
 
-    index: dict[int, list[int]] = {}
-    for i in range(n - 1):
-        if i + 1 not in ends:
-            r = rank(token[i], token[i + 1])
-            if r >= 0:
-                index.setdefault(r, []).append(i)
+    # The first index: all neighbouring bytes of a word, grouped by the rank of their merge.
+    pairs = joined[:-1].astype(np.int64) << 8 | joined[1:]
+    kinds, kind = np.unique(pairs, return_inverse=True)
+    first = np.array([rank(*single[[p >> 8, p & 255]].tolist()) for p in kinds.tolist()], np.int64)[kind]
+    first[bounds[1:-1] - 1] = -1
+    order = np.argsort(first, kind="stable")
+    found, starts = np.unique(first[order], return_index=True)
+    index = {r: places.tolist() for r, places in zip(found.tolist(), np.split(order, starts[1:])) if r >= 0}
+    known = merged.get
     queue = list(index)
     heapq.heapify(queue)
     while queue:
@@ -76,7 +84,7 @@ def replay(words: list[bytes], ranks: dict[bytes, int], tokens: list[bytes]) ->
         for k, i in enumerate(places):
             j = after[i]
             # A place is stale once one of its two tokens was merged away.
-            if token[i] < 0 or j >= n or j in ends or rank(token[i], token[j]) != now:
+            if token[i] < 0 or j in ends or merged[token[i] << 32 | token[j]] != now:
                 continue
             token[i], token[j] = now, -1
             following = after[i] = after[j]
@@ -84,18 +92,24 @@ def replay(words: list[bytes], ranks: dict[bytes, int], tokens: list[bytes]) ->
                 before[following] = i
             lowest = now
             if following < n and following not in ends:
-                r = rank(now, token[following])
+                r = known(now << 32 | token[following])
+                if r is None:
+                    r = rank(now, token[following])
                 if r >= 0:
-                    lowest = min(lowest, r)
+                    if r < lowest:
+                        lowest = r
                     if r not in index:
                         index[r] = []
                         heapq.heappush(queue, r)
                     index[r].append(i)
             if i not in ends and i:
                 left = before[i]
-                r = rank(token[left], now)
+                r = known(token[left] << 32 | now)
+                if r is None:
+                    r = rank(token[left], now)
                 if r >= 0:
-                    lowest = min(lowest, r)
+                    if r < lowest:
+                        lowest = r
                     if r not in index:
                         index[r] = []
                         heapq.heappush(queue, r)
@@ -105,43 +119,42 @@ def replay(words: list[bytes], ranks: dict[bytes, int], tokens: list[bytes]) ->
                 heapq.heappush(queue, now)
                 break
 
-    out = []
-    for first, word in zip(begins, words):
-        ids, i, end = [], first, first + len(word)
-        while i < end:
-            ids.append(token[i])
-            i = after[i]
-        out.append(ids)
-    return out
+    ids = np.array(token, np.int32)
+    left = ids >= 0
+    packed, sizes = ids[left].tobytes(), 4 * np.r_[0, np.cumsum(left)][bounds]
+    return [packed[i:j] for i, j in zip(sizes.tolist(), sizes[1:].tolist())]
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "token_ids") -> DataFrame:
     """Append the token ids (array of int) of every whole text. Null and empty
     texts have none. Special tokens are ordinary text."""
     sent = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    known: dict[str, bytes] = {}  # token ids as packed 32-bit numbers
+    known: dict[str, bytes] = {}  # packed token ids of words and of runs of words
+    merged: dict[int, int] = {}
 
     def compute(batch):
         ranks = sent.value
         tokens = [token for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
-        split = regex.compile(SPLIT).findall
-        parts, offsets = [], [0]
-        for value in batch.column(text):
-            words = split(value.as_py() or "")
-            new = list({w for w in words if w not in known})
-            if new:
-                if len(known) + len(new) > KNOWN_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for word, ids in zip(new, replay([w.encode() for w in new], ranks, tokens)):
-                    known[word] = array("i", ids).tobytes()
-            parts += map(known.__getitem__, words)
-            offsets.append(len(parts))
+        split, cut = regex.compile(SPLIT).findall, re.compile(RUNS).findall
+        found = [cut(value or "") for value in batch.column(text).to_pylist()]
+        distinct = set().union(*found)
+        fresh = [run for run in distinct if run not in known]
+        if len(known) + len(fresh) > KNOWN_WORDS:
+            known.clear()
+            merged.clear()
+            fresh = list(distinct)
+        inside = list(map(split, fresh))
+        words = [word for word in set(chain.from_iterable(inside)) if word not in known]
+        if words:
+            known.update(zip(words, replay([word.encode() for word in words], ranks, tokens, merged)))
+        known.update((run, b"".join(map(known.__getitem__, some))) for run, some in zip(fresh, inside) if len(some) > 1)
+        parts = [known[run] for some in found for run in some]
+        offsets = np.cumsum([0, *map(len, found)])
         sizes = np.r_[0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))] // 4
         ids = np.frombuffer(b"".join(parts), np.int32)
         return {name: pa.ListArray.from_arrays(pa.array(sizes[offsets].astype(np.int32)), pa.array(ids))}
 
-    return add_columns(docs, text, compute, f"`{name}` array<int>")
+    return add_columns(docs, text, compute, f"`{name}` array<int>", TEXT_AT_ONCE)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
