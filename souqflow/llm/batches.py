@@ -37,18 +37,25 @@ def raw_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary() if wide else pa.binary()).to_pylist()
 
 
-def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about `most_bytes`
-    (a longer text makes a piece of its own), to bound a task's memory."""
-    sizes = [len(x) if x else 0 for x in raw_bytes(batch.column(column))]
+def runs(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of rows whose sizes add up to `most` at the most
+    (a larger row makes a run of its own)."""
     start = total = 0
     for i, size in enumerate(sizes):
-        if total and total + size > most_bytes:
-            yield batch.slice(start, i - start)
+        if total and total + size > most:
+            yield start, i
             start, total = i, 0
         total += size
     if start < len(sizes):
-        yield batch.slice(start)
+        yield start, len(sizes)
+
+
+def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts hold about `most_bytes`, to
+    bound a task's memory."""
+    sizes = [len(x) if x else 0 for x in raw_bytes(batch.column(column))]
+    for start, end in runs(sizes, most_bytes):
+        yield batch.slice(start, end - start)
 
 
 def add_columns(

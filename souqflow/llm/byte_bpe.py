@@ -2,8 +2,8 @@
 
 The distinct words of a run of documents are laid out once, byte by byte. An
 inverted index maps each mergeable token pair, named by the rank of its merge,
-to the positions where it stands. Merges are applied in rank order; each one
-visits only its own positions and updates only the neighbours it touches. The
+to the places where it stands. Merges are applied in rank order; each one
+visits only its own places and updates only the neighbours it touches. The
 token ids of a word then serve every place where the word occurs, and words
 stay known for later documents of the same task.
 """
@@ -11,18 +11,19 @@ stay known for later documents of the same task.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import re
 from itertools import chain
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from souqflow.llm.batches import add_columns
+from souqflow.llm.batches import add_columns, runs
 
 #: How text is cut into the words that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +37,8 @@ RUNS = rf" ?[{LATIN}]++(?=[{SPACE}!-@\[-`{{-~]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^
 KNOWN_WORDS = 1 << 20
 #: Bytes of text whose new words are encoded together; a longer text counts alone.
 TEXT_AT_ONCE = 4 << 20
+#: Token ids decoded together; a longer document counts alone.
+IDS_AT_ONCE = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,128 +47,121 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay(words: list[bytes], ranks: dict[bytes, int], tokens: list[bytes], merged: dict[int, int]) -> list[bytes]:
-    """Token ids of each word, packed as 32-bit numbers. `tokens` lists the
-    token bytes by rank.
-
-    `merged` gathers, for later calls, the rank of the merge of two tokens
-    (-1 if there is none) under left << 32 | right.
-    """
-    joined = np.frombuffer(b"".join(words), np.uint8)
-    n = len(joined)
-    bounds = np.cumsum([0, *map(len, words)])
-    ends = set(bounds[1:].tolist())
-    single = np.array([ranks[bytes([b])] for b in range(256)])
-    token = single[joined].tolist()
-    after = list(range(1, n + 1))  # next position that still starts a token
-    before = list(range(-1, n - 1))
-
-    def rank(left: int, right: int) -> int:
-        found = merged[left << 32 | right] = ranks.get(tokens[left] + tokens[right], -1)
-        return found
-
-    # The first index: all neighbouring bytes of a word, grouped by the rank of their merge.
-    pairs = joined[:-1].astype(np.int64) << 8 | joined[1:]
-    kinds, kind = np.unique(pairs, return_inverse=True)
-    first = np.array([rank(*single[[p >> 8, p & 255]].tolist()) for p in kinds.tolist()], np.int64)[kind]
-    first[bounds[1:-1] - 1] = -1
-    order = np.argsort(first, kind="stable")
+def merge_table(ranks: dict[bytes, int]) -> SimpleNamespace:
+    """What the replay looks up: `tokens`, the token bytes by rank, and the
+    rank of every possible merge of two tokens, by its left token
+    (`right_of[left][right]`) and by its right one (`left_of[right][left]`)."""
+    tokens = sorted(ranks, key=ranks.__getitem__)
+    right_of: list[dict[int, int]] = [{} for _ in tokens]
+    left_of: list[dict[int, int]] = [{} for _ in tokens]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                right_of[left][right] = left_of[right][left] = rank
+    return SimpleNamespace(tokens=tokens, ranks=ranks, right_of=right_of, left_of=left_of)
+
+
+def replay(words: list[bytes], table: SimpleNamespace) -> list[bytes]:
+    """Token ids of each word, packed as 32-bit numbers."""
+    never = gap = len(table.tokens)  # no merge; the token before, between and after words
+    codes = np.frombuffer(b"\0".join([b"", *words, b""]), np.uint8).astype(np.int64)
+    gaps = np.cumsum([0, *(len(word) + 1 for word in words)])
+    codes[gaps] = 256
+    single = np.array([*(table.ranks[bytes([b])] for b in range(256)), gap])
+    merges = np.full((257, 257), never)
+    for left in range(256):
+        for right, rank in table.right_of[single[left]].items():
+            if len(table.tokens[right]) == 1:
+                merges[left, table.tokens[right][0]] = rank
+
+    token = single[codes].tolist()
+    after = list(range(1, len(codes) + 1))  # next place that still starts a token
+    before = list(range(-1, len(codes) - 1))
+    first = np.append(merges[codes[:-1], codes[1:]], never)
+    merge = first.tolist()  # rank of the merge of the tokens here and after
+    # The index: places by the rank of their merge.
+    index: list[list[int]] = [[] for _ in table.tokens]
+    order = np.argsort(first, kind="stable")[: np.count_nonzero(first < never)]
     found, starts = np.unique(first[order], return_index=True)
-    index = {r: places.tolist() for r, places in zip(found.tolist(), np.split(order, starts[1:])) if r >= 0}
-    known = merged.get
-    queue = list(index)
-    heapq.heapify(queue)
-    while queue:
-        now = heapq.heappop(queue)
-        places = index.pop(now, None)
-        if places is None:
-            continue
+    for rank, places in zip(found.tolist(), np.split(order, starts[1:])):
+        index[rank] = places.tolist()
+
+    now = 0
+    while now < never:
+        places, index[now] = index[now], []
         places.sort()
+        right_of, left_of = table.right_of[now].get, table.left_of[now].get
+        following = now + 1
         for k, i in enumerate(places):
-            j = after[i]
-            # A place is stale once one of its two tokens was merged away.
-            if token[i] < 0 or j in ends or merged[token[i] << 32 | token[j]] != now:
+            if merge[i] != now:  # one of the two tokens was merged away
                 continue
-            token[i], token[j] = now, -1
-            following = after[i] = after[j]
-            if following < n:
-                before[following] = i
-            lowest = now
-            if following < n and following not in ends:
-                r = known(now << 32 | token[following])
-                if r is None:
-                    r = rank(now, token[following])
-                if r >= 0:
-                    if r < lowest:
-                        lowest = r
-                    if r not in index:
-                        index[r] = []
-                        heapq.heappush(queue, r)
-                    index[r].append(i)
-            if i not in ends and i:
-                left = before[i]
-                r = known(token[left] << 32 | now)
-                if r is None:
-                    r = rank(token[left], now)
-                if r >= 0:
-                    if r < lowest:
-                        lowest = r
-                    if r not in index:
-                        index[r] = []
-                        heapq.heappush(queue, r)
-                    index[r].append(left)
-            if lowest < now:  # an earlier merge became possible: it goes first
-                index.setdefault(now, []).extend(places[k + 1 :])
-                heapq.heappush(queue, now)
+            j = after[i]
+            token[i], token[j], merge[j] = now, -1, never
+            j = after[i] = after[j]
+            before[j] = i
+            h = before[i]
+            right = merge[i] = right_of(token[j], never)
+            left = merge[h] = left_of(token[h], never)
+            if right < never:
+                index[right].append(i)
+            if left < never:
+                index[left].append(h)
+            if right < now or left < now:  # an earlier merge became possible: it goes first
+                index[now] += places[k + 1 :]
+                following = min(left, right)
                 break
+        now = following
 
     ids = np.array(token, np.int32)
-    left = ids >= 0
-    packed, sizes = ids[left].tobytes(), 4 * np.r_[0, np.cumsum(left)][bounds]
+    kept = (ids >= 0) & (ids != gap)
+    packed, sizes = ids[kept].tobytes(), 4 * np.r_[0, np.cumsum(kept)][gaps]
     return [packed[i:j] for i, j in zip(sizes.tolist(), sizes[1:].tolist())]
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "token_ids") -> DataFrame:
     """Append the token ids (array of int) of every whole text. Null and empty
     texts have none. Special tokens are ordinary text."""
-    sent = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    sent = docs.sparkSession.sparkContext.broadcast(merge_table(read_ranks(ranks_path)))
     known: dict[str, bytes] = {}  # packed token ids of words and of runs of words
-    merged: dict[int, int] = {}
 
     def compute(batch):
-        ranks = sent.value
-        tokens = [token for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
         split, cut = regex.compile(SPLIT).findall, re.compile(RUNS).findall
         found = [cut(value or "") for value in batch.column(text).to_pylist()]
         distinct = set().union(*found)
         fresh = [run for run in distinct if run not in known]
         if len(known) + len(fresh) > KNOWN_WORDS:
             known.clear()
-            merged.clear()
             fresh = list(distinct)
         inside = list(map(split, fresh))
         words = [word for word in set(chain.from_iterable(inside)) if word not in known]
         if words:
-            known.update(zip(words, replay([word.encode() for word in words], ranks, tokens, merged)))
+            known.update(zip(words, replay([word.encode() for word in words], sent.value)))
         known.update((run, b"".join(map(known.__getitem__, some))) for run, some in zip(fresh, inside) if len(some) > 1)
-        parts = [known[run] for some in found for run in some]
-        offsets = np.cumsum([0, *map(len, found)])
-        sizes = np.r_[0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))] // 4
-        ids = np.frombuffer(b"".join(parts), np.int32)
-        return {name: pa.ListArray.from_arrays(pa.array(sizes[offsets].astype(np.int32)), pa.array(ids))}
+        values = [b"".join(map(known.__getitem__, some)) for some in found]
+        offsets = np.cumsum([0, *map(len, values)]) // 4
+        ids = np.frombuffer(b"".join(values), np.int32)
+        return {name: pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))}
 
     return add_columns(docs, text, compute, f"`{name}` array<int>", TEXT_AT_ONCE)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """Append the bytes (binary) that the token ids stand for."""
-    sent = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    ranks = read_ranks(ranks_path)
+    sent = encoded.sparkSession.sparkContext.broadcast(sorted(ranks, key=ranks.__getitem__))
 
     def run(batches):
-        token = {rank: value for value, rank in sent.value.items()}.__getitem__
+        tokens = pa.array(sent.value, pa.binary())
         for batch in batches:
-            values = [b"".join(map(token, x or ())) for x in batch.column(ids).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())], names=schema.names)
+            sizes = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy()
+            for start, end in runs(sizes.tolist(), IDS_AT_ONCE):
+                part = batch.slice(start, end - start)
+                # The bytes of all tokens in a row; only the bounds of the documents are new.
+                _, bounds, data = tokens.take(part.column(ids).flatten()).buffers()
+                at = np.frombuffer(bounds, np.int32)[np.cumsum(np.r_[0, sizes[start:end]])]
+                values = pa.Array.from_buffers(pa.binary(), end - start, [None, pa.py_buffer(at), data])
+                yield pa.RecordBatch.from_arrays([*map(part.column, schema.names[:-1]), values], names=schema.names)
 
     kept = encoded.drop(name)
     schema = T.StructType([*kept.schema.fields, T.StructField(name, T.BinaryType())])
