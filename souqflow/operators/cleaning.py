@@ -304,22 +304,30 @@ def parse_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_sales(df: DataFrame) -> DataFrame:
+def repeated_orders(parsed: DataFrame) -> DataFrame:
+    """The order keys that several rows share, with their first row in export
+    order and their count. Few orders repeat, so this is small next to the
+    sales it comes from."""
+    groups = parsed.groupBy("_k1", "_k2").agg(
+        F.min("_row").alias("kept_row_number"), F.count(F.lit(1)).alias("group_size")
+    )
+    return groups.filter(F.col("group_size") > 1)
+
+
+def dedupe_sales(parsed: DataFrame, repeated: DataFrame) -> DataFrame:
     """Steps 2-3 of sales cleaning on the output of `parse_sales`: keep the
     first row in export order per order id among time-valid rows, drop rows
     without a product. Sets `_drop` to NO_VALID_DATE, DUPLICATE_ORDER or
     MISSING_PRODUCT_ID, the first reason that applies.
 
-    The first-copy choice is an aggregation (min `_row`, count per key) joined
-    back, not a window: partial aggregation and AQE's skew-join split keep a
-    hugely repeated id from landing whole in one task.
+    `repeated` is the output of `repeated_orders`. The first-copy choice is an
+    aggregation joined back, not a window: a hugely repeated id never lands
+    whole in one task, and a small `repeated` can be broadcast, which leaves
+    the order lines where they are.
     """
     time_ok = F.col("ot_repaired").isNotNull()
     in_dedupe = time_ok & F.col("order_id").isNotNull()
-    groups = df.groupBy("_k1", "_k2").agg(
-        F.min("_row").alias("kept_row_number"), F.count(F.lit(1)).alias("group_size")
-    )
-    df = df.join(groups, ["_k1", "_k2"]).drop("_k1", "_k2")
+    df = parsed.join(repeated, ["_k1", "_k2"], "left").drop("_k1", "_k2")
     dup = in_dedupe & (F.col("_row") != F.col("kept_row_number"))
     drop = (
         F.when(~time_ok, F.lit("NO_VALID_DATE"))
@@ -328,17 +336,18 @@ def dedupe_sales(df: DataFrame) -> DataFrame:
     )
     return df.withColumns(
         {
-            "kept_row_number": F.when(in_dedupe, F.col("kept_row_number")),
-            "group_size": F.when(in_dedupe, F.col("group_size")),
+            "kept_row_number": F.when(in_dedupe, F.coalesce("kept_row_number", "_row")),
+            "group_size": F.when(in_dedupe, F.coalesce("group_size", F.lit(1))),
             "_drop": drop,
         }
     )
 
 
 def annotate_sales_rows(raw: DataFrame) -> DataFrame:
-    """Steps 1-3 of sales cleaning in one lazy plan (see `parse_sales` and
-    `dedupe_sales`); a cleaning run writes the parsed rows in between instead."""
-    return dedupe_sales(parse_sales(raw))
+    """Steps 1-3 of sales cleaning in one lazy plan, which parses the times
+    twice; a cleaning run writes the parsed rows in between instead."""
+    parsed = parse_sales(raw)
+    return dedupe_sales(parsed, repeated_orders(parsed))
 
 
 def store_discount_medians(rows: DataFrame) -> DataFrame:
@@ -354,11 +363,12 @@ def store_discount_medians(rows: DataFrame) -> DataFrame:
     )
 
 
-def annotate_sales(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Steps 4-7 of sales cleaning on the output of `annotate_sales_rows`:
-    impute discounts, cap quantities, repair price outliers against the clean
-    catalogue, default invalid statuses; then assemble the audit rows."""
-    medians = broadcast_if_small(store_discount_medians(rows))
+def annotate_sales(rows: DataFrame, products: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """Steps 4-7 of sales cleaning on the output of `dedupe_sales`: impute
+    discounts, cap quantities, repair price outliers against the clean
+    catalogue, default invalid statuses; then assemble the audit rows.
+    Pass `medians` (the output of `store_discount_medians`) to reuse it."""
+    medians = broadcast_if_small(store_discount_medians(rows) if medians is None else medians)
     alive = F.col("_drop").isNull()
     catalogue = broadcast_if_small(
         products.select("product_id", F.col("base_price_aed").cast("double").alias("_base"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from souqflow.operators import audit, cleaning
-from souqflow.operators.model import enrich_sales
+from souqflow.operators.model import broadcast_if_small, enrich_sales
 from souqflow.plans.workspace import input_fingerprint, new_run_id, stage, work_root
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS, TABLE_ORDER
 from souqflow.sources.raw import read_all_raw, table_path
@@ -106,11 +106,15 @@ def run_cleaning(
         pending = {
             t: pool.submit(stage, fn(raw[t]), f"{out_dir}/annotated/{t}") for t, fn in annotate.items()
         }
-        rows = stage(cleaning.annotate_sales_rows(raw["sales"]), f"{out_dir}/work/sales_rows")
+        # Raw sales are read and parsed once; what follows joins small tables to the written rows.
+        parsed = stage(cleaning.parse_sales(raw["sales"]), f"{out_dir}/work/parsed_sales")
+        repeated = stage(cleaning.repeated_orders(parsed), f"{out_dir}/work/repeated_orders")
+        rows = cleaning.dedupe_sales(parsed, broadcast_if_small(repeated))
+        medians = stage(cleaning.store_discount_medians(rows), f"{out_dir}/work/store_medians")
         ann.update({t: f.result() for t, f in pending.items()})
         clean_products = cleaning.clean_rows(ann["products"], CLEAN_COLUMNS["products"])
         ann["sales"] = stage(
-            cleaning.annotate_sales(rows, clean_products), f"{out_dir}/annotated/sales"
+            cleaning.annotate_sales(rows, clean_products, medians), f"{out_dir}/annotated/sales"
         )
         pending = {
             t: pool.submit(stage, cleaning.clean_rows(ann[t], CLEAN_COLUMNS[t]), f"{out_dir}/clean/{t}")
