@@ -194,6 +194,47 @@ def _member_rows(df: DataFrame, family: str, metric: str, member: str, value: st
     )
 
 
+def _channel_rows(channels: DataFrame) -> DataFrame:
+    """All channel figures from one pass over the order lines: the few channels
+    are gathered into one row and laid out from there."""
+
+    def figure(metric: str, member=None, value=None, text=None):
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(member).cast("string").alias("member"),
+            F.lit(value).cast("double").alias("value"),
+            F.lit(text).cast("string").alias("value_text"),
+        )
+
+    metrics = ("revenue", "share_pct", "orders", "aov")
+    each = F.flatten(F.transform("listed", lambda c: F.array(*[figure(m, c["channel"], c[m]) for m in metrics])))
+    best = F.get(F.filter("listed", lambda c: c["is_best"]), F.lit(0))["channel"]
+    summary = F.array(
+        figure("total_channels", value=F.size("listed")),
+        figure("best_performing_channel", text=F.coalesce(best, F.lit("N/A"))),
+    )
+    listed = channels.agg(F.array_agg(F.struct("*")).alias("listed"))
+    return listed.select(F.lit("channel").alias("family"), F.inline(F.concat(each, summary)))
+
+
+def _issue_rows(issues: DataFrame) -> DataFrame:
+    """Issue counts by type and by department, from one pass over the log."""
+    members = F.array(
+        *[
+            F.struct(F.lit(metric).alias("metric"), F.col(column).alias("member"))
+            for metric, column in (("issues_by_type", "issue_type"), ("issues_by_department", "department"))
+        ]
+    )
+    counts = issues.select(F.inline(members)).filter("member is not null").groupBy("metric", "member").count()
+    return counts.select(
+        F.lit("data_quality").alias("family"),
+        "metric",
+        "member",
+        F.col("count").cast("double").alias("value"),
+        F.lit(None).cast("string").alias("value_text"),
+    )
+
+
 def kpi_dashboard(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, promo_budget: float | None = None
 ) -> DataFrame:
@@ -204,49 +245,17 @@ def kpi_dashboard(
     inv = filters.apply_inventory(ds.clean["inventory"])
     stock = kpis.inventory_kpis(inv)
     turnover = kpis.inventory_turnover(rows, inv, stock).select("inventory_turnover")
-    channels = kpis.channel_kpis(rows)
-    issue_counts = ds.issues
     frames = [
         _one_row_long(kpis.business_kpis(rows), "business"),
         _one_row_long(stock.crossJoin(turnover), "inventory"),
         _one_row_long(kpis.customer_kpis(rows), "customer"),
         _one_row_long(kpis.promotion_kpis(rows, promo_budget), "promotion"),
         _one_row_long(kpis.data_quality_kpis(en, ds.issues), "data_quality"),
+        _channel_rows(kpis.channel_kpis(rows)),
+        _issue_rows(ds.issues),
     ]
-    for metric in ("revenue", "share_pct", "orders", "aov"):
-        frames.append(_member_rows(channels, "channel", metric, "channel", metric))
-    summary = channels.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(F.col("is_best"), F.col("channel"))).alias("_best"),
-    )
-    frames.append(
-        summary.select(
-            F.lit("channel").alias("family"),
-            F.lit("total_channels").alias("metric"),
-            F.lit(None).cast("string").alias("member"),
-            F.col("_n").cast("double").alias("value"),
-            F.lit(None).cast("string").alias("value_text"),
-        )
-    )
-    frames.append(
-        summary.select(
-            F.lit("channel").alias("family"),
-            F.lit("best_performing_channel").alias("metric"),
-            F.lit(None).cast("string").alias("member"),
-            F.lit(None).cast("double").alias("value"),
-            F.coalesce(F.col("_best"), F.lit("N/A")).alias("value_text"),
-        )
-    )
     segments = kpis.segment_breakdown(rows, ds.clean["customers"])
     frames.append(_member_rows(segments, "customer", "segment_customers", "customer_segment", "customers"))
-    by_type = issue_counts.groupBy("issue_type").agg(F.count(F.lit(1)).alias("n")).filter(
-        F.col("issue_type").isNotNull()
-    )
-    by_dept = issue_counts.groupBy("department").agg(F.count(F.lit(1)).alias("n")).filter(
-        F.col("department").isNotNull()
-    )
-    frames.append(_member_rows(by_type, "data_quality", "issues_by_type", "issue_type", "n"))
-    frames.append(_member_rows(by_dept, "data_quality", "issues_by_department", "department", "n"))
     return reduce(DataFrame.unionByName, frames)
 
 
