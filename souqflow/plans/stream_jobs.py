@@ -22,7 +22,7 @@ FILES_PER_BATCH = 64
 
 
 def stream_sales_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = f"{dataset_root(spark, data_dir)}/streams/sales_dedupe"
+    base = f"{dataset_root(spark, data_dir)}/streams/sales_first_copies"
     return dedupe(spark, table_path(data_dir, "sales"), f"{base}/sink", f"{base}/checkpoint", FILES_PER_BATCH)
 
 

@@ -1,10 +1,12 @@
 """Streaming ingestion of order lines.
 
 `stream_sales_dedupe` reads raw order-line files as a stream, keeps only rows
-with a usable time, emits each order id once (the first to arrive, however
-many batches later a repeat comes) and drops rows without a product. Seen ids
-live in Spark's state store, keyed by order id, so each micro-batch costs
-work proportional to the batch, not to the history. The file sink and the
+with a usable time and appends each batch's first copy of every order id to
+the sink, with its place in the export. Spark fills batches by the files'
+modification times, so a later batch can hold an earlier copy: the result is
+read from the sink as the first copy in export order over all batches, without
+orders whose first copy has no product. Each micro-batch costs work
+proportional to the batch, not to the history. The file sink and the
 checkpoint make the output exactly-once across restarts.
 
 `stream_daily_revenue` maintains daily paid revenue, units and distinct
@@ -78,20 +80,19 @@ def _partition_steps():
         for f in frames:
             f = f[f["_valid"]]
             if len(f):
-                yield f[["order_id", "payload"]]
+                yield f[["order_id", "_file", "_idx", "_valid", "payload"]]
 
     return first_in_batch, valid_rows
 
 
 def dedupe_stream(rows: DataFrame, partitions: int | None = None, spread: bool = False) -> DataFrame:
-    """Steps 1-3 of sales cleaning on a stream of raw order lines.
-
-    Repeats inside a micro-batch are resolved first: each input partition
-    keeps its earliest row per id, the survivors are hash partitioned by order
-    id and each partition again keeps the earliest row per id.
-    Spark's state-store deduplication then drops ids seen in earlier batches;
-    its state is one key per id, so a batch costs work in proportion to its
-    own size.
+    """The order lines with a usable time in a stream of raw ones, each order id
+    once per micro-batch, with their place in the export (`_file`, `_idx`).
+
+    Each input partition keeps its earliest row per id, the survivors are hash
+    partitioned by order id and each partition again keeps the earliest row
+    per id. Rows without a product stay: they can be an order's first copy.
+    `first_copies` resolves repeats across batches.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -129,20 +130,31 @@ def dedupe_stream(rows: DataFrame, partitions: int | None = None, spread: bool =
     first = (
         combined.repartition(n, "order_id")
         .mapInPandas(first_in_batch, FIRST_SCHEMA)
-        .select("order_id", "payload")
-        .dropDuplicates(["order_id"])
     )
     unkeyed = (
         parse(located.filter(F.col("order_id").isNull()))
-        .select("order_id", "_valid", payload.alias("payload"))
-        .mapInPandas(valid_rows, "order_id string, payload string")
+        .select("order_id", "_file", "_idx", "_valid", payload.alias("payload"))
+        .mapInPandas(valid_rows, FIRST_SCHEMA)
     )
-    rows_out = first.unionByName(unkeyed).select("order_id", F.from_json("payload", PAYLOAD_SCHEMA).alias("r"))
+    rows_out = first.unionByName(unkeyed).withColumn("r", F.from_json("payload", PAYLOAD_SCHEMA))
     return rows_out.select(
+        "_file",
+        "_idx",
         "order_id",
         F.col("r.order_time").cast("timestamp_ntz").alias("order_time"),
         *[F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS if c not in ("order_id", "order_time")],
-    ).filter(F.col("product_id").isNotNull())
+    )
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Steps 2-3 of sales cleaning on the sink's rows: the first copy in export
+    order of each order id over all batches, and every row without an id; of
+    these, the rows with a product."""
+    # A row without an id is a group of its own.
+    own = [F.when(F.col("order_id").isNull(), F.col(c)).alias(f"_own{c}") for c in ("_file", "_idx")]
+    line = F.struct(*[c for c in OUTPUT_COLUMNS if c != "order_id"])
+    first = rows.groupBy("order_id", *own).agg(F.min_by(line, F.struct("_file", "_idx")).alias("r"))
+    return first.select("order_id", "r.*").filter(F.col("product_id").isNotNull()).select(*OUTPUT_COLUMNS)
 
 
 def stream_sales_dedupe(
@@ -153,7 +165,7 @@ def stream_sales_dedupe(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the dedupe stream over everything available in `source`, appending
-    accepted rows to the parquet sink, and return the sink table."""
+    each batch's rows to the parquet sink, and return each order's first copy."""
     rows = file_stream(spark, source, RAW_SCHEMAS["sales"], files_per_batch)
     query = (
         dedupe_stream(rows, spread=not is_folder(spark, source))
@@ -165,11 +177,12 @@ def stream_sales_dedupe(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(sink_schema()).parquet(sink_dir).select(*OUTPUT_COLUMNS)
+    return first_copies(spark.read.schema(sink_schema()).parquet(sink_dir))
 
 
 def sink_schema() -> T.StructType:
-    fields = [T.StructField("order_id", T.StringType()), T.StructField("order_time", T.TimestampNTZType())]
+    fields = [T.StructField("_file", T.StringType()), T.StructField("_idx", T.LongType())]
+    fields += [T.StructField("order_id", T.StringType()), T.StructField("order_time", T.TimestampNTZType())]
     fields += [f for f in PAYLOAD_SCHEMA.fields if f.name != "order_time"]
     return T.StructType(fields)
 

@@ -10,7 +10,7 @@ from souqflow.streaming.inventory import upsert_latest_inventory
 from souqflow.streaming.sales import stream_daily_revenue, stream_sales_dedupe
 from souqflow.operators import reports
 from souqflow.operators.model import latest_inventory
-from souqflow.schemas import CLEAN_COLUMNS
+from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS
 
 
 def _split(src: str, out_dir: str, parts: int) -> str:
@@ -42,6 +42,25 @@ def test_dedupe_stream_matches_batch_steps(spark, odd_dir, odd_dataset, tmp_path
     assert again.count() == out.count()
 
 
+def test_dedupe_stream_keeps_the_first_copy_when_files_arrive_in_reverse(spark, tmp_path):
+    files = [  # order, product, quantity
+        [("A", None, 1), ("B", "P1", 1), (None, "P1", 7)],
+        [("A", "P2", 2), ("B", "P2", 2), (None, "P1", 7)],
+        [("A", "P3", 3), ("B", None, 3), ("C", "P3", 3)],
+    ]
+    source, schema = tmp_path / "in", RAW_SCHEMAS["sales"]
+    source.mkdir()
+    for i, lines in enumerate(files):
+        rows = [{"order_id": o, "product_id": p, "qty": q, "order_time": "2024-03-05 10:00:00"} for o, p, q in lines]
+        table = spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema).toArrow()
+        pq.write_table(table, source / f"part-{i}.parquet")
+        os.utime(source / f"part-{i}.parquet", (1_700_000_000 - 60 * i,) * 2)
+    for batch in (1, 2, None):
+        out = stream_sales_dedupe(spark, str(source), str(tmp_path / f"sink{batch}"), str(tmp_path / f"cp{batch}"), batch)
+        found = sorted((r.order_id or "", r.product_id, r.qty) for r in out.collect())
+        assert found == [("", "P1", 7), ("", "P1", 7), ("B", "P1", 1), ("C", "P3", 3)]
+
+
 def test_daily_revenue_stream_matches_batch(spark, odd_dataset, tmp_path):
     clean = odd_dataset.clean["sales"]
     src = str(tmp_path / "clean_sales")
