@@ -24,6 +24,8 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset("head script style noscript template title textarea select button option svg iframe object".split())
+#: Tags that can stand in a head; any other one ends it, as text does.
+HEAD_TAGS = frozenset("base link meta noframes noscript script style template title".split())
 #: Tags that an opening tag closes, and where the search for them stops.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("ul ol dl table article section div body nav footer aside main".split())
@@ -69,7 +71,13 @@ class Blocks(HTMLParser):
             self.hidden -= tag in UNSEEN_TAGS
         del self.open[place:]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.pop_to(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in BLOCK_TAGS:
             self.flush()
             ends = CLOSED_BY.get(tag, set()) | {"p"}
@@ -89,6 +97,8 @@ class Blocks(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag == "svg":  # HTML's own elements stay open in spite of the slash
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -99,6 +109,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             if any(tag == "a" for tag, _ in self.open):

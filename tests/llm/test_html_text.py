@@ -49,5 +49,9 @@ def test_odd_pages(spark, pages):
     for html in (None, "", "<html></html>", "<!-- x", "<script>x"):
         assert extracted(spark, pages, html) == ""
     assert len(extracted(spark, pages, f"<article><p>{SENTENCE * 2000}")) == len(SHOWN) * 2000
+    article = f"<article><p>{SENTENCE}</p><svg/><p>{SENTENCE}</p></article>"
+    for head in ("<head><title>T</title><link href=x>", "<head><noscript><img src=x>No</noscript><script>x</script>", "<head><head>"):
+        assert extracted(spark, pages, f"<html>{head}{article}") == f"{SHOWN}\n\n{SHOWN}"
+    assert [b[0] for b in blocks("<head><title>T</title> Text <b>goes</b> on")] == ["Text goes on"]
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [b[0] for b in blocks("<p>a<p>b</div>c<td>d<li>e")] == ["a", "b", "c", "d", "e"]
