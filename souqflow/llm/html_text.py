@@ -2,8 +2,8 @@
 
 A page is read as the sequence of its leaf blocks. Each block has features
 from the tags and classes of its ancestors and from its own text. A linear
-chain of two states, main text or not, is trained on pages that mark their
-main text themselves, and the best path is found by Viterbi.
+chain of two states, main text or not, is trained on pages whose main text is
+known or marked by the page itself, and the best path is found by Viterbi.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ FEATURES = [
     "any", "aside_tag", "aside_word", "main_tag", "main_word", "paragraph", "heading", "item", "table", "many_links",
     "words_1_3", "words_4_15", "words_16_up", "ends_sentence", "rights",
 ]
-#: Where training starts, and what decides if no page marks its main text.
+#: Where training starts, and what decides if no page's main text is known or marked.
 START = {"any": 0.5, "aside_tag": -4.0, "aside_word": -4.0, "main_tag": 2.0, "words_16_up": 1.0, "rights": -1.0}
 TRAINING_PAGES = 300
 
@@ -174,17 +174,37 @@ def gradient(x: np.ndarray, y: np.ndarray, weights: np.ndarray, step: np.ndarray
     return x.T @ (y - share), seen - pairs
 
 
-def train(pages: list[str], passes: int = 12, rate: float = 0.3, decay: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and state changes of the field, learned from the pages that
-    have an `article` or `main` element: it holds their main text, without
-    the furniture in it. Each page is also shown without these tags, so that
-    pages that lack them are judged by the other features."""
+def labels(found: list, x: np.ndarray, text: str | None) -> np.ndarray:
+    """1 for each block of main text, else 0; all 0 if a page doesn't tell.
+
+    Blocks are looked up in the page's known main `text`: short ones, which
+    any text may hold by chance, as whole lines. Where the text is unknown or
+    isn't on the page, an `article` or `main` element holds the main text,
+    without the furniture in it.
+    """
+    lines = {" ".join(line.split()) for line in (text or "").splitlines()}
+    whole = " ".join((text or "").split())
+    y = np.array([b[0] in lines or (b[0].count(" ") > 2 and b[0] in whole) for b in found], int)
+    if y.any():
+        return y
+    main, tag, word = (x[:, FEATURES.index(name)] == 1 for name in ("main_tag", "aside_tag", "aside_word"))
+    return (main & ~tag & ~word).astype(int)
+
+
+def train(
+    pages: list[tuple[str, str | None]], passes: int = 12, rate: float = 0.3, decay: float = 0.01
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and state changes of the field, learned from pages, each with
+    its main text if that is known. Each page is also shown without `article`
+    and `main` tags, so that pages that lack them are judged by the other
+    features."""
     main = FEATURES.index("main_tag")
     examples = []
-    for html in pages:
-        x = np.array([features(b) for b in blocks(html)], float).reshape(-1, len(FEATURES))
-        if len(x) and x[:, main].any():
-            y = ((x[:, main] == 1) & (x[:, FEATURES.index("aside_tag")] == 0) & (x[:, FEATURES.index("aside_word")] == 0)).astype(int)
+    for html, text in pages:
+        found = blocks(html)
+        x = np.array([features(b) for b in found], float).reshape(-1, len(FEATURES))
+        y = labels(found, x, text)
+        if y.any() or x[:, main].any():
             bare = x.copy()
             bare[:, main] = 0
             examples += [(x, y), (bare, y)]
@@ -214,18 +234,27 @@ def best_path(x: np.ndarray, weights: np.ndarray, step: np.ndarray) -> np.ndarra
     return np.array(state[::-1])
 
 
-def extract_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, training_pages: int = TRAINING_PAGES, documents: DataFrame | None = None) -> DataFrame:
     """Append `text`, the main text of each page's whole `html`.
 
     Blocks keep their order and are joined by blank lines; white space inside
     a block is one space. Null, empty and text-free pages give an empty text.
     The field is trained on `training_pages` pages, chosen by a hash of
-    `page_id`; it doesn't need more, having few weights.
+    `page_id`; it doesn't need more, having few weights. `documents` has the
+    known main texts (`doc_id`, `text`); `pages` then has the `doc_id` that
+    each page shows, or null.
     """
     ids = pages.select("page_id").filter("page_id is not null").distinct().orderBy(F.xxhash64("page_id")).limit(training_pages)
     chosen = [r.page_id for r in ids.collect()]
-    shown = pages.filter(F.col("page_id").isin(chosen)).select("html").limit(2 * training_pages).collect() if chosen else []
-    weights, step = train([r.html for r in shown])
+    number = F.lit(None).cast("long") if documents is None else F.col("doc_id")
+    sample = pages.filter(F.col("page_id").isin(chosen)).select("html", number.alias("doc_id")).limit(2 * training_pages)
+    shown = sample.collect() if chosen else []
+    numbers = sorted({r.doc_id for r in shown if r.doc_id is not None})
+    known = {}
+    if numbers:
+        texts = documents.filter(F.col("doc_id").isin(numbers)).groupBy("doc_id").agg(F.max("text").alias("text"))
+        known = {r.doc_id: r.text for r in texts.collect()}
+    weights, step = train([(r.html, known.get(r.doc_id)) for r in shown])
 
     def one(html: str | None) -> str:
         found = blocks(html)

@@ -6,7 +6,7 @@ digests of them, so that two runs can be compared row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqflow.llm import byte_bpe, decontaminate, html_text, language, lines, nearest, personal_data, quality, simhash
@@ -78,6 +78,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def _document_number(url: Column) -> Column:
+    """The number of the document that a page shows, which ends its url; null without one."""
+    return F.regexp_extract(urls.path(url), r"/(\d{1,18})(?:\.\w+)?/?$", 1).try_cast("long")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url.
 
@@ -89,9 +94,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = table(spark, data_dir, "labels").filter("quality is not null").groupBy("doc_id").agg(
         F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")).alias("good")
     )
-    number = F.regexp_extract(urls.path(F.col("url")), r"/(\d{1,18})(?:\.\w+)?/?$", 1)
-    numbered = pages.withColumn("number", number).filter("number != ''")
-    outcomes = numbered.select(urls.host(F.col("url")).alias("host"), F.col("number").cast("long").alias("doc_id")).join(marks, "doc_id")
+    numbered = pages.select(urls.host(F.col("url")).alias("host"), _document_number(F.col("url")).alias("doc_id"))
+    outcomes = numbered.filter("doc_id is not null").join(marks, "doc_id")
     return urls.judge_urls(pages, outcomes.select("host", "good"), URL_RULES)
 
 
@@ -126,6 +130,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main text of every page."""
-    pages = html_text.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    """Main text of every page, learned from pages whose url names the document they show."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html", _document_number(F.col("url")).alias("doc_id"))
+    pages = html_text.extract_text(pages, documents=table(spark, data_dir, "documents").select("doc_id", "text"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -45,6 +45,17 @@ def test_page_that_marks_nothing(spark, pages):
     assert extracted(spark, [], html) == f"{SHOWN}\n\n{SHOWN}"
 
 
+def test_known_texts_train_pages_without_an_article(spark):
+    """Made-up pages of plain div elements, whose link menus read like text."""
+    menu = "".join(f"<div><a href=x>Read all of our many reports about the city and its people, part {i}.</a></div>" for i in range(4))
+    texts = [(i, f"{SHOWN} Number {i}.\n{SHOWN} And more of {i}.") for i in range(30)]
+    rows = [(i, menu + "".join(f"<div>{line}</div>" for line in text.split("\n")), "", i) for i, text in texts]
+    pages = spark.createDataFrame([*rows, (99, rows[0][1], "", None)], f"{SCHEMA}, doc_id long")
+    found = extract_text(pages, documents=spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.filter("page_id = 99").first().text == texts[0][1].replace("\n", "\n\n")
+    assert "reports" in extract_text(pages).filter("page_id = 99").first().text
+
+
 def test_odd_pages(spark, pages):
     for html in (None, "", "<html></html>", "<!-- x", "<script>x"):
         assert extracted(spark, pages, html) == ""
