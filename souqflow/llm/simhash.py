@@ -21,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souqflow.llm.batches import ASCII_LOWER, Scratch, add_columns, raw_bytes
@@ -183,6 +183,18 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return banded.repartition("shift", "band").mapInArrow(run, "a bigint, b bigint")
 
 
+def _rooted(rows: DataFrame, order: Column, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The written fingerprints of `rows` (every column but `text`), and per
+    distinct fingerprint its group's `root` and the `least` value of `order`."""
+    scratch = Scratch(rows.sparkSession, "simhash")
+    prints = scratch.keep(fingerprints(rows, shingle_words).drop("text"), "fingerprints")
+    root = roots(near_links(prints.select("fingerprint"), max_bits), scratch)
+    distinct = prints.groupBy("fingerprint").agg(F.min(order).alias("least"))
+    return prints, distinct.join(root, distinct.fingerprint == root.node, "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked, directly or in a chain.
 
@@ -191,25 +203,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     fingerprint zero. Rows without an id are linked too but never name a
     group, so a group of only such rows has a null `component_id`.
     """
-    scratch = Scratch(docs.sparkSession, "simhash")
-    pairs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    prints = scratch.keep(fingerprints(pairs, shingle_words).select("doc_id", "fingerprint"), "fingerprints")
-    root = roots(near_links(prints.select("fingerprint"), max_bits), scratch)
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    rooted = distinct.join(root, distinct.fingerprint == root.node, "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    prints, rooted = _rooted(rows, F.col("doc_id"), shingle_words, max_bits)
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     label = rooted.join(names, "root").select("fingerprint", "component_id")
     return prints.join(label, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep one document of each group: the one with the smallest `doc_id`.
+    """Keep exactly one row of each group: one with the smallest `doc_id`, or
+    any if none has an id.
 
-    Rows that repeat an id keep one of them; rows without an id all stay.
+    Ids may repeat or be missing, so rows are told apart by a digest of id and
+    text. Rows that share it have the same text and so the same group.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null")).select(*docs.columns)
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text")]
+    keyed = docs.withColumn("_row_key", F.unhex(F.sha2(F.concat_ws("\0", *parts), 256)))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")
+    _, rooted = _rooted(keyed.select("doc_id", "text", "_row_key"), order, shingle_words, max_bits)
+    kept = rooted.groupBy("root").agg(F.min("least").alias("least")).select("least._row_key")
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)

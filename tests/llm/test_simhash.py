@@ -74,5 +74,13 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(3, text, 1), (2, text, 2), (2, text, 2), (5, "something else entirely", 3), (None, text, 4)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fingerprint int"))
     assert kept.columns == ["doc_id", "text", "fingerprint"]
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [2, 5, None]
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 5]
     assert drop_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_groups_keep_one_row_whatever_its_id(spark):
+    """An id shared by different texts, and copies without an id."""
+    one, two, three = (f"{x} starts a text that is about {x} and about nothing else but {x}" for x in ("rain", "corn", "iron"))
+    rows = [(1, one), (1, two), (4, two), (None, three), (None, three), (None, three + "\n"), (None, None), (None, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").strip()) for r in kept) == [(0, ""), (0, three), (1, two), (1, one)]
