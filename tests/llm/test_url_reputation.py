@@ -34,6 +34,19 @@ def test_levels(spark):
     ]
 
 
+def test_public_suffixes(spark):
+    suffixes = spark.createDataFrame([(s,) for s in ("jp", "ne.jp", "*.ck", "!www.ck", "kr", "or.kr")], "suffix string")
+    wanted = {
+        "a.shop.ne.jp": ("ne.jp", "shop.ne.jp"), "b.or.kr": ("or.kr", "b.or.kr"), "x.y.any.ck": ("any.ck", "y.any.ck"),
+        "a.www.ck": ("ck", "www.ck"), "ne.jp": ("ne.jp", "ne.jp"), "a.b.co.uk": ("co.uk", "b.co.uk"), "": ("", ""),
+    }
+    rows = with_levels(spark.createDataFrame([(h,) for h in wanted], "host string"), suffixes).collect()
+    assert {r.host: (r.suffix, r.domain) for r in rows} == wanted
+    outcomes = [(f"h{i}.bad{i}.ne.jp", 0) for i in range(40) for _ in range(10)] + [(f"h{i}.com", 1) for i in range(40) for _ in range(10)]
+    pages = spark.createDataFrame([(1, "http://h1.bad1.ne.jp/", "")], PAGES)
+    assert judge_urls(pages, spark.createDataFrame(outcomes, "host string, good int"), [], suffixes=suffixes).first().verdict == "block"
+
+
 def test_shares_shrink_towards_the_domain(spark):
     """A domain of bad hosts condemns a new host; one bad page alone doesn't."""
     outcomes = [(f"h{i}.bad.com", int(k == 0)) for i in range(40) for k in range(10)]
