@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqflow.llm import byte_bpe, decontaminate, html_text, language, lines, nearest, personal_data, quality, simhash
+from souqflow.llm import byte_bpe, decontaminate, html_text, language, lines, nearest, personal_data, phrases, quality, simhash
 from souqflow.llm import url_reputation as urls
 from souqflow.llm.batches import table
 
@@ -134,3 +134,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html", _document_number(F.col("url")).alias("doc_id"))
     pages = html_text.extract_text(pages, documents=table(spark, data_dir, "documents").select("doc_id", "text"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.collocations(table(spark, data_dir, "documents").select("text", "lang"))
