@@ -1,10 +1,11 @@
 """A HAT-trie that counts phrases of word ids.
 
-Upper levels are trie nodes, one child per word id. Below them phrases lie in
-hash containers, keyed by the words that the path above doesn't tell. A
+Upper levels are trie nodes. Below them phrases lie in hash containers. A
 container that grows too large bursts: it becomes a node, and its phrases move
-into one container per next word. Memory is bounded by spilling: the largest
-subtrees leave the trie as sorted runs, to be merged with later ones outside.
+into new containers by their next word. As in other HAT-tries, several words
+share a container, so that the many rare ones don't need one each. Memory is
+bounded by spilling: the largest subtrees leave the trie as sorted runs, to be
+merged with later ones outside.
 """
 
 from __future__ import annotations
@@ -16,69 +17,66 @@ import numpy as np
 
 #: Phrases in a container before it bursts.
 BURST = 1 << 14
-WIDTH = 4  # bytes of a word id in a key
+#: Children of a node (as a power of two), and levels of nodes.
+FAN_BITS, LEVELS = 6, 2
+#: Bytes of a word id in a key.
+WIDTH = 4
 
 
 class HatTrie:
-    """Counts of phrases of equal length, given as rows of ids."""
+    """Counts of phrases of `length` words, given as rows of ids."""
 
-    def __init__(self, burst: int = BURST):
-        self.burst = burst
-        self.root: dict[int, dict] | Counter = Counter()
+    def __init__(self, length: int, burst: int = BURST):
+        self.burst, self.levels = burst, min(length, LEVELS)
+        self.root: list | Counter = Counter()
         self.size = 0
 
     def add(self, rows: np.ndarray) -> None:
-        """Count every row of a table of ids (below 2^31), one id a column."""
-        if not len(rows):
-            return
-        order = np.lexsort(rows[:, 2::-1].T)
-        rows = rows[order]
-        step = WIDTH * rows.shape[1]
-        data = rows.astype(">u4").tobytes()
+        """Count every row of a table of ids (below 2^31)."""
+        path = np.zeros(len(rows), np.uint16)
+        for level in range(self.levels):
+            path = (path << FAN_BITS) | (rows[:, level] & ((1 << FAN_BITS) - 1)).astype(np.uint16)
+        order = np.argsort(path, kind="stable")
+        step, data = WIDTH * rows.shape[1], rows[order].astype(">u4").tobytes()
         keys = [data[i : i + step] for i in range(0, len(data), step)]
-        self.root = self._insert(self.root, rows, keys, 0)
+        self.root = self._insert(self.root, path[order], keys, 0)
 
-    def _insert(self, node, rows: np.ndarray, keys: list[bytes], depth: int):
+    def _insert(self, node: list | Counter, path: np.ndarray, keys: list[bytes], level: int) -> list | Counter:
         if isinstance(node, Counter):
             before = len(node)
             node.update(keys)
             self.size += len(node) - before
-            # Only the first ids, by which the rows are sorted, can lead to children.
-            if len(node) <= self.burst or depth >= min(rows.shape[1] - 1, 3):
-                return node
-            return self._burst(node, depth)
-        ids = rows[:, depth]
-        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-        for word, i, j in zip(ids[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ids)]):
-            child = node.get(word)
-            node[word] = self._insert(Counter() if child is None else child, rows[i:j], keys[i:j], depth + 1)
+            return self._burst(node, level) if len(node) > self.burst and level < self.levels else node
+        step = 1 << FAN_BITS * (self.levels - level - 1)  # paths below one child
+        first = int(path[0]) // (step << FAN_BITS) * (step << FAN_BITS) if len(path) else 0
+        bounds = np.searchsorted(path, first + step * np.arange(len(node) + 1)).tolist()
+        for child, (i, j) in enumerate(zip(bounds, bounds[1:])):
+            if i < j:
+                node[child] = self._insert(node[child], path[i:j], keys[i:j], level + 1)
         return node
 
-    def _burst(self, container: Counter, depth: int) -> dict[int, dict]:
-        node: dict[int, dict] = {}
+    def _burst(self, container: Counter, level: int) -> list[Counter]:
+        node = [Counter() for _ in range(1 << FAN_BITS)]
+        last = WIDTH * (level + 1) - 1  # the byte with the lowest bits of the word id
         for key, count in container.items():
-            word = int.from_bytes(key[WIDTH * depth : WIDTH * (depth + 1)], "big")
-            node.setdefault(word, Counter())[key] = count
+            node[key[last] & (len(node) - 1)][key] = count
         return node
 
-    def _containers(self, parent: dict) -> Iterator[tuple[int, dict, int]]:
-        for word, child in parent.items():
-            if isinstance(child, Counter):
-                yield len(child), parent, word
-            else:
+    def _containers(self, node: list | Counter) -> Iterator[Counter]:
+        if isinstance(node, Counter):
+            yield node
+        else:
+            for child in node:
                 yield from self._containers(child)
 
     def spill(self, keep: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Take the largest subtrees out until at most `keep` phrases are left;
         yields each as a sorted run: rows of ids and their counts."""
-        top = {0: self.root}
-        for size, parent, word in sorted(self._containers(top), key=lambda x: -x[0]):
+        for container in sorted(self._containers(self.root), key=len, reverse=True):
             if self.size <= keep:
-                break
-            container = parent.pop(word)
-            self.size -= size
+                return
             keys = sorted(container)
-            if keys:
-                ids = np.frombuffer(b"".join(keys), ">u4").reshape(len(keys), -1)
-                yield ids, np.fromiter(map(container.__getitem__, keys), np.int64, len(keys))
-        self.root = top.get(0, Counter())
+            ids = np.frombuffer(b"".join(keys), ">u4").reshape(len(keys), -1)
+            yield ids, np.fromiter(map(container.__getitem__, keys), np.int64, len(keys))
+            self.size -= len(keys)
+            container.clear()

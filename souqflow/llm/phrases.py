@@ -1,118 +1,191 @@
 """Phrase collocation mining: which words stand together more than chance has it.
 
-Phrases are counted length by length. Inside a task a HAT-trie holds the
-counts; what exceeds its memory leaves as sorted runs. Spark brings the runs
-together by prefix (the first two words) and adds them up.
-
-A phrase is at most as frequent as the phrases inside it. So a pass counts only
-phrases whose first and last words, one fewer each, were frequent in the pass
-before. Tasks know these from a bitmap of fixed size: with many frequent
-phrases it lets more rare ones through, which the exact totals then drop.
+Exact counts come from HAT-tries, one per language and phrase length, inside
+each task. What exceeds their memory leaves as sorted runs; Spark brings the
+runs together by prefix (the first two words) and adds them up.
+
+Most phrases of a corpus are far too rare to matter, so a sieve goes first. It
+adds up counts of hashed phrases, length by length, and a phrase is hashed only
+if the two phrases inside it, one word shorter, were frequent. What is frequent
+stands in a bitmap of fixed size. A collision or a crowded bitmap lets rare
+phrases through to the tries, whose exact totals then drop them.
 """
 
 from __future__ import annotations
 
-from array import array
+from collections.abc import Iterator
+from itertools import compress
 from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souqflow.llm.batches import Scratch, pieces, raw_bytes
 from souqflow.llm.hat_trie import HatTrie
 
+SPACE, END = 0x20, 0xFF
 #: Lower case, and one sign (no UTF-8 text holds it) for all that ends a piece.
-SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\xff" * 10)
+SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + bytes([END]) * 10)
 #: Bits of the bitmap of frequent phrases; a power of two.
 BITMAP_BITS = 1 << 27
-#: Phrases and words that a task holds before it spills.
-MOST_PHRASES, MOST_WORDS = 1 << 19, 1 << 19
-TEXT_AT_ONCE = 4 << 20
-ROWS_AT_ONCE = 1 << 16
-TURN = 7
+#: Phrases and words that a task holds before it spills, and codes it adds up at once.
+MOST_PHRASES, MOST_WORDS, MOST_CODES = 1 << 19, 1 << 19, 1 << 21
+TEXT_AT_ONCE = 2 << 20
+#: An odd number and its inverse modulo 2^64, for hashing words in one sweep.
+BASE = 0x9E3779B97F4A7C15
+UNBASE = pow(BASE, -1, 1 << 64)
+
+
+def _texts(batches, at_once: int) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language in a piece of a batch, with `SIGNS` applied."""
+    for batch in batches:
+        for piece in pieces(batch, "text", at_once):
+            texts: dict[str, list[bytes]] = {}
+            for lang, text in zip(piece.column("lang").to_pylist(), raw_bytes(piece.column("text"))):
+                texts.setdefault(lang, []).append(text or b"")
+            for lang, some in texts.items():
+                yield lang, b"\n".join(some).translate(SIGNS)
+
+
+class Hasher:
+    """Hashes all words of a text at once."""
+
+    def __init__(self):
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def words(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each word, and whether the next word is in the same piece."""
+        signs = np.frombuffer(text, np.uint8)
+        if len(signs) >= len(self.powers):
+            steps = np.full(2 * len(signs) + 1, BASE, np.uint64), np.full(2 * len(signs) + 1, UNBASE, np.uint64)
+            self.powers, self.inverses = map(np.cumprod, steps)
+        inside = np.r_[False, (signs != SPACE) & (signs != END), False]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.r_[np.uint64(0), np.cumsum((signs + np.uint64(1)) * self.powers[: len(signs)])]
+        hashed = (sums[ends] - sums[starts]) * self.inverses[starts]
+        hashed = (hashed ^ (hashed >> np.uint64(32))) * np.uint64(BASE)
+        piece = np.cumsum(signs == END)[starts] if len(starts) else starts
+        return hashed ^ (hashed >> np.uint64(29)), np.r_[piece[1:] == piece[:-1], False][: len(starts)]
+
+
+def codes(hashed: np.ndarray, joined: np.ndarray, lang: str, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A code for the phrase of `length` words that starts at each word, and
+    whether that phrase lies in one piece (all but the last few places)."""
+    code, whole = hashed, np.ones(len(hashed), bool)
+    for i in range(1, length):
+        code = ((code[:-1] << np.uint64(7)) | (code[:-1] >> np.uint64(57))) ^ hashed[i:]
+        whole = whole[:-1] & joined[i - 1 : len(joined) - 1]
+    return code ^ np.uint64(xxhash.xxh64_intdigest(f"{length} {lang}".encode())), whole
+
+
+def marked(code: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    at = code & np.uint64(8 * len(bitmap) - 1)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _sieve(lengths: list[int], sent, most_codes: int):
+    """Adds up the codes of phrases that may be frequent."""
+
+    def run(batches):
+        hasher, found, held = Hasher(), [], 0
+
+        def added():
+            code, counts = np.unique(np.concatenate(found), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(counts)], names=["code", "f"])
+
+        for lang, text in _texts(batches, TEXT_AT_ONCE):
+            hashed, joined = hasher.words(text)
+            for length in lengths:
+                code, whole = codes(hashed, joined, lang, length)
+                if sent is not None:
+                    inner, _ = codes(hashed, joined, lang, length - 1)
+                    inner = marked(inner, np.frombuffer(sent.value, np.uint8))
+                    whole = whole & inner[:-1] & inner[1:]
+                found.append(code[whole])
+                held += len(found[-1])
+            if held > most_codes:
+                yield added()
+                found, held = [], 0
+        if found:
+            yield added()
+
+    return run
 
 
 class Words(dict):
-    """Numbers words from 1 as they come; 0 is the end of a piece."""
+    """Numbers words as they come."""
 
     def __init__(self):
-        self.listed, self.hashes, self.next = [b"\xff"], array("Q", [0]), numbers(1).__next__
-        self[b"\xff"] = 0
+        self.listed, self.next = [], numbers().__next__
 
     def __missing__(self, word: bytes) -> int:
         self.listed.append(word)
-        self.hashes.append(xxhash.xxh64_intdigest(word, 42))
         self[word] = number = self.next()
         return number
 
 
-def open_places(ids: np.ndarray, hashes: np.ndarray, length: int, salt: int, bitmap: np.ndarray | None) -> np.ndarray:
-    """Where phrases of `length` words start that may be frequent."""
-    inside = ids > 0
-    if bitmap is None:
-        return np.flatnonzero(inside)
-    hashed = hashes[ids]
-    code, whole = hashed, inside
-    for i in range(1, length - 1):
-        code = ((code[:-1] << np.uint64(TURN)) | (code[:-1] >> np.uint64(64 - TURN))) ^ hashed[i:]
-        whole = whole[:-1] & inside[i:]
-    at = (code ^ np.uint64(salt)) & np.uint64(8 * len(bitmap) - 1)
-    known = whole & ((bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-    return np.flatnonzero(known[:-1] & known[1:])
-
+def _counter(max_words: int, sent, most_phrases: int, most_words: int):
+    """Counts the phrases that the sieve left, as text; a null phrase stands
+    for all words of the language."""
 
-def _counter(length: int, sent, most_phrases: int, most_words: int):
     def run(batches):
-        words, trie, langs = Words(), HatTrie(), {}
-
-        def rows(keep: int):
-            names = list(langs)
-            for ids, counts in trie.spill(keep):
-                for i in range(0, len(ids), ROWS_AT_ONCE):
-                    part = ids[i : i + ROWS_AT_ONCE]
-                    columns = [map(words.listed.__getitem__, part[:, c].tolist()) for c in range(1, length + 1)]
-                    phrases = pa.array(list(map(b" ".join, zip(*columns))), pa.binary()).cast(pa.string())
-                    lang = pa.array([names[x] for x in part[:, 0].tolist()], pa.string())
-                    yield pa.RecordBatch.from_arrays([lang, phrases, pa.array(counts[i : i + ROWS_AT_ONCE])], names=["lang", "phrase", "f"])
-
-        bitmap = None if sent is None else np.frombuffer(sent.value, np.uint8)
-        for batch in batches:
-            for piece in pieces(batch, "text", TEXT_AT_ONCE):
-                texts: dict[str, list[bytes]] = {}
-                for lang, text in zip(piece.column("lang").to_pylist(), raw_bytes(piece.column("text"))):
-                    texts.setdefault(lang, []).append(text or b"")
-                for lang, some in texts.items():
-                    number = langs.setdefault(lang, len(langs))
-                    # No sign that ends a piece is left inside a word, so \xff stands alone.
-                    found = b"\n".join([*some, b""]).translate(SIGNS).replace(b"\xff", b" \xff ").split()
-                    ids = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
-                    hashes = np.array(words.hashes, np.uint64)
-                    at = open_places(ids, hashes, length, xxhash.xxh64_intdigest(lang.encode(), 42), bitmap)
-                    trie.add(np.column_stack([np.full(len(at), number), *(ids[at + i] for i in range(length))]))
-                if len(words) > most_words:
-                    yield from rows(0)
-                    words, trie = Words(), HatTrie()
-                elif trie.size > most_phrases:
-                    yield from rows(most_phrases // 2)
-        yield from rows(0)
+        hasher, words, totals = Hasher(), Words(), {}
+        tries: dict[tuple[str, int], HatTrie] = {}
+
+        def spilled(keep: float):
+            """Sorted runs, until the share `keep` of each trie is left."""
+            for (lang, _), trie in tries.items():
+                for ids, counts in trie.spill(int(trie.size * keep)):
+                    columns = [map(words.listed.__getitem__, column) for column in ids.T.tolist()]
+                    yield out([lang], list(map(b" ".join, zip(*columns))), counts)
+
+        def out(langs, phrases, counts):
+            langs = pa.array(langs * (len(phrases) // len(langs)), pa.string())
+            return pa.RecordBatch.from_arrays([langs, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)], names=["lang", "phrase", "f"])
+
+        bitmap = np.frombuffer(sent.value, np.uint8)
+        for lang, text in _texts(batches, TEXT_AT_ONCE):
+            hashed, joined = hasher.words(text)
+            totals[lang] = totals.get(lang, 0) + len(hashed)
+            starts, needed = [], np.zeros(len(hashed), bool)
+            for length in range(1, max_words + 1):
+                code, whole = codes(hashed, joined, lang, length)
+                starts.append(np.flatnonzero(whole & marked(code, bitmap)))
+                needed[starts[-1]] = True
+            for length, at in enumerate(starts, 1):
+                for i in range(1, length):
+                    needed[at + i] = True
+            found = compress(text.replace(b"\xff", b" ").split(), needed.tolist())
+            ids = np.zeros(len(hashed), np.int32)
+            ids[needed] = np.fromiter(map(words.__getitem__, found), np.int32, np.count_nonzero(needed))
+            for length, at in enumerate(starts, 1):
+                if len(at):
+                    trie = tries.setdefault((lang, length), HatTrie(length))
+                    trie.add(np.column_stack([ids[at + i] for i in range(length)]))
+            if len(words) > most_words:
+                yield from spilled(0)
+                words, tries = Words(), {}
+            elif sum(trie.size for trie in tries.values()) > most_phrases:
+                yield from spilled(0.5)
+        yield from spilled(0)
+        if totals:
+            yield out(list(totals), [None] * len(totals), np.array(list(totals.values())))
 
     return run
 
 
-def _bitmap(frequent: DataFrame, bits: int) -> bytes:
-    """One bit for each hashed phrase; `bits` / 8 bytes, whatever their number."""
-    turned = lambda h: F.shiftleft(h, TURN).bitwiseOR(F.shiftrightunsigned(h, 64 - TURN))
-    code = F.aggregate(F.transform(F.split("phrase", " "), lambda w: F.xxhash64(w)), F.lit(0).cast("long"), lambda h, x: turned(h).bitwiseXOR(x))
-    place = F.xxhash64("lang").bitwiseXOR(code).bitwiseAND(F.lit(bits - 1)) + 1
+def _mark(bitmap: bytearray, frequent: DataFrame) -> None:
+    """Set the bit of each code. What comes to the driver has the bitmap's size, however many codes there are."""
+    place = F.col("code").bitwiseAND(F.lit(8 * len(bitmap) - 1)) + 1
     parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = bytearray(bits // 8)
     for row in parts.toLocalIterator():
         start = (row.part - 1) * len(row.bits)
-        out[start : start + len(row.bits)] = row.bits
-    return bytes(out)
+        old = int.from_bytes(bitmap[start : start + len(row.bits)], "big")
+        bitmap[start : start + len(row.bits)] = (old | int.from_bytes(row.bits, "big")).to_bytes(len(row.bits), "big")
 
 
 def count_phrases(
@@ -122,6 +195,7 @@ def count_phrases(
     bitmap_bits: int = BITMAP_BITS,
     most_phrases: int = MOST_PHRASES,
     most_words: int = MOST_WORDS,
+    most_codes: int = MOST_CODES,
 ) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases that occur `min_count` times in a language.
 
@@ -131,23 +205,19 @@ def count_phrases(
     `length` (words) and `f`, and per language its number of words `n`.
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "phrases")
-    frequent, totals, sent = None, None, None
-    for length in range(1, max_words + 1):
-        runs = rows.mapInArrow(_counter(length, sent, most_phrases, most_words), "lang string, phrase string, f bigint")
-        prefix = F.substring_index("phrase", " ", 2).alias("prefix")
-        counted = runs.select("lang", prefix, "phrase", "f").repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("f").alias("f"))
-        if length == 1:
-            counted = scratch.keep(counted, "words")
-            totals = scratch.keep(counted.groupBy("lang").agg(F.sum("f").alias("n")), "totals")
-        found = counted.filter(F.col("f") >= min_count).select("lang", "phrase", F.lit(length).alias("length"), "f")
-        found = scratch.keep(found, f"length_{length}")
-        frequent = found if frequent is None else frequent.union(found)
+    context, bitmap, sent = docs.sparkSession.sparkContext, bytearray(bitmap_bits // 8), None
+    for lengths in [[1, 2][:max_words], *([n] for n in range(3, max_words + 1))]:
+        coded = rows.mapInArrow(_sieve(lengths, sent, most_codes), "code bigint, f bigint")
+        _mark(bitmap, coded.repartition("code").groupBy("code").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count))
         if sent is not None:
             sent.unpersist()
-        if length < max_words:
-            sent = spark.sparkContext.broadcast(_bitmap(found, bitmap_bits))
-    return frequent, totals
+        sent = context.broadcast(bytes(bitmap))
+    runs = rows.mapInArrow(_counter(max_words, sent, most_phrases, most_words), "lang string, phrase string, f bigint")
+    runs = runs.select("lang", F.substring_index("phrase", " ", 2).alias("prefix"), "phrase", "f")
+    counted = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("f").alias("f"))
+    frequent = counted.filter((F.col("f") >= min_count) | F.col("phrase").isNull()).select("lang", "phrase", "f")
+    frequent = Scratch(docs.sparkSession, "phrases").keep(frequent.withColumn("length", F.size(F.split("phrase", " "))), "counts")
+    return frequent.filter("phrase is not null"), frequent.filter("phrase is null").select("lang", F.col("f").alias("n"))
 
 
 def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, top: int = 2000, covered_pct: int = 100, **limits: int) -> DataFrame:
@@ -183,4 +253,3 @@ def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, top:
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = left.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-

@@ -54,7 +54,7 @@ def rows():
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"bitmap_bits": 1 << 15, "most_phrases": 500, "most_words": 400}],
+    [{}, {"bitmap_bits": 1 << 15, "most_phrases": 500, "most_words": 400, "most_codes": 3000}],
     ids=["in memory", "spilling, with a crowded bitmap"],
 )
 def test_equals_nested_loops(spark, rows, limits):
@@ -77,7 +77,7 @@ def test_empty_table(spark):
 
 def test_trie_bursts_and_spills_sorted_runs():
     rng = np.random.default_rng(4)
-    trie, expected, found = HatTrie(burst=20), Counter(), Counter()
+    trie, expected, found = HatTrie(4, burst=20), Counter(), Counter()
     for keep in [400] * 30 + [0]:
         rows = rng.zipf(1.3, (200, 4)).clip(0, 50)
         trie.add(rows)
