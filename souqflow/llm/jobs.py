@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqflow.llm import byte_bpe, decontaminate, html_text, language, lines, nearest, personal_data, phrases, quality, simhash
+from souqflow.llm import byte_bpe, decontaminate, html_text, language, lexical, lines, nearest, personal_data, phrases, quality, simhash
 from souqflow.llm import url_reputation as urls
 from souqflow.llm.batches import table
 
@@ -139,3 +139,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return phrases.collocations(table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return lexical.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

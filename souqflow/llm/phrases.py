@@ -5,9 +5,9 @@ each task. What exceeds their memory leaves as sorted runs; Spark brings the
 runs together by prefix (the first two words) and adds them up.
 
 Most phrases of a corpus are far too rare to matter, so a sieve goes first. It
-adds up counts of hashed phrases, length by length, and a phrase is hashed only
-if the two phrases inside it, one word shorter, were frequent. What is frequent
-stands in a bitmap of fixed size. A collision or a crowded bitmap lets rare
+adds up counts of hashed phrases of up to three words and marks the frequent
+ones in a bitmap of fixed size. A longer phrase is counted only if all phrases
+of three words inside it are marked. A collision or a crowded bitmap lets rare
 phrases through to the tries, whose exact totals then drop them.
 """
 
@@ -33,6 +33,8 @@ SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abc
 BITMAP_BITS = 1 << 27
 #: Phrases and words that a task holds before it spills, and codes it adds up at once.
 MOST_PHRASES, MOST_WORDS, MOST_CODES = 1 << 19, 1 << 19, 1 << 21
+#: Longest phrases that the sieve adds up.
+SIEVED = 3
 TEXT_AT_ONCE = 2 << 20
 #: An odd number and its inverse modulo 2^64, for hashing words in one sweep.
 BASE = 0x9E3779B97F4A7C15
@@ -83,6 +85,7 @@ def codes(hashed: np.ndarray, joined: np.ndarray, lang: str, length: int) -> tup
 
 
 def marked(code: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Which codes have their bit set."""
     at = code & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
@@ -134,10 +137,13 @@ def _counter(max_words: int, sent, most_phrases: int, most_words: int):
 
     def run(batches):
         hasher, words, totals = Hasher(), Words(), {}
+        single: dict[str, np.ndarray] = {}  # counts by word id
         tries: dict[tuple[str, int], HatTrie] = {}
 
         def spilled(keep: float):
-            """Sorted runs, until the share `keep` of each trie is left."""
+            """Sorted runs, until the share `keep` of each trie is left; with none left, single words too."""
+            for lang, counts in [] if keep else single.items():
+                yield out([lang], words.listed[: len(counts)], counts)
             for (lang, _), trie in tries.items():
                 for ids, counts in trie.spill(int(trie.size * keep)):
                     columns = [map(words.listed.__getitem__, column) for column in ids.T.tolist()]
@@ -151,24 +157,29 @@ def _counter(max_words: int, sent, most_phrases: int, most_words: int):
         for lang, text in _texts(batches, TEXT_AT_ONCE):
             hashed, joined = hasher.words(text)
             totals[lang] = totals.get(lang, 0) + len(hashed)
-            starts, needed = [], np.zeros(len(hashed), bool)
+            kept = []
             for length in range(1, max_words + 1):
-                code, whole = codes(hashed, joined, lang, length)
-                starts.append(np.flatnonzero(whole & marked(code, bitmap)))
-                needed[starts[-1]] = True
-            for length, at in enumerate(starts, 1):
-                for i in range(1, length):
-                    needed[at + i] = True
+                inner = kept[-1][:-1] & kept[-1][1:] if kept else True
+                if length <= SIEVED:
+                    code, whole = codes(hashed, joined, lang, length)
+                    inner = inner & whole & marked(code, bitmap)
+                kept.append(inner)
+            needed = kept[0]
             found = compress(text.replace(b"\xff", b" ").split(), needed.tolist())
             ids = np.zeros(len(hashed), np.int32)
             ids[needed] = np.fromiter(map(words.__getitem__, found), np.int32, np.count_nonzero(needed))
-            for length, at in enumerate(starts, 1):
+            counts = np.bincount(ids[needed], minlength=len(words))
+            before = single.get(lang, counts[:0])
+            counts[: len(before)] += before
+            single[lang] = counts
+            for length in range(2, max_words + 1):
+                at = np.flatnonzero(kept[length - 1])
                 if len(at):
                     trie = tries.setdefault((lang, length), HatTrie(length))
                     trie.add(np.column_stack([ids[at + i] for i in range(length)]))
             if len(words) > most_words:
                 yield from spilled(0)
-                words, tries = Words(), {}
+                words, single, tries = Words(), {}, {}
             elif sum(trie.size for trie in tries.values()) > most_phrases:
                 yield from spilled(0.5)
         yield from spilled(0)
@@ -206,9 +217,11 @@ def count_phrases(
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     context, bitmap, sent = docs.sparkSession.sparkContext, bytearray(bitmap_bits // 8), None
-    for lengths in [[1, 2][:max_words], *([n] for n in range(3, max_words + 1))]:
+    # As many parts as keep a part's table of codes small; codes grow with the input.
+    parts = max(8 * rows.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    for lengths in ([1, 2], [SIEVED]):
         coded = rows.mapInArrow(_sieve(lengths, sent, most_codes), "code bigint, f bigint")
-        _mark(bitmap, coded.repartition("code").groupBy("code").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count))
+        _mark(bitmap, coded.repartition(parts, "code").groupBy("code").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count))
         if sent is not None:
             sent.unpersist()
         sent = context.broadcast(bytes(bitmap))
