@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souqflow.llm import byte_bpe, decontaminate, html_text, language, lexical, lines, nearest, personal_data, phrases, quality, simhash
+from souqflow.llm import byte_bpe, decontaminate, html_text, language, lexical, lines, nearest, personal_data, phrases, quality, sharding, simhash
 from souqflow.llm import url_reputation as urls
 from souqflow.llm.batches import table
 
@@ -144,3 +144,14 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best documents for each benchmark item."""
     return lexical.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, equal texts together."""
+    docs = table(spark, data_dir, "documents")
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    # The text itself needn't move; its size, digest and group are known at the scan.
+    placed = sharding.shard_documents(docs.select("doc_id", "text", crc))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
