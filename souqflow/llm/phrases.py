@@ -5,10 +5,10 @@ each task. What exceeds their memory leaves as sorted runs; Spark brings the
 runs together by prefix (the first two words) and adds them up.
 
 Most phrases of a corpus are far too rare to matter, so a sieve goes first. It
-adds up counts of hashed phrases of up to three words and marks the frequent
-ones in a bitmap of fixed size. A longer phrase is counted only if all phrases
-of three words inside it are marked. A collision or a crowded bitmap lets rare
-phrases through to the tries, whose exact totals then drop them.
+adds up counts of hashed phrases, length by length, and marks the frequent
+ones in a bitmap of fixed size. A phrase is hashed only if the two phrases
+inside it, one word shorter, are marked. A collision or a crowded bitmap lets
+rare phrases through to the tries, whose exact totals then drop them.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abc
 BITMAP_BITS = 1 << 27
 #: Phrases and words that a task holds before it spills, and codes it adds up at once.
 MOST_PHRASES, MOST_WORDS, MOST_CODES = 1 << 19, 1 << 19, 1 << 21
-#: Longest phrases that the sieve adds up.
-SIEVED = 3
 TEXT_AT_ONCE = 2 << 20
 #: An odd number and its inverse modulo 2^64, for hashing words in one sweep.
 BASE = 0x9E3779B97F4A7C15
@@ -159,11 +157,9 @@ def _counter(max_words: int, sent, most_phrases: int, most_words: int):
             totals[lang] = totals.get(lang, 0) + len(hashed)
             kept = []
             for length in range(1, max_words + 1):
-                inner = kept[-1][:-1] & kept[-1][1:] if kept else True
-                if length <= SIEVED:
-                    code, whole = codes(hashed, joined, lang, length)
-                    inner = inner & whole & marked(code, bitmap)
-                kept.append(inner)
+                code, whole = codes(hashed, joined, lang, length)
+                inner = kept[-1][:-1] & kept[-1][1:] if kept else whole
+                kept.append(inner & whole & marked(code, bitmap))
             needed = kept[0]
             found = compress(text.replace(b"\xff", b" ").split(), needed.tolist())
             ids = np.zeros(len(hashed), np.int32)
@@ -219,7 +215,7 @@ def count_phrases(
     context, bitmap, sent = docs.sparkSession.sparkContext, bytearray(bitmap_bits // 8), None
     # As many parts as keep a part's table of codes small; codes grow with the input.
     parts = max(8 * rows.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    for lengths in ([1, 2], [SIEVED]):
+    for lengths in ([1, 2], *([length] for length in range(3, max_words + 1))):
         coded = rows.mapInArrow(_sieve(lengths, sent, most_codes), "code bigint, f bigint")
         _mark(bitmap, coded.repartition(parts, "code").groupBy("code").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count))
         if sent is not None:
