@@ -57,6 +57,20 @@ def resume_clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_report(clean_dataset(spark, data_dir, reuse=True))
 
 
+def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the six raw tables from their CSV exports `<table>_raw.csv` (files
+    or folders of files), and report the counts of clean_retail_dataset and the
+    number of missing values that the exports held."""
+    ds = clean_dataset(spark, data_dir, reuse=False, fmt="csv")
+
+    def missing(table: str) -> DataFrame:
+        nulls = [F.count_if(F.col(c).isNull()) for c in RAW_SCHEMAS[table].names]
+        raw = spark.read.parquet(f"{ds.run_dir}/raw/{table}")
+        return raw.agg(reduce(lambda a, b: a + b, nulls).alias("missing_values")).withColumn("table_name", F.lit(table))
+
+    return cleaning_report(ds).join(_union([missing(t) for t in RAW_SCHEMAS]), "table_name")
+
+
 def ingest_custom_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the six raw tables and the department list as user uploads."""
     paths = [table_path(data_dir, t) for t in RAW_SCHEMAS] + [

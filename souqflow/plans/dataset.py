@@ -90,10 +90,13 @@ def run_cleaning(
     `enriched/sales` (clean order lines joined once to products and stores).
     Products are cleaned before sales, which are priced against the clean
     catalogue. All raw schemas are checked before any work starts.
-    Independent tables are written by concurrent Spark jobs.
+    Independent tables are written by concurrent Spark jobs. CSV exports are
+    parsed once and written typed to `raw/<table>` first.
     """
     run_time = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     raw = read_all_raw(spark, data_dir, fmt)
+    if fmt == "csv":
+        raw = {t: stage(df, f"{out_dir}/raw/{t}") for t, df in raw.items()}
     annotate = {
         "products": cleaning.annotate_products,
         "stores": cleaning.annotate_stores,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from souqflow.operators import cleaning
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS
-from souqflow.sources.raw import cast_to, check_columns, with_row_ordinal
+from souqflow.sources.raw import cast_to, check_columns, load, with_row_ordinal
 
 # Name fragments that pick a table's kind, in the order they are tried.
 KIND_BY_FRAGMENT = (
@@ -50,8 +50,7 @@ def _format_of(path: str) -> str:
 
 def _read(spark: SparkSession, path: str, rename: dict[str, str] | None) -> tuple[DataFrame, str]:
     fmt = _format_of(path)
-    reader = spark.read.option("header", True) if fmt == "csv" else spark.read
-    df = reader.format(fmt).load(path)
+    df = load(spark, path, fmt)
     if rename:
         df = df.withColumnsRenamed(rename)
     return df, fmt
@@ -91,8 +90,7 @@ def ingest_custom_tables(
     for name, kind, path in entries:
         df, fmt = _read(spark, path, mapping.get(name))
         if kind == "passthrough":
-            out = df
-            inp = df
+            inp = out = df.drop("_row") if fmt == "csv" else df
         else:
             inp = _conform(df, kind, name, fmt)
             if kind == "products":

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from souqflow.config import NA_TOKENS
 from souqflow.schemas import RAW_SCHEMAS, REFERENCE_SCHEMAS
+from souqflow.sources.csv_records import read_csv_records
 
 # Largest number of files whose row offsets are broadcast to the scan; beyond
 # it the offsets are joined with a shuffle.
@@ -33,10 +34,18 @@ def table_path(data_dir: str, name: str, suffix: str = "_raw", fmt: str = "parqu
     return f"{data_dir.rstrip('/')}/{name}{suffix}.{fmt}"
 
 
-def _reader(spark: SparkSession, fmt: str):
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False)
-    return spark.read
+def load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """A table as stored. CSV fields are text, missing-value tokens null, and
+    `_row` is the record's position."""
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    df = read_csv_records(spark, path)
+    return df.select(*[token_to_null(F.col(f"`{c}`")).alias(c) for c in df.columns if c != "_row"], "_row")
+
+
+def token_to_null(text: Column) -> Column:
+    """Text that is exactly a missing-value token, as null."""
+    return F.when(~text.isin(*NA_TOKENS), text)
 
 
 def cast_to(col: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -47,7 +56,7 @@ def cast_to(col: Column, source: T.DataType, target: T.DataType) -> Column:
         target, (T.IntegerType, T.LongType, T.DoubleType, T.DecimalType)
     ):
         # Text such as '5.0' is read through a double so it still becomes 5.
-        return col.try_cast("double").cast(target)
+        return col.try_cast("double").try_cast(target)
     if isinstance(source, T.StringType) and isinstance(target, T.BooleanType):
         return F.lower(col).try_cast("boolean")
     return col.cast(target)
@@ -69,7 +78,7 @@ def read_declared(
     rename: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read one table file (or folder) and conform it to `schema` by column name."""
-    df = _reader(spark, fmt).format(fmt).load(path)
+    df = load(spark, path, fmt)
     if rename:
         df = df.withColumnsRenamed(rename)
     check_columns(name, df.columns, schema)
@@ -89,7 +98,7 @@ def with_row_ordinal(df: DataFrame, cols: list[Column], fmt: str = "parquet") ->
     the number of files is small enough.
     """
     if fmt == "csv":
-        return _csv_row_ordinal(df, cols)
+        return df.select(*cols, "_row")
     scan = df.select(
         *cols,
         F.col("_metadata.file_path").alias("_file"),
@@ -110,33 +119,6 @@ def with_row_ordinal(df: DataFrame, cols: list[Column], fmt: str = "parquet") ->
     )
 
 
-def _csv_row_ordinal(df: DataFrame, cols: list[Column]) -> DataFrame:
-    """Row positions for text files, which carry no row index: each file split
-    is identified by (file, block start); rows of a split have consecutive
-    monotonically increasing ids; split sizes are prefix-summed in file order.
-    The offsets (one row per split) are broadcast when their count is small."""
-    scan = df.select(
-        *cols,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    splits = scan.groupBy("_file", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
-    order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_file", "_block", "_first", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset")
-    )
-    if offsets.count() <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return (
-        scan.join(offsets, ["_file", "_block"])
-        .withColumn("_row", F.col("_offset") + F.col("_mid") - F.col("_first"))
-        .drop("_file", "_block", "_mid", "_first", "_offset")
-    )
-
-
 def read_raw(
     spark: SparkSession,
     data_dir: str,
@@ -147,16 +129,17 @@ def read_raw(
 ) -> DataFrame:
     """Read `<table>_raw` from `data_dir` with its declared schema.
 
-    With `na_tokens`, and always for CSV, text cells holding a missing-value token ('NULL', 'NaN',
-    'n/a', ...) and numeric NaN become null, as a CSV reader would make them.
+    With `na_tokens`, text cells holding a missing-value token ('NULL', 'NaN',
+    'n/a', ...) and numeric NaN become null, as they always are in CSV.
     """
     schema = RAW_SCHEMAS[table]
     df = read_declared(
         spark, table_path(data_dir, table, "_raw", fmt), table, schema, fmt, with_row
     )
     if with_row:
-        df = spread(df, _reader(spark, fmt).format(fmt).load(table_path(data_dir, table, "_raw", fmt)))
-    if na_tokens or fmt == "csv":
+        scan = "text" if fmt == "csv" else fmt
+        df = spread(df, spark.read.format(scan).load(table_path(data_dir, table, "_raw", fmt)))
+    if na_tokens:
         df = null_tokens(df, schema)
     return df
 
@@ -178,7 +161,7 @@ def null_tokens(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.when(c.isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(c)
+            c = token_to_null(c)
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(F.isnan(c), F.lit(None).cast(f.dataType)).otherwise(c)
         out.append(c.alias(f.name))
@@ -196,5 +179,5 @@ def read_reference(spark: SparkSession, data_dir: str, table: str, fmt: str = "p
 def read_all_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read the six raw tables, checking every schema before any job starts."""
     for t, schema in RAW_SCHEMAS.items():
-        check_columns(t, _reader(spark, fmt).format(fmt).load(table_path(data_dir, t, "_raw", fmt)).columns, schema)
+        check_columns(t, spark.read.option("header", True).format(fmt).load(table_path(data_dir, t, "_raw", fmt)).columns, schema)
     return {t: read_raw(spark, data_dir, t, True, fmt) for t in RAW_SCHEMAS}
