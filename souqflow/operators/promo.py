@@ -93,16 +93,20 @@ def baseline_demand(sales: DataFrame) -> DataFrame:
 def uplift(discount: Column, city: Column, channel: Column, category: Column) -> Column:
     """min(3, (1 + 1.2 d/100 (1 - d/200)) * sqrt(channel x category x city factor));
     an unknown or null member has factor 1."""
+    d = discount.cast("double")
+    base = F.lit(1.0) + F.lit(UPLIFT_DISCOUNT_SLOPE) * d / 100.0 * (F.lit(1.0) - d / 200.0)
+    return F.least(F.lit(UPLIFT_CAP), base * member_uplift(city, channel, category))
+
+
+def member_uplift(city: Column, channel: Column, category: Column) -> Column:
+    """The part of the uplift that doesn't depend on the discount."""
 
     def factor(mapping: dict, member: Column) -> Column:
         return F.coalesce(F.try_element_at(literal_map(mapping), member), F.lit(1.0))
 
-    d = discount.cast("double")
-    base = F.lit(1.0) + F.lit(UPLIFT_DISCOUNT_SLOPE) * d / 100.0 * (F.lit(1.0) - d / 200.0)
-    scale = F.sqrt(
+    return F.sqrt(
         factor(CHANNEL_UPLIFT, channel) * factor(CATEGORY_UPLIFT, category) * factor(CITY_UPLIFT, city)
     )
-    return F.least(F.lit(UPLIFT_CAP), base * scale)
 
 
 def uplift_table(scenarios: DataFrame) -> DataFrame:
@@ -152,7 +156,8 @@ def demand_stock_join(
     )
 
 
-def _scope_keys() -> Column:
+def scope_keys() -> Column:
+    """The eight scopes a row belongs to: each attribute as itself or `All`."""
     variants = []
     for pick in product((True, False), repeat=3):
         variants.append(
@@ -170,7 +175,7 @@ def promo_projection(demand: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Per scenario and in-scope (product, store): projected demand, units
     sold, revenue, cost, margin, discount spend and stockout risk. Also keeps
     the scenario's inputs (for violations and summaries)."""
-    offered = demand.select("*", F.inline(_scope_keys()))
+    offered = demand.select("*", F.inline(scope_keys()))
     scen = scenarios.select(
         "scenario_id",
         F.col("discount_pct").cast("double").alias("_d"),

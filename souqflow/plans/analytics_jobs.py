@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from souqflow.config import DEFAULT_DATE_END, DEFAULT_DATE_START
 from souqflow.functions.formatting import format_money_short, format_percent
-from souqflow.operators import approx, audit, kpis, reports
+from souqflow.operators import approx, audit, kpis, reports, stock_history
 from souqflow.operators.model import (
     broadcast_if_small,
     NO_FILTERS,
@@ -479,6 +479,17 @@ def stock_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product ran out in a store, for how long, and whether it still is out."""
+    return stock_history.stockout_episodes(clean_dataset(spark, data_dir).clean["inventory"])
+
+
+def stock_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock last reported before each paid order, and orders that sold more than was there."""
+    clean = clean_dataset(spark, data_dir).clean
+    return stock_history.stock_at_order(clean["sales"], clean["inventory"])
+
+
 def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that clean sales or stock rows use but no clean master table holds."""
     ds = clean_dataset(spark, data_dir)
