@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souqflow.plans.workspace import new_run_id, stage, work_root
 
@@ -17,6 +18,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The `used` columns of `docs`, with all others in one struct, and the way
+    back to the columns as they were (followed by any given after the table).
+    So an operator's own columns never replace those of its input."""
+    others = [c for c in docs.columns if c not in used]
+    if not others:
+        return docs, lambda out, *more: out.select(*docs.columns, *more)
+    packed = docs.select(*used, F.struct(*(F.col(f"`{c}`") for c in others)).alias("_aside"))
+    back = [c if c in used else F.col("_aside").getField(c).alias(c) for c in docs.columns]
+    return packed, lambda out, *more: out.select(*back, *more)
+
+
 class Scratch:
     """A folder of its own for one run's intermediate tables, under the shared
     `spark.checkpoint.dir`. Writing a table there cuts lineage, so a lost

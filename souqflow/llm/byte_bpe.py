@@ -33,8 +33,10 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02c1"
 #: A coarser and faster cut, none of whose boundaries SPLIT lacks.
 RUNS = rf" ?[{LATIN}]++(?=[{SPACE}!-@\[-`{{-~]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-#: Words and runs a task remembers; with more, it forgets all and starts anew.
-KNOWN_WORDS = 1 << 20
+#: Bytes of words and runs a task remembers; with more, it forgets all and starts anew.
+KNOWN_BYTES = 96 << 20
+#: What a remembered word takes beside its characters and ids, about.
+ENTRY_BYTES = 200
 #: Bytes of text whose new words are encoded together; a longer text counts alone.
 TEXT_AT_ONCE = 4 << 20
 #: Token ids decoded together; a longer document counts alone.
@@ -119,31 +121,52 @@ def replay(words: list[bytes], table: SimpleNamespace) -> list[bytes]:
     return [packed[i:j] for i, j in zip(sizes.tolist(), sizes[1:].tolist())]
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "token_ids") -> DataFrame:
+def _spell(tokens: pa.Array, ids: pa.Array, ends: np.ndarray) -> pa.Array:
+    """The bytes that runs of token ids stand for; `ends` holds the first start and every end."""
+    # The bytes of all tokens in a row; only the bounds of the documents are new.
+    _, bounds, data = tokens.take(ids).buffers()
+    at = np.frombuffer(bounds, np.int32)[ends]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(at), data])
+
+
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Append the token ids (array of int) of every whole text. Null and empty
-    texts have none. Special tokens are ordinary text."""
+    texts have none. Special tokens are ordinary text. With `decoded`, also
+    append the bytes that the ids decode to, under that name; one step for
+    both holds the tokens in memory only once."""
     sent = docs.sparkSession.sparkContext.broadcast(merge_table(read_ranks(ranks_path)))
     known: dict[str, bytes] = {}  # packed token ids of words and of runs of words
+    held = [0]  # bytes of `known`, about
+
+    def remember(pairs):
+        for word, ids in pairs:
+            known[word] = ids
+            held[0] += ENTRY_BYTES + 2 * len(word) + len(ids)
 
     def compute(batch):
         split, cut = regex.compile(SPLIT).findall, re.compile(RUNS).findall
         found = [cut(value or "") for value in batch.column(text).to_pylist()]
         distinct = set().union(*found)
         fresh = [run for run in distinct if run not in known]
-        if len(known) + len(fresh) > KNOWN_WORDS:
+        if held[0] > KNOWN_BYTES:
             known.clear()
+            held[0] = 0
             fresh = list(distinct)
         inside = list(map(split, fresh))
         words = [word for word in set(chain.from_iterable(inside)) if word not in known]
         if words:
-            known.update(zip(words, replay([word.encode() for word in words], sent.value)))
-        known.update((run, b"".join(map(known.__getitem__, some))) for run, some in zip(fresh, inside) if len(some) > 1)
+            remember(zip(words, replay([word.encode() for word in words], sent.value)))
+        remember((run, b"".join(map(known.__getitem__, some))) for run, some in zip(fresh, inside) if len(some) > 1)
         values = [b"".join(map(known.__getitem__, some)) for some in found]
         offsets = np.cumsum([0, *map(len, values)]) // 4
         ids = np.frombuffer(b"".join(values), np.int32)
-        return {name: pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))}
+        out = {name: pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))}
+        if decoded:
+            out[decoded] = _spell(pa.array(sent.value.tokens, pa.binary()), pa.array(ids), offsets)
+        return out
 
-    return add_columns(docs, text, compute, f"`{name}` array<int>", TEXT_AT_ONCE)
+    added = f"`{name}` array<int>" + (f", `{decoded}` binary" if decoded else "")
+    return add_columns(docs, text, compute, added, TEXT_AT_ONCE)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -157,10 +180,7 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", name: st
             sizes = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy()
             for start, end in runs(sizes.tolist(), IDS_AT_ONCE):
                 part = batch.slice(start, end - start)
-                # The bytes of all tokens in a row; only the bounds of the documents are new.
-                _, bounds, data = tokens.take(part.column(ids).flatten()).buffers()
-                at = np.frombuffer(bounds, np.int32)[np.cumsum(np.r_[0, sizes[start:end]])]
-                values = pa.Array.from_buffers(pa.binary(), end - start, [None, pa.py_buffer(at), data])
+                values = _spell(tokens, part.column(ids).flatten(), np.cumsum(np.r_[0, sizes[start:end]]))
                 yield pa.RecordBatch.from_arrays([*map(part.column, schema.names[:-1]), values], names=schema.names)
 
     kept = encoded.drop(name)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souqflow.llm.batches import ASCII_LOWER, add_columns, raw_bytes
+from souqflow.llm.batches import ASCII_LOWER, add_columns, raw_bytes, set_aside
 from souqflow.llm.fm_index import FMIndex
 
 #: Lower-cases A-Z and turns every other ASCII character than 0-9 and a-z into a space.
@@ -161,7 +161,8 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
         rows = zip(raw_bytes(texts), batch.column("leak_spans").to_pylist())
         return {"text": pa.array([cut(t, s).decode() if s else None if t is None else t.decode() for t, s in rows], texts.type)}
 
-    found = find_leaks(docs, benchmark, window)
+    rows, restore = set_aside(docs, "text")
+    found = find_leaks(rows, benchmark, window)
     lost = F.expr("aggregate(leak_spans, 0L, (n, x) -> n + x.last - x.first + 1)")
     left = found.filter((F.size("leak_spans") == 0) | (lost < F.col("leak_words")))
-    return add_columns(left, "text", compute, "text string").select(*docs.columns)
+    return restore(add_columns(left, "text", compute, "text string"))

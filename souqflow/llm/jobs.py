@@ -59,10 +59,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and decoded bytes."""
-    path = byte_bpe.rank_file()
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode(docs, path).drop("text")
-    return byte_bpe.decode(encoded, path).select(
+    return byte_bpe.encode(docs, byte_bpe.rank_file(), decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " ").cast("binary"), 256).alias("ids_sha256"),

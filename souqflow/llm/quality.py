@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souqflow.llm.batches import Scratch, add_columns, raw_bytes
+from souqflow.llm.batches import Scratch, add_columns, raw_bytes, set_aside
 
 STATISTICS = [
     "log_bytes", "mean_word", "longest_word", "distinct_share", "repeat_share", "commonest_share",
@@ -155,7 +155,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "quality")
     stats = add_statistics(docs.select("doc_id", "text")).drop("text")
     model = train(_labelled(stats, labels, None, scratch))
-    return _scored(add_statistics(docs), model).filter("predicted = 1").select(*docs.columns)
+    rows, restore = set_aside(docs, "doc_id", "text")
+    return restore(_scored(add_statistics(rows), model).filter("predicted = 1"))
 
 
 def _labelled(stats: DataFrame, labels: DataFrame, may_learn: Column | None, scratch: Scratch) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souqflow.llm.batches import ASCII_LOWER, Scratch, add_columns, raw_bytes
+from souqflow.llm.batches import ASCII_LOWER, Scratch, add_columns, raw_bytes, set_aside
 from souqflow.llm.components import roots
 
 FAN = 8
@@ -218,8 +218,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     text. Rows that share it have the same text and so the same group.
     """
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "text")]
-    keyed = docs.withColumn("_row_key", F.unhex(F.sha2(F.concat_ws("\0", *parts), 256)))
+    rows, restore = set_aside(docs, "doc_id", "text")
+    keyed = rows.withColumn("_row_key", F.unhex(F.sha2(F.concat_ws("\0", *parts), 256)))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")
     _, rooted = _rooted(keyed.select("doc_id", "text", "_row_key"), order, shingle_words, max_bits)
     kept = rooted.groupBy("root").agg(F.min("least").alias("least")).select("least._row_key")
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+    return restore(keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]))
