@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqflow.llm import byte_bpe, decontaminate, lines, quality, simhash
-from souqflow.llm.batches import Scratch, table
+from souqflow.llm.batches import Scratch, set_aside, table
 
 
 def _recount(docs: DataFrame, like: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def distinct_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that three or more of them share; the one with
     the largest id keeps such a line. A text may end up empty."""
-    return _recount(lines.drop_repeated_lines(docs), docs)
+    rows, restore = set_aside(docs, "doc_id", "text")
+    return _recount(restore(lines.drop_repeated_lines(rows)), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +44,15 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document; `text` is what they decode to."""
-    path = byte_bpe.rank_file()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, path).drop("text"), path)
-    return decoded.withColumn("text", F.decode("decoded", "UTF-8")).select(*docs.columns, "token_ids")
+    """Documents with their `token_ids`; `text` is what the ids decode to, so a
+    null text becomes an empty one. A column of that name in the documents
+    stays, and the new one gets an underscore."""
+    name = "token_ids"
+    while name in docs.columns:
+        name += "_"
+    rows, restore = set_aside(docs, "text")
+    coded = byte_bpe.encode(rows, byte_bpe.rank_file(), decoded="decoded")
+    return restore(coded.withColumn("text", F.decode("decoded", "UTF-8")), F.col("token_ids").alias(name))
 
 
 STAGES = [
