@@ -37,8 +37,9 @@ RUNS = rf" ?[{LATIN}]++(?=[{SPACE}!-@\[-`{{-~]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^
 KNOWN_BYTES = 96 << 20
 #: What a remembered word takes beside its characters and ids, about.
 ENTRY_BYTES = 200
-#: Bytes of text whose new words are encoded together; a longer text counts alone.
-TEXT_AT_ONCE = 4 << 20
+#: Bytes of text that are looked up together (a longer text counts alone), and bytes
+#: of new words whose merges are replayed together: a replay takes some 150 bytes for each.
+TEXT_AT_ONCE, WORDS_AT_ONCE = 2 << 20, 1 << 20
 #: Token ids decoded together; a longer document counts alone.
 IDS_AT_ONCE = 1 << 20
 
@@ -154,8 +155,9 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "to
             fresh = list(distinct)
         inside = list(map(split, fresh))
         words = [word for word in set(chain.from_iterable(inside)) if word not in known]
-        if words:
-            remember(zip(words, replay([word.encode() for word in words], sent.value)))
+        coded = [word.encode() for word in words]
+        for start, end in runs(list(map(len, coded)), WORDS_AT_ONCE):
+            remember(zip(words[start:end], replay(coded[start:end], sent.value)))
         remember((run, b"".join(map(known.__getitem__, some))) for run, some in zip(fresh, inside) if len(some) > 1)
         values = [b"".join(map(known.__getitem__, some)) for some in found]
         offsets = np.cumsum([0, *map(len, values)]) // 4

@@ -24,6 +24,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark):
 def test_a_full_memory_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(byte_bpe, "KNOWN_BYTES", 1000)
     monkeypatch.setattr(byte_bpe, "TEXT_AT_ONCE", 2000)
+    monkeypatch.setattr(byte_bpe, "WORDS_AT_ONCE", 100)
     docs = spark.createDataFrame(documents(), SCHEMA).coalesce(1)
     for row in decode(encode(docs, rank_file()), rank_file()).collect():
         assert bytes(row.decoded).decode() == (row.text or "")
