@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from souqflow.config import DEFAULT_DATE_END, DEFAULT_DATE_START
 from souqflow.functions.formatting import format_money_short, format_percent
-from souqflow.operators import approx, audit, kpis, reports, stock_history
+from souqflow.operators import approx, audit, cubes, kpis, reports, stock_history
 from souqflow.operators.model import (
     broadcast_if_small,
     NO_FILTERS,
@@ -145,6 +145,21 @@ def monthly_business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.monthly_business_kpis(_enriched(spark, data_dir))
 
 
+def kpi_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily running totals, from which the finance KPIs of any date range and filter follow by subtraction."""
+    return cubes.kpi_running_totals(_enriched(spark, data_dir))
+
+
+def customer_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact customer KPIs for every choice of city, channel, category and brand."""
+    return cubes.customer_kpi_cube(_enriched(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers won in a month order again in later months."""
+    return cubes.customer_retention(clean_dataset(spark, data_dir).clean["sales"])
+
+
 def kpis_raw_vs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business KPIs of the raw tables (no repair at all) beside those of the
     clean tables."""
@@ -239,7 +254,10 @@ def kpi_dashboard(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, promo_budget: float | None = None
 ) -> DataFrame:
     """All six KPI families of one filter set as (family, metric, member, value, value_text)."""
-    ds = clean_dataset(spark, data_dir)
+    return _dashboard(clean_dataset(spark, data_dir), filters, promo_budget)
+
+
+def _dashboard(ds: CleanDataset, filters: Filters, promo_budget: float | None) -> DataFrame:
     en = enriched(ds)
     rows = filters.apply(en)
     inv = filters.apply_inventory(ds.clean["inventory"])
@@ -288,7 +306,14 @@ def kpi_scorecard(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS, promo_budget: float | None = None
 ) -> DataFrame:
     """Manager and executive cards, each graded good, warning or danger."""
-    dash = kpi_dashboard(spark, data_dir, filters, promo_budget).filter(F.col("member").isNull())
+    return scorecard(spark, clean_dataset(spark, data_dir), filters, promo_budget)
+
+
+def scorecard(
+    spark: SparkSession, ds: CleanDataset, filters: Filters = NO_FILTERS, promo_budget: float | None = None
+) -> DataFrame:
+    """The cards of one cleaning run (see kpi_scorecard)."""
+    dash = _dashboard(ds, filters, promo_budget).filter(F.col("member").isNull())
     spec_rows = [
         (view, i, *card)
         for view, items in SCORECARD.items()
