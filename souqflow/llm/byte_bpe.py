@@ -34,12 +34,12 @@ LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02c1"
 #: A coarser and faster cut, none of whose boundaries SPLIT lacks.
 RUNS = rf" ?[{LATIN}]++(?=[{SPACE}!-@\[-`{{-~]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Bytes of words and runs a task remembers; with more, it forgets all and starts anew.
-KNOWN_BYTES = 96 << 20
+KNOWN_BYTES = 64 << 20
 #: What a remembered word takes beside its characters and ids, about.
 ENTRY_BYTES = 200
 #: Bytes of text that are looked up together (a longer text counts alone), and bytes
 #: of new words whose merges are replayed together: a replay takes some 150 bytes for each.
-TEXT_AT_ONCE, WORDS_AT_ONCE = 2 << 20, 1 << 20
+TEXT_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 1 << 18
 #: Token ids decoded together; a longer document counts alone.
 IDS_AT_ONCE = 1 << 20
 
@@ -145,6 +145,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "to
             held[0] += ENTRY_BYTES + 2 * len(word) + len(ids)
 
     def compute(batch):
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         split, cut = regex.compile(SPLIT).findall, re.compile(RUNS).findall
         found = [cut(value or "") for value in batch.column(text).to_pylist()]
         distinct = set().union(*found)
