@@ -416,10 +416,11 @@ def issue_log_export(
     departments: list[str] | None = None,
 ) -> DataFrame:
     """Write the (filtered) issue log as CSV with a header, ordered by time
-    then type, and return the exported rows."""
+    then type, and return the exported rows. The record id breaks ties, so that
+    several tasks share the rows of a frequent type."""
     issues = clean_dataset(spark, data_dir).issues
     rows = audit.filter_issues(issues, tables, issue_types, departments).select(*ISSUE_COLUMNS)
-    rows = rows.orderBy("timestamp", "issue_type")
+    rows = rows.orderBy("timestamp", "issue_type", "record_id")
     out_dir = out_dir or f"{work_root(spark)}/exports/issue_log/{new_run_id()}"
     write_csv(rows, out_dir)
     return rows
