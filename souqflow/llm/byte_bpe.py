@@ -34,7 +34,7 @@ LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02c1"
 #: A coarser and faster cut, none of whose boundaries SPLIT lacks.
 RUNS = rf" ?[{LATIN}]++(?=[{SPACE}!-@\[-`{{-~]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Bytes of words and runs a task remembers; with more, it forgets all and starts anew.
-KNOWN_BYTES = 64 << 20
+KNOWN_BYTES = 128 << 20
 #: What a remembered word takes beside its characters and ids, about.
 ENTRY_BYTES = 200
 #: Bytes of text that are looked up together (a longer text counts alone), and bytes
@@ -139,10 +139,9 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "to
     known: dict[str, bytes] = {}  # packed token ids of words and of runs of words
     held = [0]  # bytes of `known`, about
 
-    def remember(pairs):
-        for word, ids in pairs:
-            known[word] = ids
-            held[0] += ENTRY_BYTES + 2 * len(word) + len(ids)
+    def remember(words, ids):
+        known.update(zip(words, ids))
+        held[0] += ENTRY_BYTES * len(words) + 2 * sum(map(len, words)) + sum(map(len, ids))
 
     def compute(batch):
         pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
@@ -158,8 +157,9 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "to
         words = [word for word in set(chain.from_iterable(inside)) if word not in known]
         coded = [word.encode() for word in words]
         for start, end in runs(list(map(len, coded)), WORDS_AT_ONCE):
-            remember(zip(words[start:end], replay(coded[start:end], sent.value)))
-        remember((run, b"".join(map(known.__getitem__, some))) for run, some in zip(fresh, inside) if len(some) > 1)
+            remember(words[start:end], replay(coded[start:end], sent.value))
+        several = [(run, b"".join(map(known.__getitem__, some))) for run, some in zip(fresh, inside) if len(some) > 1]
+        remember([run for run, _ in several], [ids for _, ids in several])
         values = [b"".join(map(known.__getitem__, some)) for some in found]
         offsets = np.cumsum([0, *map(len, values)]) // 4
         ids = np.frombuffer(b"".join(values), np.int32)
