@@ -107,9 +107,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where documents hold emails, IP addresses, card and phone numbers."""
+    """Where documents hold emails, IP addresses, card and phone numbers, and secrets."""
     found = personal_data.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
-    names = F.array(*map(F.lit, personal_data.KINDS))
+    names = F.array(*map(F.lit, [*personal_data.KINDS, "secret"]))
 
     def listed(spans: str):
         one = lambda x: F.concat_ws(":", F.get(names, x.kind), x.start.cast("string"), x.end.cast("string"))

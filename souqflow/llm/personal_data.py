@@ -7,6 +7,9 @@ of trusted values among the distinct values it surrounds; a value is as good
 as its best pattern. After a few rounds, values that good patterns surround
 are personal data too, whatever their form.
 
+Secrets, such as access tokens, have no fixed form. They show by a pattern that
+surrounds many different long codes of one length: these are seeds as well.
+
 Spark holds the graph and does the scoring. Text is read once.
 """
 
@@ -21,7 +24,9 @@ from pyspark.sql import functions as F
 
 from souqflow.llm.batches import Scratch, pieces
 
+#: Kinds with a fixed form. Spans of kind SECRET come from contexts alone.
 KINDS = ["email", "ip", "card", "phone"]
+SECRET = len(KINDS)
 NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 #: Runs of the characters that the three kinds of numbers consist of.
@@ -33,10 +38,15 @@ DIGITS = re.compile(r"[0-9@]")
 SPACE = re.compile(r"\s")
 WORD = re.compile(r"[^\W\d_]+")
 EDGE = ".,;:!?'\"()[]{}<>|"
+QUOTES = "'\""
+#: A name and its sign in front of a value, as in `key=value`.
+NAME = re.compile(r"[^\W\d][\w.-]*+[=:]+(?!/)")
+#: Codes that may be secrets: letters and digits, at least 16 in all.
+CODE = re.compile(r"(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}")
 CONTEXT_CHARS = 60
 FOUND = (
     "row bigint, doc_id bigint, spans array<struct<kind:int,start:int,end:int>>, "
-    "seen array<struct<pattern:bigint,value:bigint,kind:int,start:int,end:int>>"
+    "seen array<struct<pattern:bigint,value:bigint,form:int,kind:int,start:int,end:int>>"
 )
 
 
@@ -79,7 +89,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the found spans and, with kind -1, of other
-    tokens that hold at least four digits or an `@`."""
+    tokens that hold at least four digits or an `@`. A name before the value
+    (`key=value`) isn't part of it, and a quoted value ends with its quote."""
     out = list(spans)
     taken = sorted((start, end) for _, start, end in spans)
     k, m = 0, DIGITS.search(text)
@@ -92,8 +103,13 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
             k += 1
         token = text[start:end]
         if k == len(taken) or taken[k][0] >= end:
-            left = len(token) - len(token.lstrip(EDGE))
-            value = token.strip(EDGE)
+            name = NAME.match(token)
+            left = name.end() if name else 0
+            left += len(token) - left - len(token[left:].lstrip(EDGE))
+            value = token[left:]
+            if left and token[left - 1] in QUOTES:
+                value = value.partition(token[left - 1])[0]
+            value = value.rstrip(EDGE)
             if "@" in value or sum(map(str.isdigit, value)) >= 4:
                 out.append((-1, start + left, start + left + len(value)))
         else:
@@ -103,15 +119,25 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
 
 
 def contexts(text: str, start: int, end: int) -> list[int]:
-    """Hashed lexical patterns around a span: the two words before it, and the
-    words next to it on both sides."""
-    before = [w.lower() for w in WORD.findall(text[max(0, start - CONTEXT_CHARS) : start])[-2:]]
-    after = WORD.search(text, end, end + CONTEXT_CHARS)
+    """Hashed lexical patterns around a span: the two words before it, the
+    words next to it on both sides, and the word before it with the
+    punctuation between them, if any. Only words that lie wholly within
+    CONTEXT_CHARS of the span count."""
+    first, last = max(0, start - CONTEXT_CHARS), end + CONTEXT_CHARS
+    before = [m for m in WORD.finditer(text, first, start) if m.start() > first or not first or not text[first - 1].isalpha()][-2:]
+    after = WORD.search(text, end, last)
+    if after and after.end() == last and text[last : last + 1].isalpha():
+        after = None
+    words = [m[0].lower() for m in before]
     patterns = []
-    if len(before) == 2:
-        patterns.append("\x01".join(before))
-    if before and after:
-        patterns.append(f"{before[-1]}\x02{after[0].lower()}")
+    if len(words) == 2:
+        patterns.append("\x01".join(words))
+    if words and after:
+        patterns.append(f"{words[-1]}\x02{after[0].lower()}")
+    if words:
+        signs = "".join(text[before[-1].end() : start].split())
+        if signs:
+            patterns.append(f"{words[-1]}\x03{signs}")
     return [xxhash.xxh64_intdigest(p.encode("utf-8", "replace")) - (1 << 63) for p in patterns]
 
 
@@ -128,16 +154,17 @@ def read_texts(docs: DataFrame) -> DataFrame:
                     edges = []
                     for kind, start, end in candidates(text, found):
                         value = xxhash.xxh64_intdigest(text[start:end].lower().encode()) - (1 << 63)
-                        edges += [(p, value, kind, start, end) for p in contexts(text, start, end)]
+                        form = end - start if kind < 0 and CODE.fullmatch(text, start, end) else 0
+                        edges += [(p, value, form, kind, start, end) for p in contexts(text, start, end)]
                     spans.append([dict(zip(("kind", "start", "end"), x)) for x in found])
-                    seen.append([dict(zip(("pattern", "value", "kind", "start", "end"), x)) for x in edges])
+                    seen.append([dict(zip(("pattern", "value", "form", "kind", "start", "end"), x)) for x in edges])
                 place = [(x, pa.int32()) for x in ("kind", "start", "end")]
                 yield pa.RecordBatch.from_arrays(
                     [
                         piece.column("row"),
                         piece.column("doc_id"),
                         pa.array(spans, pa.list_(pa.struct(place))),
-                        pa.array(seen, pa.list_(pa.struct([("pattern", pa.int64()), ("value", pa.int64()), *place]))),
+                        pa.array(seen, pa.list_(pa.struct([("pattern", pa.int64()), ("value", pa.int64()), ("form", pa.int32()), *place]))),
                     ],
                     names=["row", "doc_id", "spans", "seen"],
                 )
@@ -146,24 +173,35 @@ def read_texts(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, FOUND)
 
 
-def trusted_values(edges: DataFrame, scratch: Scratch, rounds: int, least_values: int, least_share: float) -> DataFrame:
-    """`pattern` and `kind` of the patterns to trust after the last round.
+def code_values(edges: DataFrame, least_values: int, least_share: float) -> DataFrame:
+    """`value` of the codes that share a pattern and a length with many others."""
+    forms = edges.groupBy("pattern", "form").agg(F.count_distinct("value").alias("n"))
+    sizes = forms.groupBy("pattern").agg(F.sum("n").alias("all"), F.max_by("form", F.struct("n", "form")).alias("form"), F.max("n").alias("n"))
+    alike = sizes.filter(f"form > 0 and n >= {least_values} and n >= {least_share} * (all + 1)")
+    return edges.join(alike.select("pattern", "form"), ["pattern", "form"]).select("value").distinct()
+
 
-    `edges` has distinct (`pattern`, `value`, `kind`), kind -1 if unknown. A
-    pattern needs `least_values` distinct trusted values, and they must make
-    up `least_share` of all distinct values it surrounds.
+def trusted_patterns(edges: DataFrame, scratch: Scratch, rounds: int, least_values: int, least_share: float) -> DataFrame:
+    """`pattern` and `as_kind` of the patterns to trust after the last round.
+
+    `edges` has distinct (`pattern`, `value`, `form`, `kind`), kind -1 if
+    unknown. A pattern needs `least_values` distinct trusted values of one
+    kind, and they must make up `least_share` of all distinct values that it
+    surrounds and one more, so that a few values by chance don't do.
     """
-    trusted = edges.filter("kind >= 0").select("value", F.col("kind").alias("as_kind")).distinct()
+    fixed = edges.filter("kind >= 0").groupBy("value").agg(F.min("kind").alias("as_kind"))
+    codes = code_values(edges, least_values, least_share).join(fixed, "value", "left_anti")
+    trusted = scratch.keep(fixed.unionByName(codes.withColumn("as_kind", F.lit(SECRET))), "values")
     for _ in range(rounds):
         votes = edges.join(trusted, "value", "left").groupBy("pattern", "as_kind").agg(F.count_distinct("value").alias("n"))
-        best = F.max_by("as_kind", F.when(F.col("as_kind").isNotNull(), F.struct("n", -F.col("as_kind"))))
+        known = F.col("as_kind").isNotNull()
         patterns = votes.groupBy("pattern").agg(
-            best.alias("as_kind"), F.sum("n").alias("all"), F.sum(F.when(F.col("as_kind").isNotNull(), F.col("n"))).alias("good")
-        )
-        good = scratch.keep(
-            patterns.filter((F.col("good") >= least_values) & (F.col("good") >= least_share * F.col("all"))).select("pattern", "as_kind"),
-            "patterns",
+            F.max_by("as_kind", F.when(known, F.struct("n", -F.col("as_kind")))).alias("as_kind"),
+            F.sum("n").alias("all"),
+            F.max(F.when(known, F.col("n"))).alias("good"),
         )
+        enough = (F.col("good") >= least_values) & (F.col("good") >= least_share * (F.col("all") + 1))
+        good = scratch.keep(patterns.filter(enough).select("pattern", "as_kind"), "patterns")
         found = edges.filter("kind < 0").join(good, "pattern").groupBy("value").agg(F.min("as_kind").alias("as_kind"))
         trusted = scratch.keep(trusted.join(found, "value", "left_anti").unionByName(found), "values")
     return good
@@ -175,14 +213,14 @@ def find_personal_data(
     """`doc_id`, `base_spans` and `spans` of every row's whole text.
 
     Spans are (kind, start, end) in code points, end exclusive, sorted; `kind`
-    is a position in KINDS. `base_spans` are those of fixed form, `spans` adds
+    is a position in KINDS, or SECRET. `base_spans` are those of fixed form, `spans` adds
     what trusted contexts reveal. Null and empty texts have none.
     """
     scratch = Scratch(docs.sparkSession, "personal_data")
     found = scratch.keep(read_texts(docs), "found")
     seen = found.select("row", F.explode("seen").alias("x")).select("row", "x.*")
-    edges = scratch.keep(seen.select("pattern", "value", "kind").distinct(), "edges")
-    good = trusted_values(edges, scratch, rounds, least_values, least_share)
+    edges = scratch.keep(seen.select("pattern", "value", "form", "kind").distinct(), "edges")
+    good = trusted_patterns(edges, scratch, rounds, least_values, least_share)
     one = Window.partitionBy("row", "start").orderBy("as_kind")
     more = seen.filter("kind < 0").join(good, "pattern").withColumn("choice", F.row_number().over(one)).filter("choice = 1")
     more = more.groupBy("row").agg(F.collect_list(F.struct(F.col("as_kind").alias("kind"), "start", "end")).alias("more"))
