@@ -7,6 +7,8 @@ the source systems write, the issue catalogue and the KPI target bands.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 # Valid members of each dimension, in the order the fuzzy matchers try them.
 CITIES = ("Dubai", "Abu Dhabi", "Sharjah")
 CHANNELS = ("App", "Web", "Marketplace")
@@ -129,6 +131,18 @@ LEAD_TIME_DEFAULT, LEAD_TIME_MIN, LEAD_TIME_MAX = 7, 1, 30
 CAMPAIGN_DISCOUNT_MIN, CAMPAIGN_DISCOUNT_MAX = 0.0, 50.0
 CAMPAIGN_BUDGET_MIN, CAMPAIGN_BUDGET_MAX = 1000.0, 10_000_000.0
 
+
+@dataclass(frozen=True)
+class CleaningRules:
+    """Limits that a cleaning run may set differently, to try a changed rule."""
+
+    qty_max: int = QTY_MAX
+    stock_max: int = STOCK_MAX
+    valid_years: tuple[int, ...] = VALID_YEARS
+
+
+DEFAULT_RULES = CleaningRules()
+
 # Issue catalogue: issue type -> (action taken, owning department).
 ISSUE_CATALOG = {
     "MISSING_CITY": ("Imputed", "Sales Operations"),

@@ -67,23 +67,23 @@ def parse_issue(raw: Column, parsed: Column) -> Column:
     )
 
 
-def repair_year(parsed: Column) -> Column:
+def repair_year(parsed: Column, years: tuple[int, ...] = VALID_YEARS) -> Column:
     """Shift the wrong year back one year, keep the valid years, reject the rest."""
     year = F.year(parsed)
     return (
         F.when(year == SHIFTED_YEAR, F.timestamp_add("YEAR", F.lit(-1), parsed))
-        .when(year.isin(*VALID_YEARS), parsed)
+        .when(year.isin(*years), parsed)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 
 
-def year_issue(parsed: Column) -> Column:
+def year_issue(parsed: Column, years: tuple[int, ...] = VALID_YEARS) -> Column:
     """WRONG_YEAR, INVALID_YEAR or null for a parsed (non-null) timestamp."""
     year = F.year(parsed)
     return (
         F.when(parsed.isNull(), F.lit(None).cast("string"))
         .when(year == SHIFTED_YEAR, F.lit("WRONG_YEAR"))
-        .when(year.isin(*VALID_YEARS), F.lit(None).cast("string"))
+        .when(year.isin(*years), F.lit(None).cast("string"))
         .otherwise(F.lit("INVALID_YEAR"))
     )
 
@@ -93,7 +93,9 @@ def ts_text(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
 
 
-def with_parsed_timestamp(df: DataFrame, column: str, prefix: str) -> DataFrame:
+def with_parsed_timestamp(
+    df: DataFrame, column: str, prefix: str, years: tuple[int, ...] = VALID_YEARS
+) -> DataFrame:
     """Add `<prefix>_parsed`, `<prefix>_parse_issue`, `<prefix>_repaired` and
     `<prefix>_year_issue` for a date/time text column.
 
@@ -111,7 +113,7 @@ def with_parsed_timestamp(df: DataFrame, column: str, prefix: str) -> DataFrame:
     return df.withColumns(
         {
             f"{prefix}_parse_issue": parse_issue(raw, parsed),
-            f"{prefix}_repaired": repair_year(parsed),
-            f"{prefix}_year_issue": year_issue(parsed),
+            f"{prefix}_repaired": repair_year(parsed, years),
+            f"{prefix}_year_issue": year_issue(parsed, years),
         }
     )

@@ -27,6 +27,7 @@ from souqflow.config import (
     DEFAULT_FULFILLMENT,
     DEFAULT_LAUNCH_FLAG,
     DEFAULT_PAYMENT_STATUS,
+    DEFAULT_RULES,
     DEFAULT_SEGMENT,
     FULFILLMENT_TYPES,
     LAUNCH_FLAGS,
@@ -36,11 +37,10 @@ from souqflow.config import (
     PAYMENT_STATUSES,
     PRICE_HIGH_RATIO,
     PRICE_LOW_RATIO,
-    QTY_MAX,
     QTY_MIN,
     SEGMENTS,
-    STOCK_MAX,
     STOCK_MIN,
+    CleaningRules,
 )
 from souqflow.functions.numeric import clamp, round_even, to_money
 from souqflow.operators.model import broadcast_if_small
@@ -59,11 +59,14 @@ from souqflow.operators.rules import (
 
 
 
-def _date_issues(table: str, record_id: Column, raw_col: str, prefix: str, label: str) -> list:
+def _date_issues(
+    table: str, record_id: Column, raw_col: str, prefix: str, label: str, rules: CleaningRules
+) -> list:
     parsed = F.col(f"{prefix}_parsed")
     repaired = F.col(f"{prefix}_repaired")
     p_issue = F.col(f"{prefix}_parse_issue")
     y_issue = F.col(f"{prefix}_year_issue")
+    years = "-".join(map(str, rules.valid_years))
     parse_detail = F.when(
         p_issue == "INVALID_TIMESTAMP",
         F.concat(F.lit(f"Missing or sentinel {label}: "), quoted(F.col(raw_col))),
@@ -72,7 +75,7 @@ def _date_issues(table: str, record_id: Column, raw_col: str, prefix: str, label
         y_issue == "WRONG_YEAR",
         F.concat(F.lit(f"{label} year "), F.year(parsed).cast("string"), F.lit(" corrected to 2024")),
     ).otherwise(
-        F.concat(F.lit(f"{label} year "), F.year(parsed).cast("string"), F.lit(" outside 2023-2024"))
+        F.concat(F.lit(f"{label} year "), F.year(parsed).cast("string"), F.lit(f" outside {years}"))
     )
     return [
         issue(table, record_id, p_issue, parse_detail, F.col(raw_col), null_str()),
@@ -238,7 +241,7 @@ def annotate_stores(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- customers
 
 
-def annotate_customers(raw: DataFrame) -> DataFrame:
+def annotate_customers(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Standardise city, check email, parse and repair join dates, default
     invalid segments; drop rows without a usable join date (after logging)."""
     city, city_issue = standardize_city(F.col("city"))
@@ -260,7 +263,7 @@ def annotate_customers(raw: DataFrame) -> DataFrame:
         seg_bad.alias("segment_replaced"),
         F.col("join_date").alias("raw_join_date"),
     )
-    df = with_parsed_timestamp(df, "raw_join_date", "jd")
+    df = with_parsed_timestamp(df, "raw_join_date", "jd", rules.valid_years)
     rid = F.col("customer_id")
     email_detail = F.when(
         F.col("email_issue") == "MISSING_EMAIL", F.lit("Email missing")
@@ -268,7 +271,7 @@ def annotate_customers(raw: DataFrame) -> DataFrame:
     issues = collect_issues(
         _city_issue("customers", rid, F.col("raw_city"), F.col("city"), F.col("city_issue")),
         issue("customers", rid, F.col("email_issue"), email_detail, F.col("raw_email"), F.col("email")),
-        *_date_issues("customers", rid, "raw_join_date", "jd", "join_date"),
+        *_date_issues("customers", rid, "raw_join_date", "jd", "join_date", rules),
         _enum_issue(
             "customers", rid, "INVALID_SEGMENT", "segment", F.col("raw_segment"),
             F.col("customer_segment"), F.col("segment_replaced"),
@@ -286,12 +289,12 @@ def annotate_customers(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- sales
 
 
-def parse_sales(raw: DataFrame) -> DataFrame:
+def parse_sales(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Step 1 of sales cleaning: parse and repair order times, and give every
     row its key for the first-copy choice (`_k1`, `_k2`): the order id for
     time-valid rows with an id, a key of its own for every other row, so they
     never collide or pile onto one null-key partition."""
-    df = with_parsed_timestamp(raw, "order_time", "ot")
+    df = with_parsed_timestamp(raw, "order_time", "ot", rules.valid_years)
     time_ok = F.col("ot_repaired").isNotNull()
     in_dedupe = time_ok & F.col("order_id").isNotNull()
     # Non-nullable keys: the join infers no null filters, which would otherwise
@@ -363,7 +366,9 @@ def store_discount_medians(rows: DataFrame) -> DataFrame:
     )
 
 
-def annotate_sales(rows: DataFrame, products: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+def annotate_sales(
+    rows: DataFrame, products: DataFrame, medians: DataFrame | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Steps 4-7 of sales cleaning on the output of `dedupe_sales`: impute
     discounts, cap quantities, repair price outliers against the clean
     catalogue, default invalid statuses; then assemble the audit rows.
@@ -389,7 +394,7 @@ def annotate_sales(rows: DataFrame, products: DataFrame, medians: DataFrame | No
     qty = F.col("raw_qty")
     qty_issue = (
         F.when(qty < QTY_MIN, F.lit("OUTLIER_LOW"))
-        .when(qty > QTY_MAX, F.lit("OUTLIER_HIGH"))
+        .when(qty > rules.qty_max, F.lit("OUTLIER_HIGH"))
         .otherwise(null_str())
     )
     price = F.col("raw_selling_price")
@@ -403,7 +408,7 @@ def annotate_sales(rows: DataFrame, products: DataFrame, medians: DataFrame | No
     status, status_bad = enforce_enum(F.col("raw_payment_status"), PAYMENT_STATUSES, DEFAULT_PAYMENT_STATUS)
     df = df.withColumns(
         {
-            "qty": clamp(qty, QTY_MIN, QTY_MAX),
+            "qty": clamp(qty, QTY_MIN, rules.qty_max),
             "qty_issue": F.when(alive, qty_issue),
             "price_repaired": alive & F.coalesce(price_bad, F.lit(False)),
             "base_price_aed": to_money(base),
@@ -426,7 +431,7 @@ def annotate_sales(rows: DataFrame, products: DataFrame, medians: DataFrame | No
         F.lit(", dropped row "), F.col("_row").cast("string"),
     )
     issues = collect_issues(
-        *_date_issues("sales", rid, "order_time", "ot", "order_time"),
+        *_date_issues("sales", rid, "order_time", "ot", "order_time", rules),
         issue(
             "sales", rid, F.when(F.col("_drop") == "DUPLICATE_ORDER", F.lit("DUPLICATE_ORDER")),
             dup_detail, F.col("_row").cast("string"), F.col("kept_row_number").cast("string"),
@@ -444,7 +449,7 @@ def annotate_sales(rows: DataFrame, products: DataFrame, medians: DataFrame | No
             "sales", rid, F.col("qty_issue"),
             F.concat(
                 F.lit("Quantity "), F.col("raw_qty").cast("string"),
-                F.lit(f" outside [{QTY_MIN}, {QTY_MAX}]"),
+                F.lit(f" outside [{QTY_MIN}, {rules.qty_max}]"),
             ),
             F.col("raw_qty").cast("string"), F.col("qty").cast("string"),
         ),
@@ -496,16 +501,16 @@ def annotate_sales(rows: DataFrame, products: DataFrame, medians: DataFrame | No
 # --------------------------------------------------------------------------- inventory
 
 
-def annotate_inventory(raw: DataFrame) -> DataFrame:
+def annotate_inventory(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Parse and repair snapshot dates (dropping undated rows), repair negative
     and extreme stock, default and bound lead times. No deduplication."""
     df = raw.withColumn("raw_snapshot_date", F.col("snapshot_date"))
-    df = with_parsed_timestamp(df, "raw_snapshot_date", "sd")
+    df = with_parsed_timestamp(df, "raw_snapshot_date", "sd", rules.valid_years)
     alive = F.col("sd_repaired").isNotNull()
     stock = F.col("stock_on_hand")
     stock_issue = (
         F.when(stock < STOCK_MIN, F.lit("NEGATIVE_STOCK"))
-        .when(stock > STOCK_MAX, F.lit("EXTREME_STOCK"))
+        .when(stock > rules.stock_max, F.lit("EXTREME_STOCK"))
         .otherwise(null_str())
     )
     lead = F.coalesce(F.col("lead_time_days"), F.lit(LEAD_TIME_DEFAULT))
@@ -513,7 +518,7 @@ def annotate_inventory(raw: DataFrame) -> DataFrame:
         {
             "raw_stock": stock,
             "stock_issue": F.when(alive, stock_issue),
-            "stock_on_hand": clamp(stock, STOCK_MIN, STOCK_MAX),
+            "stock_on_hand": clamp(stock, STOCK_MIN, rules.stock_max),
             "raw_lead_time_days": F.col("lead_time_days"),
             "lead_time_days": clamp(lead, LEAD_TIME_MIN, LEAD_TIME_MAX),
         }
@@ -526,10 +531,10 @@ def annotate_inventory(raw: DataFrame) -> DataFrame:
         F.col("stock_issue") == "NEGATIVE_STOCK",
         F.concat(F.lit("Negative stock "), F.col("raw_stock").cast("string"), F.lit(" set to 0")),
     ).otherwise(
-        F.concat(F.lit("Extreme stock "), F.col("raw_stock").cast("string"), F.lit(f" capped at {STOCK_MAX}"))
+        F.concat(F.lit("Extreme stock "), F.col("raw_stock").cast("string"), F.lit(f" capped at {rules.stock_max}"))
     )
     issues = collect_issues(
-        *_date_issues("inventory", date_id, "raw_snapshot_date", "sd", "snapshot_date"),
+        *_date_issues("inventory", date_id, "raw_snapshot_date", "sd", "snapshot_date", rules),
         issue(
             "inventory", pair_id, F.col("stock_issue"), stock_detail,
             F.col("raw_stock").cast("string"), F.col("stock_on_hand").cast("string"),
@@ -558,18 +563,18 @@ def annotate_inventory(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- campaigns
 
 
-def annotate_campaigns(raw: DataFrame) -> DataFrame:
+def annotate_campaigns(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Parse and repair start and end dates (a failed date becomes null, the
     row stays), silently bound discounts and budgets. Drops nothing."""
     df = raw.withColumns(
         {"raw_start_date": F.col("start_date"), "raw_end_date": F.col("end_date")}
     )
-    df = with_parsed_timestamp(df, "raw_start_date", "st")
-    df = with_parsed_timestamp(df, "raw_end_date", "en")
+    df = with_parsed_timestamp(df, "raw_start_date", "st", rules.valid_years)
+    df = with_parsed_timestamp(df, "raw_end_date", "en", rules.valid_years)
     rid = F.col("campaign_id")
     issues = collect_issues(
-        *_date_issues("campaigns", rid, "raw_start_date", "st", "start_date"),
-        *_date_issues("campaigns", rid, "raw_end_date", "en", "end_date"),
+        *_date_issues("campaigns", rid, "raw_start_date", "st", "start_date", rules),
+        *_date_issues("campaigns", rid, "raw_end_date", "en", "end_date", rules),
     )
     return df.select(
         "_row",

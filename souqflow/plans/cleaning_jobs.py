@@ -21,15 +21,17 @@ from souqflow.config import (
     LEAD_TIME_MIN,
     QTY_MAX,
     QTY_MIN,
+    CleaningRules,
 )
 from souqflow.functions.numeric import clamp
 from souqflow.operators import audit
 from souqflow.operators.faults import inject_faults
 from souqflow.operators.profile import profile_tables
 from souqflow.operators.rules import action_of, department_of
-from souqflow.plans.dataset import clean_dataset, cleaning_report
-from souqflow.plans.workspace import new_run_id, work_root
-from souqflow.schemas import CLEAN_COLUMNS, ISSUE_COLUMNS, RAW_SCHEMAS, REFERENCE_SCHEMAS
+from souqflow.operators.run_changes import cell_changes, unequal_ranges
+from souqflow.plans.dataset import clean_dataset, cleaning_report, run_cleaning
+from souqflow.plans.workspace import new_run_id, stage, work_root
+from souqflow.schemas import CLEAN_COLUMNS, ISSUE_COLUMNS, RAW_SCHEMAS, REFERENCE_SCHEMAS, TABLE_ORDER
 from souqflow.sources.custom import ingest_custom_tables
 from souqflow.sources.raw import read_raw, table_path
 from souqflow.sources.sinks import write_csv
@@ -57,6 +59,23 @@ def resume_clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_report(clean_dataset(spark, data_dir, reuse=True))
 
 
+#: Stricter limits to try: smaller orders and stocks, and the last year only.
+STRICTER_RULES = CleaningRules(qty_max=10, stock_max=1000, valid_years=(2024,))
+
+
+def compare_cleaning_runs(spark: SparkSession, data_dir: str, rules: CleaningRules = STRICTER_RULES) -> DataFrame:
+    """What changed cleaning rules do to the clean tables, cell by cell, before
+    anything is published: the published run against a trial run with `rules`."""
+    trial_dir = f"{work_root(spark)}/trials/{new_run_id()}"
+    first, second = clean_dataset(spark, data_dir).clean, run_cleaning(spark, data_dir, trial_dir, rules=rules).clean
+    changes = []
+    for table in TABLE_ORDER:
+        sides = first[table], second[table], CLEAN_COLUMNS[table]
+        ranges = stage(unequal_ranges(*sides), f"{trial_dir}/unequal_ranges/{table}")
+        changes.append(cell_changes(*sides, ranges).select(F.lit(table).alias("table_name"), "*"))
+    return _union(changes)
+
+
 def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the six raw tables from their CSV exports `<table>_raw.csv` (files
     or folders of files), and report the counts of clean_retail_dataset and the

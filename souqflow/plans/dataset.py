@@ -12,12 +12,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from souqflow.config import DEFAULT_RULES, CleaningRules
 from souqflow.operators import audit, cleaning
 from souqflow.operators.model import broadcast_if_small, enrich_sales
 from souqflow.plans.workspace import input_fingerprint, new_run_id, stage, work_root
@@ -82,6 +84,7 @@ def run_cleaning(
     out_dir: str,
     run_time: str | None = None,
     fmt: str = "parquet",
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> CleanDataset:
     """Clean the six raw tables of `data_dir` into `out_dir`.
 
@@ -100,9 +103,9 @@ def run_cleaning(
     annotate = {
         "products": cleaning.annotate_products,
         "stores": cleaning.annotate_stores,
-        "customers": cleaning.annotate_customers,
-        "inventory": cleaning.annotate_inventory,
-        "campaigns": cleaning.annotate_campaigns,
+        "customers": partial(cleaning.annotate_customers, rules=rules),
+        "inventory": partial(cleaning.annotate_inventory, rules=rules),
+        "campaigns": partial(cleaning.annotate_campaigns, rules=rules),
     }
     ann: dict[str, DataFrame] = {}
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
@@ -110,14 +113,14 @@ def run_cleaning(
             t: pool.submit(stage, fn(raw[t]), f"{out_dir}/annotated/{t}") for t, fn in annotate.items()
         }
         # Raw sales are read and parsed once; what follows joins small tables to the written rows.
-        parsed = stage(cleaning.parse_sales(raw["sales"]), f"{out_dir}/work/parsed_sales")
+        parsed = stage(cleaning.parse_sales(raw["sales"], rules), f"{out_dir}/work/parsed_sales")
         repeated = stage(cleaning.repeated_orders(parsed), f"{out_dir}/work/repeated_orders")
         rows = cleaning.dedupe_sales(parsed, broadcast_if_small(repeated))
         medians = stage(cleaning.store_discount_medians(rows), f"{out_dir}/work/store_medians")
         ann.update({t: f.result() for t, f in pending.items()})
         clean_products = cleaning.clean_rows(ann["products"], CLEAN_COLUMNS["products"])
         ann["sales"] = stage(
-            cleaning.annotate_sales(rows, clean_products, medians), f"{out_dir}/annotated/sales"
+            cleaning.annotate_sales(rows, clean_products, medians, rules), f"{out_dir}/annotated/sales"
         )
         pending = {
             t: pool.submit(stage, cleaning.clean_rows(ann[t], CLEAN_COLUMNS[t]), f"{out_dir}/clean/{t}")
