@@ -9,8 +9,9 @@
   inserts and deletes just the lines that crossed the limit.
 
 Cleaning a corpus asks the filters first, so that only lines that are very
-likely repeated are joined with the exact counts. Where the filters outgrow
-`FILTER_BYTES`, every line takes that join instead; the result is the same.
+likely repeated are joined with the exact counts. Filters of up to
+`FILTER_BYTES` go to every executor; larger ones stay where their shard's
+references are sent.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from souqflow.llm.cuckoo import CuckooFilter
 BLANKS = b" \t\n\v\f\r"
 FILTER_BYTES = 64 << 20
 KEYS_PER_FILTER = 1 << 17
+#: Tasks that share the references of a shard, as one line may be in most documents.
+PARTS_PER_SHARD = 16
 REFERENCE = "high bigint, low bigint, doc_id bigint, n int"
 
 
@@ -104,8 +107,8 @@ class LineIndex:
         held = self.references if first else self._held(self.references)
         counts = held.groupBy("high", "low").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
         before, now = self.repeated, self.scratch.keep(counts.filter(F.col("n_docs") >= self.min_docs), "repeated")
-        if first:
-            shards = max(1, -(-now.count() // KEYS_PER_FILTER))
+        shards = max(1, -(-now.count() // KEYS_PER_FILTER))
+        if first or shards > 2 * self.shards:  # outgrown shards are built anew
             shard = F.pmod("low", F.lit(shards)).cast("int")
             made = now.select(shard.alias("shard"), "high").groupBy("shard").applyInPandas(_build, "shard int, data binary")
         else:
@@ -119,11 +122,10 @@ class LineIndex:
         self.repeated, self.shards, self.filters = now, shards, self.scratch.keep(made, "filters")
 
     def _likely_repeated(self, references: DataFrame) -> DataFrame:
-        """Drop references that the filters rule out, if the filters are small
-        enough to send to every executor."""
+        """Drop references that the filters rule out."""
         size = self.filters.agg(F.sum(F.length("data"))).first()[0] or 0
         if size > FILTER_BYTES:
-            return references
+            return self._likely_by_shard(references)
         shards = self.shards
         filters = self.spark.sparkContext.broadcast({r.shard: bytes(r.data) for r in self.filters.collect()})
 
@@ -140,6 +142,34 @@ class LineIndex:
 
         return references.mapInArrow(run, references.schema)
 
+    def _likely_by_shard(self, references: DataFrame) -> DataFrame:
+        """The same for filters of any size: each part of a shard's references
+        is read behind a copy of the shard's filter, one filter at a time."""
+        names = references.columns
+        parts = F.sequence(F.lit(0), F.lit(PARTS_PER_SHARD - 1))
+        filters = self.filters.select("shard", F.explode(parts).alias("part"), "data")
+        shard = F.pmod("low", F.lit(self.shards)).cast("int").alias("shard")
+        part = F.pmod(F.hash("doc_id"), F.lit(PARTS_PER_SHARD)).alias("part")
+        rows = filters.unionByName(references.select(shard, part, *names), allowMissingColumns=True)
+        rows = rows.repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("data").isNull())
+
+        def run(batches):
+            one, of = None, -1
+            for batch in batches:
+                high = batch.column("high").fill_null(0).to_numpy().view(np.uint64)
+                shard = batch.column("shard").to_numpy()
+                keep = np.zeros(len(high), bool)
+                heads = np.flatnonzero(batch.column("data").is_valid().to_numpy(zero_copy_only=False)).tolist()
+                for start, end in zip([-1, *heads], [*heads, len(high)]):
+                    if start >= 0:
+                        one, of = CuckooFilter.load(batch.column("data")[start].as_py()), shard[start]
+                    if one and end > start + 1:
+                        rest = slice(start + 1, end)
+                        keep[rest] = one.may_hold(high[rest]) & (shard[rest] == of)
+                yield batch.select(names).filter(pa.array(keep))
+
+        return rows.mapInArrow(run, references.schema)
+
     def dropped_lines(self) -> DataFrame:
         """`doc_id` and `lines`: hashes of the lines that document loses.
 

@@ -49,10 +49,31 @@ def test_removal_undoes_an_addition(spark):
     assert cleaned(index.clean(spark.createDataFrame(first, SCHEMA))) == expected(first)
 
 
-def test_without_filters_the_result_is_the_same(spark, monkeypatch):
+def test_filters_too_large_to_send_to_all(spark, monkeypatch):
+    """With one shard and with many, the filters still rule out most lines."""
     monkeypatch.setattr("souqflow.llm.lines.FILTER_BYTES", 0)
     rows = documents()
-    assert cleaned(drop_repeated_lines(spark.createDataFrame(rows, SCHEMA))) == expected(rows)
+    for keys in (1 << 17, 2):
+        monkeypatch.setattr("souqflow.llm.lines.KEYS_PER_FILTER", keys)
+        index = LineIndex(spark)
+        index.add(spark.createDataFrame(rows, SCHEMA))
+        assert cleaned(index.clean(spark.createDataFrame(rows, SCHEMA))) == expected(rows)
+        references = index.references.select("high", "low", "doc_id")
+        repeated = references.join(index.repeated, ["high", "low"], "left_semi").count()
+        assert repeated <= index._likely_repeated(references).count() < references.count()
+    assert index.shards > 1
+
+
+def test_shards_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr("souqflow.llm.lines.KEYS_PER_FILTER", 2)
+    rows = [x for x in documents(9) if x[0] is not None and x[1] is not None]
+    first = {x[0] for x in rows[:2]}
+    index = LineIndex(spark)
+    index.add(spark.createDataFrame([x for x in rows if x[0] in first], SCHEMA))
+    assert index.shards == 1
+    index.add(spark.createDataFrame([x for x in rows if x[0] not in first], SCHEMA))
+    assert index.shards > 2
+    assert cleaned(index.clean(spark.createDataFrame(rows, SCHEMA))) == expected(rows)
 
 
 def test_empty_table_and_clashing_columns(spark):
