@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +9,8 @@ from souqflow.functions.numeric import round_even, safe_ratio
 from souqflow.operators.campaigns import running_totals
 
 DIMENSIONS = ["city", "channel", "category", "brand"]
+#: Order lines whose customers one task of the customer cube holds, 16 times each.
+LINES_PER_TASK = 100_000
 
 
 def kpi_running_totals(enriched: DataFrame) -> DataFrame:
@@ -49,17 +49,17 @@ def customer_kpi_cube(enriched: DataFrame) -> DataFrame:
         F.count("order_id").alias("orders"), F.count_if(paid).alias("paid_rows"),
         F.count(F.when(paid, F.col("order_id"))).alias("paid_orders"), F.sum(F.when(paid, F.col("revenue"))).alias("paid_revenue"),
     )
-    choices = []
-    for asked in product((True, False), repeat=4):
-        members = [F.col(d) if ask else F.lit(None if d == "brand" else "All").cast("string") for d, ask in zip(DIMENSIONS, asked)]
-        known = F.lit(True)
-        for d, ask in zip(DIMENSIONS, asked):
-            known = known & F.col(d).isNotNull() if ask else known
-        choices.append(F.when(known, F.struct(*[m.alias(f"_{d}") for m, d in zip(members, DIMENSIONS)])))
-    offered = base.select("*", F.explode(F.array_compact(F.array(*choices))).alias("choice")).select("*", "choice.*")
+    # With a customer's sums in one place, the choices need no further exchange.
+    tasks = max(int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions")), enriched.count() // LINES_PER_TASK)
+    choice = F.explode(F.array(*[F.lit(i) for i in range(1 << len(DIMENSIONS))])).alias("choice")
+    offered = base.repartition(tasks, "customer_id").select("*", choice)
+    asked = {d: F.col("choice").bitwiseAND(1 << i) != 0 for i, d in enumerate(DIMENSIONS)}
+    for d, ask in asked.items():
+        offered = offered.filter(~ask | F.col(d).isNotNull())
+    members = {d: F.when(ask, F.col(d)).otherwise(F.lit(None if d == "brand" else "All").cast("string")) for d, ask in asked.items()}
+    offered = offered.withColumns(members)
     sums = ["orders", "paid_rows", "paid_orders", "paid_revenue"]
-    keys = [F.col(f"_{d}").alias(d) for d in DIMENSIONS]
-    per = offered.groupBy(*keys, "customer_id").agg(*[F.sum(c).alias(c) for c in sums])
+    per = offered.groupBy(*DIMENSIONS, "customer_id").agg(*[F.sum(c).alias(c) for c in sums])
     buyer = F.col("customer_id").isNotNull()
     spent = F.coalesce(F.col("paid_revenue").cast("double"), F.lit(0.0))
     total = per.groupBy(*DIMENSIONS).agg(

@@ -76,3 +76,10 @@ def test_empty_tables(lines, odd_dataset):
     for job in (cubes.kpi_running_totals, cubes.customer_kpi_cube):
         assert job(none).count() == 0
     assert cubes.customer_retention(odd_dataset.clean["sales"].limit(0)).count() == 0
+
+
+def test_choices_of_the_customer_cube_stay_where_their_customer_is(lines):
+    """The 16 rows that each customer's sums become are added up before any exchange."""
+    plan = cubes.customer_kpi_cube(lines)._jdf.queryExecution().executedPlan().toString()
+    after_choices, found, _ = plan.partition("Generate explode")
+    assert found and after_choices.count("Exchange hashpartitioning") == 1
