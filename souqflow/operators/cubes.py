@@ -61,10 +61,12 @@ def customer_kpi_cube(enriched: DataFrame) -> DataFrame:
     sums = ["orders", "paid_rows", "paid_orders", "paid_revenue"]
     per = offered.groupBy(*DIMENSIONS, "customer_id").agg(*[F.sum(c).alias(c) for c in sums])
     buyer = F.col("customer_id").isNotNull()
-    spent = F.coalesce(F.col("paid_revenue").cast("double"), F.lit(0.0))
+    # An exact sum, so that no order of additions decides how an average is rounded.
+    paying = buyer & (F.col("paid_rows") > 0)
+    spent = F.coalesce(F.sum(F.when(paying, F.col("paid_revenue"))), F.lit(0)).cast("double")
     total = per.groupBy(*DIMENSIONS).agg(
         F.count("customer_id").alias("unique_customers"), F.avg(F.when(buyer, F.col("orders"))).alias("avg_orders"),
-        F.avg(F.when(buyer & (F.col("paid_rows") > 0), spent)).alias("avg_revenue"),
+        F.try_divide(spent, F.count_if(paying)).alias("avg_revenue"),
         F.count_if(buyer & (F.col("orders") > 1)).alias("repeat_customers"), F.sum("paid_orders").alias("paid_orders"),
     )
     return total.select(
