@@ -1,7 +1,9 @@
 """Physical plans have the shape the jobs are designed for."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from souqflow.functions.timestamps import parse_timestamp
 from souqflow.operators import cleaning
 from souqflow.plans import analytics_jobs as aj
 from souqflow.plans import promo_jobs as pj
@@ -60,3 +62,7 @@ def test_kpis_read_few_columns_of_the_star_table(spark, small_dir):
     for line in schemas:
         assert "customer_id" not in line and "brand" not in line
     assert "EqualTo(payment_status,Paid)" in plan
+
+
+def test_timestamp_parse_is_short_enough_to_be_compiled(spark):
+    assert str(parse_timestamp(F.col("text"))).count("make_timestamp") == 2
