@@ -44,6 +44,8 @@ PAYLOAD_SCHEMA = T.StructType(
 OUTPUT_COLUMNS = CLEAN_COLUMNS["sales"]
 # Tasks that share the orders of one date.
 FILES_PER_DATE = 8
+# Rows that a Python worker holds to combine repeated orders before the exchange.
+ROWS_AT_ONCE = 100_000
 FIRST_SCHEMA = "order_id string, _file string, _idx bigint, _valid boolean, payload string"
 
 
@@ -59,21 +61,34 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 
 def _partition_steps():
-    """The two per-partition steps of the dedupe, built as closures so Spark
+    """The per-partition steps of the dedupe, built as closures so Spark
     ships them to the Python workers by value: workers need pandas, not this
     package."""
 
-    def first_in_batch(frames):
-        """Within one partition, drop rows without a usable time and keep the
-        earliest remaining row of each order id by file, then row index.
-        Vectorised per partition, not called per id."""
-        parts = [f[f["_valid"]] for f in frames]
-        parts = [f for f in parts if len(f)]
-        if not parts:
-            return
+    def earliest(parts):
         rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
         rows = rows.sort_values(["order_id", "_file", "_idx"], kind="mergesort")
-        yield rows.drop_duplicates("order_id", keep="first")[["order_id", "_file", "_idx", "_valid", "payload"]]
+        return rows.drop_duplicates("order_id", keep="first")[["order_id", "_file", "_idx", "_valid", "payload"]]
+
+    def first_in_run(frames, most=ROWS_AT_ONCE):
+        """Within runs of about `most` rows, drop rows without a usable time and
+        keep the earliest remaining row of each order id by file, then row
+        index. Vectorised per run, not called per id; holds one run at a time."""
+        parts, held = [], 0
+        for f in frames:
+            f = f[f["_valid"]]
+            if len(f):
+                parts.append(f)
+                held += len(f)
+            if held >= most:
+                yield earliest(parts)
+                parts, held = [], 0
+        if parts:
+            yield earliest(parts)
+
+    def first_in_batch(frames):
+        """As `first_in_run`, over a whole partition."""
+        yield from first_in_run(frames, float("inf"))
 
     def valid_rows(frames):
         """Rows with a usable time (order lines without an id are all kept)."""
@@ -82,21 +97,21 @@ def _partition_steps():
             if len(f):
                 yield f[["order_id", "_file", "_idx", "_valid", "payload"]]
 
-    return first_in_batch, valid_rows
+    return first_in_run, first_in_batch, valid_rows
 
 
 def dedupe_stream(rows: DataFrame, partitions: int | None = None, spread: bool = False) -> DataFrame:
     """The order lines with a usable time in a stream of raw ones, each order id
     once per micro-batch, with their place in the export (`_file`, `_idx`).
 
-    Each input partition keeps its earliest row per id, the survivors are hash
-    partitioned by order id and each partition again keeps the earliest row
+    Runs of each input partition keep their earliest row per id, the survivors
+    are hash partitioned by order id and each partition keeps the earliest row
     per id. Rows without a product stay: they can be an order's first copy.
     `first_copies` resolves repeats across batches.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first_in_batch, valid_rows = _partition_steps()
+    first_in_run, first_in_batch, valid_rows = _partition_steps()
     located = rows.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx")
     )
@@ -119,14 +134,14 @@ def dedupe_stream(rows: DataFrame, partitions: int | None = None, spread: bool =
             *[F.col(f.name) for f in PAYLOAD_SCHEMA.fields if f.name != "order_time"],
         )
     )
-    # Each input partition first keeps its earliest valid row per id, so the
-    # exchange carries at most one row per id per partition even when one id
-    # repeats across a large part of the batch; after the exchange the same
-    # step picks the earliest of those.
+    # Each run of an input partition first keeps its earliest valid row per id,
+    # so the exchange carries few rows of an id even when it repeats across a
+    # large part of the batch; after the exchange the same step picks the
+    # earliest of those.
     keyed = parse(located.filter(F.col("order_id").isNotNull())).select(
         "order_id", "_file", "_idx", "_valid", payload.alias("payload")
     )
-    combined = keyed.mapInPandas(first_in_batch, FIRST_SCHEMA)
+    combined = keyed.mapInPandas(first_in_run, FIRST_SCHEMA)
     first = (
         combined.repartition(n, "order_id")
         .mapInPandas(first_in_batch, FIRST_SCHEMA)

@@ -2,12 +2,13 @@
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from souqflow.streaming.inventory import upsert_latest_inventory
-from souqflow.streaming.sales import stream_daily_revenue, stream_sales_dedupe
+from souqflow.streaming.sales import _partition_steps, stream_daily_revenue, stream_sales_dedupe
 from souqflow.operators import reports
 from souqflow.operators.model import latest_inventory
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS
@@ -89,3 +90,17 @@ def test_dedupe_stream_over_one_file(spark, odd_dir, odd_dataset, tmp_path):
         r.order_id or "" for r in ann.select("order_id").collect()
     )
     assert out.agg(F.sum("qty")).first()[0] == ann.agg(F.sum("raw_qty")).first()[0]
+
+
+def test_repeated_orders_are_combined_in_bounded_runs():
+    """A worker returns rows before it has taken in its whole partition. The orders are made up."""
+    taken = []
+
+    def frames():
+        for i in range(10):
+            taken.append(i)
+            yield pd.DataFrame({"order_id": [f"o{k % 7}" for k in range(50)], "_file": "f", "_idx": range(i * 50, i * 50 + 50), "_valid": True, "payload": "{}"})
+
+    runs = _partition_steps()[0](frames(), 100)
+    assert len(next(runs)) == 7 and taken == [0, 1]
+    assert [len(r) for r in runs] == [7] * 4
