@@ -212,17 +212,19 @@ def _daily_batch(state_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         paid = batch.filter((F.col("payment_status") == "Paid") & F.col("order_time").isNotNull())
-        pairs = paid.groupBy(F.to_date("order_time").alias("date"), "order_id").agg(
+        # Spread by order too, so that one busy day doesn't land in one task. The
+        # orders are added up where they are written, after a single exchange.
+        spread = F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_DATE)).alias("_spread")
+        rows = paid.select(F.to_date("order_time").alias("date"), spread, "order_id", "selling_price_aed", "qty")
+        pairs = rows.repartition("date", "_spread").groupBy("date", "_spread", "order_id").agg(
             F.sum(F.col("selling_price_aed").cast("decimal(18,2)")).alias("revenue"),
             F.sum("qty").alias("units"),
         )
         # This batch's partials, rewritten as a whole on a replay.
-        # Spread by order too, so that one busy day doesn't land in one task.
-        spread = F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_DATE))
-        pairs.repartition("date", spread).write.mode("overwrite").partitionBy("date").parquet(f"{pairs_dir}/batch={batch_id}")
+        pairs.drop("_spread").write.mode("overwrite").partitionBy("date").parquet(f"{pairs_dir}/batch={batch_id}")
         # At most one value per calendar day: the list prunes the partials to
         # the touched date folders before anything is read.
-        touched = [r.date for r in pairs.select("date").distinct().collect()]
+        touched = [r.date for r in rows.select("date").distinct().collect()]
         if not touched:
             return
         every = spark.read.parquet(pairs_dir)

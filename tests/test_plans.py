@@ -7,6 +7,7 @@ from souqflow.functions.timestamps import parse_timestamp
 from souqflow.operators import cleaning
 from souqflow.plans import analytics_jobs as aj
 from souqflow.plans import promo_jobs as pj
+from souqflow.plans.workspace import stage
 from souqflow.sources.raw import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -66,3 +67,8 @@ def test_kpis_read_few_columns_of_the_star_table(spark, small_dir):
 
 def test_timestamp_parse_is_short_enough_to_be_compiled(spark):
     assert str(parse_timestamp(F.col("text"))).count("make_timestamp") == 2
+
+
+def test_written_tables_are_compressed_well(spark, tmp_path):
+    written = stage(spark.range(10), str(tmp_path / "numbers")).inputFiles()
+    assert written and all(name.endswith(".zstd.parquet") for name in written)
