@@ -72,7 +72,7 @@ class SalesIntake:
         """Take in an export. `_row` continues the positions of earlier ones."""
         before, no = self.exports, self.exports + 1
         keep = lambda df, name: stage(df, self._path(name, no))
-        parsed = keep(cleaning.parse_sales(raw), "parsed")
+        parsed = cleaning.with_order_keys(keep(cleaning.parse_sales(raw), "parsed"))
         orders = parsed.filter("_k2 = -1").groupBy("_k1", "_k2")
         new_orders = keep(orders.agg(F.min("_row").alias("first"), F.count(F.lit(1)).alias("n")), "orders")
         self.exports = no

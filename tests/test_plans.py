@@ -69,6 +69,15 @@ def test_timestamp_parse_is_short_enough_to_be_compiled(spark):
     assert str(parse_timestamp(F.col("text"))).count("make_timestamp") == 2
 
 
+def test_a_run_writes_no_column_that_others_give(spark, odd_dataset):
+    """Order keys and products of columns are worked out when rows are read."""
+    written = lambda name: spark.read.parquet(f"{odd_dataset.run_dir}/{name}").columns
+    assert not {"_k1", "_k2"} & set(written("work/parsed_sales"))
+    assert not {"revenue", "cogs", "gross_margin"} & set(written("enriched/sales"))
+    lines = odd_dataset.enriched.filter("qty is not null and selling_price_aed is not null")
+    assert lines.count() and lines.filter("revenue is null or revenue != selling_price_aed * qty").count() == 0
+
+
 def test_written_tables_are_compressed_well(spark, tmp_path):
     written = stage(spark.range(10), str(tmp_path / "numbers")).inputFiles()
     assert written and all(name.endswith(".zstd.parquet") for name in written)

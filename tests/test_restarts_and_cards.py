@@ -5,7 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from souqflow.functions.timestamps import with_parsed_timestamp
+from souqflow.functions.timestamps import parse_padded, parse_timestamp, with_parsed_timestamp
 from souqflow.operators.model import latest_inventory
 from souqflow.plans import analytics_jobs, cleaning_jobs, dataset, stream_jobs
 from souqflow.sources.raw import MissingColumnsError, read_all_raw
@@ -69,6 +69,17 @@ def test_year_zero_is_no_date(spark):
     assert parsed[0] is None and parsed[1] is not None
 
 
+def test_padded_dates_read_as_the_layouts_say(spark):
+    days = ["2024-02-29", "2023/02/29", "13/01/2024", "01/13/2024", "31/12/0000", "0000-01-01", "2024-1-05", "05-01-2024"]
+    times = ["", " 10:11", " 10:11:12", " 24:00:00", " 10:11:60", " 1:02:03", "T10:11:12", " "]
+    rows = spark.createDataFrame([(f"{d}{t}",) for d in days for t in times], "t string")
+    found = with_parsed_timestamp(rows, "t", "p").select(
+        "t", "p_parsed", parse_padded(F.col("t")).alias("padded"), parse_timestamp(F.col("t")).alias("slow")
+    ).collect()
+    assert all(r.p_parsed == r.slow and r.padded in (None, r.slow) for r in found)
+    assert sum(r.padded is not None for r in found) == 4
+
+
 def test_quantity_bounds_are_parameters(spark, small_dir):
     rows = cleaning_jobs.cap_qty_outliers(spark, small_dir, 2, 3).filter("raw_qty is not null").collect()
     for r in rows:
