@@ -127,3 +127,23 @@ def test_injected_faults_hit_their_rates_and_clean_back(spark, data_root, tmp_pa
         [c for c in cols if c != "order_time"], "left_semi",
     ).count()
     assert restored >= 0.9 * n and restored >= untouched * 0.95
+
+
+def test_a_job_cleans_only_the_tables_that_it_reads(spark, odd_dir, odd_dataset, tmp_path):
+    shutil.copytree(odd_dir, tmp_path / "raw")
+    src = str(tmp_path / "raw")
+    ds = clean_dataset(spark, src, tables=["products"])
+    assert list(ds.clean) == ["products"] and not os.path.exists(f"{ds.run_dir}/clean/sales")
+    lines = clean_dataset(spark, src, tables=["products", "sales"])
+    for table in ("products", "sales"):
+        for got, whole in ((lines.clean, odd_dataset.clean), (lines.annotated, odd_dataset.annotated)):
+            assert sorted(map(repr, got[table].collect())) == sorted(map(repr, whole[table].collect()))
+    # A run of all tables serves every job.
+    whole = clean_dataset(spark, src)
+    assert clean_dataset(spark, src, tables=["products"]).run_dir == whole.run_dir
+
+
+def test_a_run_does_not_write_its_widest_table_twice(spark, odd_dataset):
+    assert not os.path.exists(f"{odd_dataset.run_dir}/annotated/sales")
+    written = spark.read.parquet(f"{odd_dataset.run_dir}/work/parsed_sales").columns
+    assert not {"ot_repaired", "ot_parse_issue", "ot_year_issue"} & set(written)
