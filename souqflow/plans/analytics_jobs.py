@@ -35,8 +35,12 @@ def enriched(ds: CleanDataset) -> DataFrame:
     return enrich_sales(ds.clean["sales"], ds.clean["products"], ds.clean["stores"])
 
 
+# What the enriched order lines are made of.
+ORDER_LINE_TABLES = ("products", "sales", "stores")
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched(clean_dataset(spark, data_dir))
+    return enriched(clean_dataset(spark, data_dir, tables=ORDER_LINE_TABLES))
 
 
 # --------------------------------------------------------------------------- model
