@@ -70,7 +70,7 @@ def paid_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ds = clean_dataset(spark, data_dir)
+    ds = clean_dataset(spark, data_dir, tables=ORDER_LINE_TABLES)
     costs = ds.clean["products"].select("product_id", "unit_cost_aed")
     rows = ds.clean["sales"].join(costs, "product_id", "left")
     return line_metrics(rows).select("order_id", "revenue", "cogs", "gross_margin")
