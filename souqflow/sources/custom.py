@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souqflow.operators import cleaning
+from souqflow.plans.dataset import settle_sales
+from souqflow.plans.workspace import new_run_id, stage, work_root
 from souqflow.schemas import CLEAN_COLUMNS, RAW_SCHEMAS
 from souqflow.sources.raw import cast_to, check_columns, load, with_row_ordinal
 
@@ -100,7 +102,10 @@ def ingest_custom_tables(
             elif kind == "customers":
                 ann = cleaning.annotate_customers(inp)
             elif kind == "sales":
-                ann = cleaning.annotate_sales(cleaning.annotate_sales_rows(inp), clean_products)
+                work_dir = f"{work_root(spark)}/ingest/{new_run_id()}"
+                rows = settle_sales(inp, work_dir)
+                medians = stage(cleaning.store_discount_medians(rows), f"{work_dir}/store_medians")
+                ann = cleaning.annotate_sales(rows, clean_products, medians)
             elif kind == "inventory":
                 ann = cleaning.annotate_inventory(inp)
             else:
