@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souqflow.functions.timestamps import with_date_rules
 from souqflow.operators import cleaning
 from souqflow.operators.model import broadcast_if_small
 from souqflow.plans.workspace import new_run_id, stage, work_root
@@ -25,6 +26,8 @@ from souqflow.schemas import CLEAN_COLUMNS
 
 COLUMNS = CLEAN_COLUMNS["sales"]
 REPORT = "export_no int, original_rows long, cleaned_rows long, issues long, new_rows long, restated_rows long"
+# Also in a written report: when it was written, and the totals of all settled rows.
+TOTALS = "run_time string, settled_rows long, settled_issues long"
 
 
 class SalesIntake:
@@ -66,19 +69,20 @@ class SalesIntake:
     def report(self) -> DataFrame:
         """One row per export: totals after it, its own clean rows, and the
         clean rows of earlier exports that it changed."""
-        return self._all("report").drop("run_time")
+        return self._all("report").drop("run_time", "settled_rows", "settled_issues")
 
     def add(self, raw: DataFrame) -> None:
         """Take in an export. `_row` continues the positions of earlier ones."""
         before, no = self.exports, self.exports + 1
         keep = lambda df, name: stage(df, self._path(name, no))
-        parsed = cleaning.with_order_keys(keep(cleaning.parse_sales(raw), "parsed"))
+        parsed = keep(cleaning.parse_sales(raw).drop("ot_parse_issue", "ot_repaired", "ot_year_issue"), "parsed")
+        parsed = cleaning.with_order_keys(with_date_rules(parsed, "order_time", "ot"))
         orders = parsed.filter("_k2 = -1").groupBy("_k1", "_k2")
         new_orders = keep(orders.agg(F.min("_row").alias("first"), F.count(F.lit(1)).alias("n")), "orders")
         self.exports = no
         try:
             repeated = keep(self._repeated(new_orders), "repeated")
-            rows = keep(cleaning.dedupe_sales(parsed, broadcast_if_small(repeated)), "rows")
+            rows = cleaning.dedupe_sales(parsed, broadcast_if_small(repeated))
             alive = F.col("_drop").isNull()
             given = rows.filter(alive & F.col("discount_pct").isNotNull())
             keep(given.groupBy("store_id", "discount_pct").agg(F.count(F.lit(1)).alias("n")), "discounts")
@@ -88,9 +92,11 @@ class SalesIntake:
             if before:
                 open_rows = open_rows.unionByName(self._regrouped(self._path("open_rows", before), repeated))
             open_rows = keep(open_rows, "open_rows")
-            keep(cleaning.annotate_sales(rows.filter(~may_change), self.products, medians), "settled")
-            opened = keep(cleaning.annotate_sales(open_rows, self.products, medians), "open")
-            self._write_report(before, parsed.count(), rows.filter(alive).count(), self._restated(opened, before))
+            annotated = lambda some: cleaning.annotate_sales(some, self.products, medians).select(*COLUMNS, "_row", "_drop", "_issues")
+            settled = keep(annotated(rows.filter(~may_change)), "settled")
+            opened = keep(annotated(open_rows), "open")
+            counts = parsed.count(), rows.filter(alive).count(), self._restated(opened, before)
+            self._write_report(before, *counts, settled, opened)
         except BaseException:
             self.exports = before
             raise
@@ -119,15 +125,21 @@ class SalesIntake:
         both = side(self.spark.read.parquet(self._path("open", before)), "old").join(side(opened, "new"), "_row")
         return both.filter(~F.col("old").eqNullSafe(F.col("new"))).count()
 
-    def _write_report(self, before: int, rows: int, new_rows: int, restated: int) -> None:
-        last = self.spark.read.parquet(self._path("report", before)).first().original_rows if before else 0
-        totals = self._annotated().agg(
-            F.count(F.when(F.col("_drop").isNull(), 1)).alias("cleaned_rows"),
-            F.coalesce(F.sum(F.size("_issues")), F.lit(0)).cast("long").alias("issues"),
-        ).first()
+    def _write_report(
+        self, before: int, rows: int, new_rows: int, restated: int, settled: DataFrame, opened: DataFrame
+    ) -> None:
+        """Settled rows stay as they are, so only this export's are counted and added to the last totals."""
+        last = self.spark.read.parquet(self._path("report", before)).first() if before else None
+        clean_and_issues = [
+            F.count(F.when(F.col("_drop").isNull(), 1)), F.coalesce(F.sum(F.size("_issues")), F.lit(0)).cast("long")
+        ]
+        done, done_issues = settled.agg(*clean_and_issues).first()
+        if last:
+            rows, done, done_issues = rows + last.original_rows, done + last.settled_rows, done_issues + last.settled_issues
+        still, still_issues = opened.agg(*clean_and_issues).first()
         now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-        row = (before + 1, last + rows, totals.cleaned_rows, totals.issues, new_rows, restated, now)
-        stage(self.spark.createDataFrame([row], f"{REPORT}, run_time string").coalesce(1), self._path("report", before + 1))
+        row = (before + 1, rows, done + still, done_issues + still_issues, new_rows, restated, now, done, done_issues)
+        stage(self.spark.createDataFrame([row], f"{REPORT}, {TOTALS}").coalesce(1), self._path("report", before + 1))
 
 
 def take_in_exports(spark: SparkSession, exports: list[DataFrame], products: DataFrame) -> SalesIntake:
