@@ -141,7 +141,8 @@ def _counter(max_words: int, sent, most_phrases: int, most_words: int):
         def spilled(keep: float):
             """Sorted runs, until the share `keep` of each trie is left; with none left, single words too."""
             for lang, counts in [] if keep else single.items():
-                yield out([lang], words.listed[: len(counts)], counts)
+                seen = counts > 0  # the numbers of words are shared by all languages
+                yield out([lang], list(compress(words.listed, seen.tolist())), counts[seen])
             for (lang, _), trie in tries.items():
                 for ids, counts in trie.spill(int(trie.size * keep)):
                     columns = [map(words.listed.__getitem__, column) for column in ids.T.tolist()]
@@ -195,6 +196,14 @@ def _mark(bitmap: bytearray, frequent: DataFrame) -> None:
         bitmap[start : start + len(row.bits)] = (old | int.from_bytes(row.bits, "big")).to_bytes(len(row.bits), "big")
 
 
+def _runs(rows: DataFrame, *limits) -> DataFrame:
+    """The sorted runs of `_counter`. Each task returns every frequent phrase that
+    it meets, so there is one task per core and not one per block of the input:
+    else phrases times tasks would grow much faster than the input."""
+    tasks = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return tasks.mapInArrow(_counter(*limits), "lang string, phrase string, f bigint")
+
+
 def count_phrases(
     docs: DataFrame,
     max_words: int = 5,
@@ -221,8 +230,7 @@ def count_phrases(
         if sent is not None:
             sent.unpersist()
         sent = context.broadcast(bytes(bitmap))
-    runs = rows.mapInArrow(_counter(max_words, sent, most_phrases, most_words), "lang string, phrase string, f bigint")
-    runs = runs.select("lang", F.substring_index("phrase", " ", 2).alias("prefix"), "phrase", "f")
+    runs = _runs(rows, max_words, sent, most_phrases, most_words).select("lang", F.substring_index("phrase", " ", 2).alias("prefix"), "phrase", "f")
     counted = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("f").alias("f"))
     frequent = counted.filter((F.col("f") >= min_count) | F.col("phrase").isNull()).select("lang", "phrase", "f")
     frequent = Scratch(docs.sparkSession, "phrases").keep(frequent.withColumn("length", F.size(F.split("phrase", " "))), "counts")

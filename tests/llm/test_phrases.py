@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souqflow.llm.hat_trie import HatTrie
-from souqflow.llm.phrases import collocations
+from souqflow.llm.phrases import _runs, collocations
 from tests.llm.texts import documents
 
 SCHEMA = "text string, lang string, f string"
@@ -64,6 +64,21 @@ def test_equals_nested_loops(spark, rows, limits):
         assert sorted(map(tuple, found.collect())) == plain(rows, 5, **options)
 
 
+def test_a_phrase_is_counted_once_per_language_and_core(spark):
+    rows = [("red fox", "en", None), ("roter Fuchs", "de", None)] * 200
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame(rows, SCHEMA).select("lang", "text").repartition(5 * cores)
+    everything = spark.sparkContext.broadcast(b"\xff" * 1024)
+    runs = _runs(docs, 2, everything, 1000, 1000).filter("phrase is not null").collect()
+    totals, parts = Counter(), Counter()
+    for lang, phrase, f in runs:
+        totals[lang, phrase] += f
+        parts[lang, phrase] += 1
+    expected = {("en", p) for p in ("red", "fox", "red fox")} | {("de", p) for p in ("roter", "fuchs", "roter fuchs")}
+    assert totals == dict.fromkeys(expected, 200)
+    assert max(parts.values()) <= cores
+
+
 def test_products_beyond_64_bits_stay_exact(spark):
     wide = lambda x: F.lit(x).cast("decimal(19,0)")
     a, n, l, r = 10**13 + 7, 10**14 + 3, 10**13 + 9, 10**13 + 11
