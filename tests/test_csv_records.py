@@ -3,11 +3,12 @@
 import csv
 import random
 
+import pyarrow as pa
 import pytest
 
 from souqflow.config import NA_TOKENS
 from souqflow.schemas import RAW_SCHEMAS
-from souqflow.sources.csv_records import read_csv_records
+from souqflow.sources.csv_records import _places, _split_totals, read_csv_records
 from souqflow.sources.raw import read_raw
 
 
@@ -46,6 +47,24 @@ def test_blank_lines_are_no_records(spark, tmp_path, split_bytes):
     assert [tuple(r) for r in found] == [("1", "x\n\ny", 0), ("2", "z", 1)]
 
 
+def test_a_split_is_summed_up_before_it_leaves_the_worker():
+    lines = pa.RecordBatch.from_pydict({"file": ["f"] * 4, "block": [0, 0, 9, 9], "value": ["a", "b", '"c', 'd"']})
+    found = [tuple(r.values()) for batch in _split_totals([lines]) for r in batch.to_pylist()]
+    assert found == [("f", 0, 0, 2, 0, 0), ("f", 9, 2, 1, 1, 2)]
+
+
+def test_only_splits_with_records_of_several_lines_are_read_for_them(spark, tmp_path):
+    write(tmp_path / "t.csv", [["a", "b"], *[[i, "two\nlines" if i == 50 else 'a "b"'] for i in range(100)]])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        scan = spark.read.text(str(tmp_path / "t.csv"))
+        scan = scan.selectExpr("_metadata.file_path _file", "_metadata.file_block_start _block", "value")
+        cut = [r._cut for r in _places(scan).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(cut) > 5 and 1 <= sum(cut) <= 2
+
+
 def test_missing_value_tokens_are_null_in_every_type(spark, tmp_path):
     names = RAW_SCHEMAS["sales"].names
     tokens = [[token] * len(names) for token in NA_TOKENS]
